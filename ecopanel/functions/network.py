@@ -114,8 +114,14 @@ def train_adam(
     seed: int,
     batch_size: int = 32,
     learning_rate: float = LEARNING_RATE,
+    x_val: np.ndarray | None = None,
+    y_val: np.ndarray | None = None,
 ) -> list[dict]:
-    """Mini-batch Adam on the mean squared error, batches reshuffled every epoch."""
+    """Mini-batch Adam on the mean squared error, batches reshuffled every epoch.
+
+    With validation rows, the weights of the epoch with the lowest validation error are
+    returned (early stopping that restores the best weights, without cutting the epochs).
+    """
     layers = [{k: (v.copy() if isinstance(v, np.ndarray) else v) for k, v in layer.items()} for layer in layers]
     trainable = [[k for k in ("w", "b", "alpha") if k != "alpha" or layer["act"] == "prelu"] for layer in layers]
     m = [{k: np.zeros_like(layer[k]) for k in keys} for layer, keys in zip(layers, trainable)]
@@ -123,6 +129,8 @@ def train_adam(
     rng = np.random.default_rng(seed)
     n = x.shape[0]
     step = 0
+    watch = x_val is not None and y_val is not None and len(y_val) > 0
+    best, best_err = None, np.inf
     for _ in range(epochs):
         order = rng.permutation(n)
         for start in range(0, n, batch_size):
@@ -135,7 +143,12 @@ def train_adam(
                     mi[k] = BETA1 * mi[k] + (1.0 - BETA1) * g[k]
                     vi[k] = BETA2 * vi[k] + (1.0 - BETA2) * g[k] * g[k]
                     layer[k] = layer[k] - lr_t * mi[k] / (np.sqrt(vi[k]) + EPSILON)
-    return layers
+        if watch:
+            err = mse(layers, x_val, y_val)
+            if err < best_err:
+                best_err = err
+                best = [{k: (v.copy() if isinstance(v, np.ndarray) else v) for k, v in l.items()} for l in layers]
+    return best if best is not None else layers
 
 
 def flatten(layers: list[dict]) -> np.ndarray:

@@ -157,6 +157,7 @@ def train_regressors(
     shard_rows: int = 50_000,
     rounds: int = 1,
     scale_label: bool = True,
+    restore_best: bool = True,
 ) -> DataFrame:
     """Train one network per target on its training rows; return the weight table.
 
@@ -165,6 +166,8 @@ def train_regressors(
     weights and replaces them by the row-weighted average.  Labels are standardised with the
     training mean and deviation during training and folded back into the output layer, so
     predictions are in the label's own units (``scale_label=False`` trains on raw labels).
+    With ``restore_best`` each shard keeps the weights of its epoch with the lowest error
+    on its ``val`` rows, which are hashed into the same shards; the test rows stay unseen.
     """
     spark = split_design.sparkSession
     if epochs < 1 or rounds < 1 or epochs % rounds:
@@ -186,31 +189,46 @@ def train_regressors(
     label_sd = {t: (float(stats[t]["sd"] or 1.0) or 1.0) if scale_label else 1.0 for t in models}
     shards = {t: max(1, math.ceil(stats[t]["n"] / shard_rows)) for t in models}
     shard_map = F.create_map(*[x for t, s in shards.items() for x in (F.lit(t), F.lit(s))])
+    fit_rows = split_design.where(F.col("split").isin("train", "val")) if restore_best else train
     rows = (
-        standardise(train, scalers, out="_scaled")
-        .select("target", "country", "year", "label", "_scaled")
+        standardise(fit_rows, scalers, out="_scaled")
+        .select("target", "country", "year", "split", "label", "_scaled")
         .withColumn("shard", _shard_column(F.element_at(shard_map, F.col("target"))))
     )
     local_epochs = epochs // rounds
     result_schema = "target string, shard long, n long, params array<double>"
     template = {t: layers for t, layers in models.items()}
 
-    for rnd in range(rounds):
-        shared = spark.sparkContext.broadcast({t: nn.flatten(l) for t, l in models.items()})
-
-        def fit_shard(pdf: pd.DataFrame, rnd=rnd, shared=shared) -> pd.DataFrame:
+    def shard_trainer(shared, rnd: int):
+        def fit_shard(pdf: pd.DataFrame) -> pd.DataFrame:
             target = pdf["target"].iloc[0]
             shard = int(pdf["shard"].iloc[0])
             pdf = pdf.sort_values(["country", "year"], kind="mergesort")
             x, ok = _stack(pdf["_scaled"], width)
             y = (pdf["label"].to_numpy(dtype=float) - label_mu[target]) / label_sd[target]
+            is_train = ok & (pdf["split"].to_numpy() == "train")
+            is_val = ok & (pdf["split"].to_numpy() == "val")
             layers = nn.unflatten(shared.value[target], template[target])
             shard_seed = seed + 7919 * (MEASURES.index(target) + 1) + 104729 * shard + rnd
-            fitted = nn.train_adam(layers, x[ok], y[ok], local_epochs, shard_seed)
+            fitted = nn.train_adam(
+                layers,
+                x[is_train],
+                y[is_train],
+                local_epochs,
+                shard_seed,
+                x_val=x[is_val] if restore_best else None,
+                y_val=y[is_val] if restore_best else None,
+            )
             return pd.DataFrame(
-                {"target": [target], "shard": [shard], "n": [int(ok.sum())], "params": [nn.flatten(fitted)]}
+                {"target": [target], "shard": [shard], "n": [int(is_train.sum())], "params": [nn.flatten(fitted)]}
             )
 
+        return fit_shard
+
+    for rnd in range(rounds):
+        shared = spark.sparkContext.broadcast({t: nn.flatten(l) for t, l in models.items()})
+        fit_shard = shard_trainer(shared, rnd)
+
         fitted = rows.groupBy("target", "shard").applyInPandas(fit_shard, result_schema)
         averaged = (
             fitted.select("target", "n", F.posexplode("params").alias("pos", "p"))
