@@ -93,7 +93,7 @@ def linear_forecast_bands(series: DataFrame, calendar: DataFrame) -> DataFrame:
     fits = _line_fits(series)
     rows = calendar.join(fits, ["country", "metric"], "left")
     yhat = F.col("_a") + F.col("_b") * F.col("year")
-    t = (F.col("year") - F.col("_first")) / (F.col("_last") - F.col("_first"))
+    t = F.try_divide(F.col("year") - F.col("_first"), F.col("_last") - F.col("_first"))
     h = F.greatest(t - F.lit(1.0), F.lit(0.0))
     half = closed_form_band(
         h, F.lit(STANDIN_SIGMA), F.lit(STANDIN_CHANGEPOINTS), F.lit(STANDIN_LAMBDA), F.col("_ymax")
@@ -190,7 +190,7 @@ def evaluate_trend(params: DataFrame, calendar: DataFrame) -> DataFrame:
     over the changepoints, so it stays inside generated code.
     """
     rows = calendar.join(params, ["country", "metric"], "left")
-    t = F.datediff("ds", "ds_start") / F.datediff("ds_end", "ds_start")
+    t = F.try_divide(F.datediff("ds", "ds_start"), F.datediff("ds_end", "ds_start"))
     bends = F.aggregate(
         F.zip_with("changepoints", "deltas", lambda s, d: d * F.greatest(t - s, F.lit(0.0))),
         F.lit(0.0),
