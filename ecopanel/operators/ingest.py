@@ -20,18 +20,20 @@ def melt(
     return df.unpivot(id_vars, value_vars, var_name, value_name)
 
 
-def load_gdp(gdp_wide: DataFrame) -> DataFrame:
+def load_gdp(gdp_wide: DataFrame, distinct: bool = True) -> DataFrame:
     """Long GDP rows ``(country, year, gdp)``; NULL growth becomes 0.0.
 
-    Exact repeated source rows collapse to one row per country and year.
+    Exact repeated source rows collapse to one row per country and year.  Callers that
+    reduce per (country, year) themselves pass ``distinct=False`` and skip that shuffle.
     """
     year_cols = [c for c in gdp_wide.columns if GDP_YEAR_COLUMN.match(c)]
     long = melt(gdp_wide.select("Country", *year_cols), ["Country"], year_cols, "column", "value")
-    return long.select(
+    long = long.select(
         F.col("Country").alias("country"),
         F.regexp_extract("column", r"(\d{4})$", 1).cast("int").alias("year"),
         zero_if_null("value").alias("gdp"),
-    ).distinct()
+    )
+    return long.distinct() if distinct else long
 
 
 def load_emissions(emissions: DataFrame) -> DataFrame:

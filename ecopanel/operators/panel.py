@@ -12,7 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ecopanel.functions.columns import log10_positive
@@ -40,14 +40,13 @@ def trade_totals(trade: DataFrame, aliases: DataFrame) -> DataFrame:
     """Yearly import and export sums of value, weight and quantity per resolved country.
 
     Only flows exactly ``Import`` and ``Export`` count; repeated rows are summed as often as
-    they occur.  Rows are first reduced per reporter name and year (partial aggregation runs
-    before the shuffle, so a reporter holding a third of all rows costs nothing extra), then
-    names are resolved through the alias table and the few partial sums are added up.
+    they occur.  The alias table is broadcast (it has about one row per 20 countries), so
+    names are resolved inside the scan stage; partial aggregation then reduces every task's
+    rows to one per country and year before the single shuffle, so a reporter holding a third
+    of all rows adds no skew.
     """
     rows = usable_trade(trade).where(F.col("flow").isin(IMPORT, EXPORT))
-    by_name = _flow_sums(rows, ["country_or_area", "year"], partial=False)
-    resolved = resolve_alias(by_name, aliases)
-    return _flow_sums(resolved, ["country", "year"], partial=True).select(
+    return _flow_sums(resolve_alias(rows, aliases), ["country", "year"], partial=False).select(
         "country", "year", *TRADE_SUMS
     )
 
@@ -131,6 +130,85 @@ def assemble_panel(
     )
 
 
+def panel_in_one_pass(gdp_long: DataFrame, emissions: DataFrame, totals: DataFrame) -> DataFrame:
+    """The panel from the three long sources with a single shuffle by country.
+
+    The sources are stacked into one frame and hash-partitioned by country once (the
+    exchange the first window inserts; GDP copies are not removed beforehand, since the
+    per-year maximum absorbs them).  Window
+    functions over that partitioning give each country's source extents and common window,
+    and each (country, year)'s GDP value and trade sums; rows are then emitted one per
+    distinct emission value of the year, or one with NULL emissions when the year has none.
+    Every window partition holds one country's aggregated rows (a few per year), so no
+    partition grows with the raw data.  Same result as :func:`assemble_panel`.
+    """
+    null = F.lit(None).cast("double")
+    gdp_rows = gdp_long.select(
+        "country", "year", F.lit(0).alias("_src"), F.col("gdp").cast("double").alias("gdp"),
+        null.alias("_tonnes"), *[null.alias(c) for c in TRADE_SUMS],
+    )
+    em_rows = emissions.select(
+        "country", "year", F.lit(1).alias("_src"), null.alias("gdp"),
+        F.col("annual_co2_emissions_tonnes").alias("_tonnes"), *[null.alias(c) for c in TRADE_SUMS],
+    )
+    tr_rows = totals.select(
+        "country", "year", F.lit(2).alias("_src"), null.alias("gdp"), null.alias("_tonnes"), *TRADE_SUMS
+    )
+    rows = gdp_rows.unionByName(em_rows).unionByName(tr_rows)
+
+    by_country = Window.partitionBy("country")
+    by_key = Window.partitionBy("country", "year")
+
+    def first_year(cond):
+        return F.min(F.when(cond, F.col("year"))).over(by_country)
+
+    def last_year(cond):
+        return F.max(F.when(cond, F.col("year"))).over(by_country)
+
+    src = F.col("_src")
+    sources = [
+        src == 0,
+        src == 1,
+        (src == 2) & F.col("import_trade_sum_usd").isNotNull(),
+        (src == 2) & F.col("export_trade_sum_usd").isNotNull(),
+    ]
+    firsts = [first_year(c) for c in sources]
+    lasts = [last_year(c) for c in sources]
+    bounds = rows.select(
+        "*",
+        *[f.alias(f"_first{i}") for i, f in enumerate(firsts)],
+        *[l.alias(f"_last{i}") for i, l in enumerate(lasts)],
+    )
+    complete = F.col("_first0").isNotNull()
+    for i in range(1, 4):
+        complete = complete & F.col(f"_first{i}").isNotNull()
+    lo = F.greatest(*[F.col(f"_first{i}") for i in range(4)])
+    hi = F.least(*[F.col(f"_last{i}") for i in range(4)])
+    windowed = bounds.where(complete & F.col("year").between(lo, hi))
+
+    keyed = windowed.select(
+        "country",
+        "year",
+        "_src",
+        "_tonnes",
+        F.max("gdp").over(by_key).alias("gdp"),
+        *[F.max(c).over(by_key).alias(c) for c in TRADE_SUMS],
+        F.max((src == 1).cast("int")).over(by_key).alias("_has_em"),
+        F.row_number().over(Window.partitionBy("country", "year", "_src", "_tonnes").orderBy("_src")).alias("_rn_value"),
+        F.row_number().over(by_key.orderBy("_src")).alias("_rn_key"),
+    )
+    kept = keyed.where(
+        ((src == 1) & (F.col("_rn_value") == 1)) | ((F.col("_has_em") == 0) & (F.col("_rn_key") == 1))
+    )
+    return kept.select(
+        "country",
+        F.col("year").cast("int").alias("year"),
+        "gdp",
+        log10_positive(F.when(src == 1, F.col("_tonnes"))).alias("annual_co2_emissions_tonnes_log"),
+        *[log10_positive(c).alias(f"{c}_log") for c in TRADE_SUMS],
+    )
+
+
 @dataclass
 class PanelBuild:
     """The lazily built stages of the panel for one set of source tables."""
@@ -167,7 +245,7 @@ class PanelBuild:
 
     @cached_property
     def panel(self) -> DataFrame:
-        return assemble_panel(self.gdp, self.emissions, self.totals, self.window)
+        return panel_in_one_pass(load_gdp(self.gdp_wide, distinct=False), self.emissions, self.totals)
 
 
 def build_panel(spark: SparkSession, folder: str) -> DataFrame:
