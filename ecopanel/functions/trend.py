@@ -18,6 +18,7 @@ K_M_SCALE = 5.0
 DELTA_SCALE = 0.05
 SIGMA_SCALE = 0.5
 SIGMA_FLOOR = 1e-3
+SIGMA_START = 1e-2
 
 
 def changepoint_times(t: np.ndarray) -> np.ndarray:
@@ -36,49 +37,82 @@ def design_matrix(t: np.ndarray, cps: np.ndarray) -> np.ndarray:
     return np.column_stack(cols)
 
 
-def _solve_fixed_sigma(gram: np.ndarray, xty: np.ndarray, beta: np.ndarray, inv: float, sweeps: int) -> None:
-    """Coordinate descent for |y - X b|^2 inv / 2 + (b0^2 + b1^2) / 50 + sum_j>=2 |b_j| / 0.05.
+def _objective(h: np.ndarray, g: np.ndarray, lam: np.ndarray, x: np.ndarray) -> float:
+    return float(0.5 * x @ h @ x - g @ x + lam @ np.abs(x))
 
-    Works on the Gram matrix and updates ``beta`` in place.  After each full sweep only the
-    non-zero coordinates are cycled until they settle (the usual active-set shortcut), then a
-    full sweep checks whether any other coordinate wants to enter.
+
+def _solve_fixed_sigma(gram: np.ndarray, xty: np.ndarray, beta: np.ndarray, inv: float, max_steps: int) -> None:
+    """Exact minimiser of |y - X b|^2 inv / 2 + (b0^2 + b1^2) / 50 + sum_j>=2 |b_j| / 0.05.
+
+    Feature-sign search (Lee et al., 2007): keep a set of active coefficients with fixed
+    signs, solve the resulting small linear system, and line-search back to the first sign
+    change; add the inactive coefficient that violates optimality most, until none does.
+    Offset and slope are always active and unpenalised in sign.  Updates ``beta`` in place.
     """
     p = len(beta)
-    thresh = 1.0 / DELTA_SCALE
-    ridge = 1.0 / K_M_SCALE**2
-    grad = gram @ beta - xty
-    diag = np.diag(gram)
-
-    def sweep(coords) -> float:
-        biggest = 0.0
-        for j in coords:
-            old = beta[j]
-            curv = inv * diag[j]
-            rho = curv * old - inv * grad[j]
-            if j < 2:
-                new = rho / (curv + ridge)
-            elif curv > 0 and abs(rho) > thresh:
-                new = (rho - thresh if rho > 0 else rho + thresh) / curv
-            else:
-                new = 0.0
-            if new != old:
-                grad[:] += gram[:, j] * (new - old)
-                beta[j] = new
-                biggest = max(biggest, abs(new - old))
-        return biggest
-
-    for _ in range(sweeps):
-        if sweep(range(p)) < 1e-9:
-            return
-        active = [j for j in range(p) if j < 2 or beta[j] != 0.0]
-        for _ in range(sweeps):
-            if sweep(active) < 1e-9:
+    h = inv * gram + np.diag([1.0 / K_M_SCALE**2] * 2 + [0.0] * (p - 2))
+    g = inv * xty
+    lam = np.array([0.0, 0.0] + [1.0 / DELTA_SCALE] * (p - 2))
+    x = beta.copy()
+    theta = np.sign(x)
+    theta[:2] = 0.0
+    active = np.abs(x) > 0
+    active[:2] = True
+    tol = 1e-9 * max(1.0, float(np.abs(g).max()))
+    for _ in range(max_steps):
+        grad = h @ x - g
+        free = ~active
+        viol = np.where(free, np.abs(grad) - lam, -np.inf)
+        j = int(np.argmax(viol))
+        if viol[j] > tol:
+            active[j] = True
+            theta[j] = -np.sign(grad[j])
+        for _ in range(max_steps):
+            idx = np.flatnonzero(active)
+            sub = h[np.ix_(idx, idx)]
+            rhs = g[idx] - lam[idx] * theta[idx]
+            try:
+                target = np.linalg.solve(sub, rhs)
+            except np.linalg.LinAlgError:
+                target = np.linalg.lstsq(sub, rhs, rcond=None)[0]
+            start = x[idx]
+            # Candidate points: the solution, and each zero crossing on the way to it.
+            points = [target]
+            for k in range(len(idx)):
+                if idx[k] >= 2 and start[k] != 0 and np.sign(target[k]) != np.sign(start[k]):
+                    a = start[k] / (start[k] - target[k])
+                    points.append(start + a * (target - start))
+            best, best_val = None, np.inf
+            for pt in points:
+                trial = x.copy()
+                trial[idx] = pt
+                val = _objective(h, g, lam, trial)
+                if val < best_val:
+                    best, best_val = trial, val
+            if _objective(h, g, lam, x) < best_val - 1e-15:
+                break
+            x = best
+            small = (np.abs(x) < 1e-14) & (np.arange(p) >= 2)
+            x[small] = 0.0
+            active = (x != 0) | (np.arange(p) < 2)
+            theta = np.where(np.arange(p) >= 2, np.sign(x), 0.0)
+            grad = h @ x - g
+            nz = active & (np.arange(p) >= 2)
+            if np.all(np.abs(grad[nz] + lam[nz] * theta[nz]) <= tol) and np.all(np.abs(grad[:2]) <= tol):
                 break
+        grad = h @ x - g
+        if np.all(np.where(~active, np.abs(grad) - lam, -np.inf) <= tol):
+            break
+    beta[:] = x
+
 
+def fit_trend(t: np.ndarray, y: np.ndarray, iterations: int = 30, max_steps: int = 100) -> dict:
+    """Posterior-mode fit on scaled time ``t`` and scaled values ``y`` (both sorted by t).
 
-def fit_trend(t: np.ndarray, y: np.ndarray, iterations: int = 50, sweeps: int = 200) -> dict:
-    """Posterior-mode fit on scaled time ``t`` and scaled values ``y`` (both sorted by t)."""
-    cps = changepoint_times(t)
+    Each sigma update is followed by an exact solve of the penalised least squares; the
+    work per series is bounded by ``iterations`` and ``max_steps``.
+    """
+    cps = np.unique(changepoint_times(t))
     x = design_matrix(t, cps)
     n, p = x.shape
     gram = x.T @ x
@@ -88,15 +122,17 @@ def fit_trend(t: np.ndarray, y: np.ndarray, iterations: int = 50, sweeps: int =
     if t[-1] > t[0]:
         beta[1] = (y[-1] - y[0]) / (t[-1] - t[0])
     beta[0] = y[0] - beta[1] * t[0]
-    sigma = max(float(np.std(y - x @ beta)), 0.1)
+    # Start from a small sigma, where the slope-change penalty is weak, and let the sigma
+    # updates rise to the fixed point; starting high can stall at a fit with no changes.
+    sigma = SIGMA_START
     c = 1.0 / SIGMA_SCALE**2
     for _ in range(iterations):
-        _solve_fixed_sigma(gram, xty, beta, 1.0 / (sigma * sigma), sweeps)
+        _solve_fixed_sigma(gram, xty, beta, 1.0 / (sigma * sigma), max_steps)
         resid = y - x @ beta
         rss = float(resid @ resid)
         # Minimiser over sigma of rss / (2 s^2) + n log s + s^2 / (2 * 0.25).
         new_sigma = max(float(np.sqrt((-n + np.sqrt(n * n + 4.0 * c * rss)) / (2.0 * c))), SIGMA_FLOOR)
-        done = abs(new_sigma - sigma) <= 1e-7 * sigma
+        done = abs(new_sigma - sigma) <= 1e-5 * sigma
         sigma = new_sigma
         if done:
             break

@@ -179,7 +179,12 @@ def fit_trend_params(series: DataFrame) -> DataFrame:
             out.update(y_scale=scale, **fit)
         return pd.DataFrame([out])
 
-    points = series.where(F.col("y").isNotNull())
+    # Python work per group is heavy relative to its bytes, so the series are spread over an
+    # explicit number of partitions (which adaptive execution keeps) instead of letting
+    # small shuffle partitions be coalesced into a few tasks.
+    spark = series.sparkSession
+    n_parts = 2 * max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    points = series.where(F.col("y").isNotNull()).repartition(n_parts, "country", "metric")
     return points.groupBy("country", "metric").applyInPandas(fit_one, TREND_PARAMS_SCHEMA)
 
 

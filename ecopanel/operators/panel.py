@@ -254,21 +254,16 @@ def build_panel(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_panel(panel: DataFrame, path: str) -> DataFrame:
-    """Write the panel as a table keyed and sorted by country and year; return it re-read.
+    """Write the panel as a table keyed by country and year; return it re-read.
 
-    Rows are range-partitioned on the key so that each file holds a contiguous run of
-    countries, and the returned frame reads the written files, which cuts the lineage for
-    every later stage.
+    The panel's last stage is already hash-partitioned by country, so each output file
+    holds whole countries, sorted by country and year, without another shuffle.  The
+    returned frame reads the written files, which cuts the lineage for later stages.
     """
     spark = panel.sparkSession
-    (
-        panel.select(*PANEL_COLUMNS)
-        .repartitionByRange("country", "year")
-        .sortWithinPartitions("country", "year")
-        .write.mode("errorifexists")
-        .parquet(path)
-    )
-    return spark.read.parquet(path)
+    table = panel.select(*PANEL_COLUMNS)
+    table.sortWithinPartitions("country", "year").write.mode("errorifexists").parquet(path)
+    return spark.read.schema(table.schema).parquet(path)
 
 
 def order_by_year(panel: DataFrame) -> DataFrame:

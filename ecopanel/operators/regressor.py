@@ -189,11 +189,20 @@ def train_regressors(
     label_sd = {t: (float(stats[t]["sd"] or 1.0) or 1.0) if scale_label else 1.0 for t in models}
     shards = {t: max(1, math.ceil(stats[t]["n"] / shard_rows)) for t in models}
     shard_map = F.create_map(*[x for t, s in shards.items() for x in (F.lit(t), F.lit(s))])
+    # Each (target, shard) group gets its own dense id and, through range partitioning on
+    # that id, its own task: training is CPU-heavy per byte, so groups must not share tasks.
+    offsets, total = {}, 0
+    for t in models:
+        offsets[t] = total
+        total += shards[t]
+    offset_map = F.create_map(*[x for t, o in offsets.items() for x in (F.lit(t), F.lit(o))])
     fit_rows = split_design.where(F.col("split").isin("train", "val")) if restore_best else train
     rows = (
         standardise(fit_rows, scalers, out="_scaled")
         .select("target", "country", "year", "split", "label", "_scaled")
         .withColumn("shard", _shard_column(F.element_at(shard_map, F.col("target"))))
+        .withColumn("_gid", F.element_at(offset_map, F.col("target")) + F.col("shard"))
+        .repartitionByRange(total, "_gid")
     )
     local_epochs = epochs // rounds
     result_schema = "target string, shard long, n long, params array<double>"
@@ -229,7 +238,7 @@ def train_regressors(
         shared = spark.sparkContext.broadcast({t: nn.flatten(l) for t, l in models.items()})
         fit_shard = shard_trainer(shared, rnd)
 
-        fitted = rows.groupBy("target", "shard").applyInPandas(fit_shard, result_schema)
+        fitted = rows.groupBy("_gid", "target", "shard").applyInPandas(fit_shard, result_schema)
         averaged = (
             fitted.select("target", "n", F.posexplode("params").alias("pos", "p"))
             .groupBy("target", "pos")

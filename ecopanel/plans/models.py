@@ -47,7 +47,7 @@ class ModelChain:
     def _write(self, df: DataFrame, name: str) -> DataFrame:
         path = f"{self.run_dir}/{name}"
         df.write.parquet(path)
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     @cached_property
     def build(self) -> PanelBuild:
