@@ -106,6 +106,21 @@ def mse(layers: list[dict], x: np.ndarray, y: np.ndarray) -> float:
     return float(np.mean((forward(layers, x) - y) ** 2))
 
 
+def _views(flat: np.ndarray, template: list[dict]) -> list[dict]:
+    """Layers whose arrays are views into one flat parameter vector."""
+    out, at = [], 0
+    for layer in template:
+        n_out, n_in = layer["w"].shape
+        w = flat[at : at + n_out * n_in].reshape(n_out, n_in)
+        at += n_out * n_in
+        b = flat[at : at + n_out]
+        at += n_out
+        alpha = flat[at : at + n_out]
+        at += n_out
+        out.append({"act": layer["act"], "w": w, "b": b, "alpha": alpha})
+    return out
+
+
 def train_adam(
     layers: list[dict],
     x: np.ndarray,
@@ -119,13 +134,17 @@ def train_adam(
 ) -> list[dict]:
     """Mini-batch Adam on the mean squared error, batches reshuffled every epoch.
 
-    With validation rows, the weights of the epoch with the lowest validation error are
-    returned (early stopping that restores the best weights, without cutting the epochs).
+    All parameters live in one flat vector, so each Adam step is a handful of vector
+    operations.  With validation rows, the weights of the epoch with the lowest validation
+    error are returned (early stopping that restores the best weights, without cutting the
+    epochs).
     """
-    layers = [{k: (v.copy() if isinstance(v, np.ndarray) else v) for k, v in layer.items()} for layer in layers]
-    trainable = [[k for k in ("w", "b", "alpha") if k != "alpha" or layer["act"] == "prelu"] for layer in layers]
-    m = [{k: np.zeros_like(layer[k]) for k in keys} for layer, keys in zip(layers, trainable)]
-    v = [{k: np.zeros_like(layer[k]) for k in keys} for layer, keys in zip(layers, trainable)]
+    params = flatten(layers).astype(float)
+    net = _views(params, layers)
+    grad_flat = np.zeros_like(params)
+    grad_views = _views(grad_flat, layers)
+    m = np.zeros_like(params)
+    v = np.zeros_like(params)
     rng = np.random.default_rng(seed)
     n = x.shape[0]
     step = 0
@@ -135,20 +154,24 @@ def train_adam(
         order = rng.permutation(n)
         for start in range(0, n, batch_size):
             idx = order[start : start + batch_size]
-            grads = _gradients(layers, x[idx], y[idx])
+            grads = _gradients(net, x[idx], y[idx])
+            for gv, g in zip(grad_views, grads):
+                gv["w"][...] = g["w"]
+                gv["b"][...] = g["b"]
+                gv["alpha"][...] = g["alpha"]
             step += 1
+            m *= BETA1
+            m += (1.0 - BETA1) * grad_flat
+            v *= BETA2
+            v += (1.0 - BETA2) * grad_flat * grad_flat
             lr_t = learning_rate * np.sqrt(1.0 - BETA2**step) / (1.0 - BETA1**step)
-            for layer, g, mi, vi, keys in zip(layers, grads, m, v, trainable):
-                for k in keys:
-                    mi[k] = BETA1 * mi[k] + (1.0 - BETA1) * g[k]
-                    vi[k] = BETA2 * vi[k] + (1.0 - BETA2) * g[k] * g[k]
-                    layer[k] = layer[k] - lr_t * mi[k] / (np.sqrt(vi[k]) + EPSILON)
+            params -= lr_t * m / (np.sqrt(v) + EPSILON)
         if watch:
-            err = mse(layers, x_val, y_val)
+            err = mse(net, x_val, y_val)
             if err < best_err:
                 best_err = err
-                best = [{k: (v.copy() if isinstance(v, np.ndarray) else v) for k, v in l.items()} for l in layers]
-    return best if best is not None else layers
+                best = params.copy()
+    return unflatten(best if best is not None else params.copy(), layers)
 
 
 def flatten(layers: list[dict]) -> np.ndarray:

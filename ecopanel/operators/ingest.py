@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ecopanel.functions.columns import bounded_broadcast, usable_year, zero_if_null
+from ecopanel.functions.names import EXPORT, IMPORT
 from ecopanel.sources.tables import GDP_YEAR_COLUMN
 
 
@@ -36,6 +37,16 @@ def load_gdp(gdp_wide: DataFrame, distinct: bool = True) -> DataFrame:
     return long.distinct() if distinct else long
 
 
+def filter_countries(df: DataFrame, key: str, names: list[str]) -> DataFrame:
+    """Rows whose ``key`` is one of ``names`` (exact text); the filter reaches the scan."""
+    return df.where(F.col(key).isin(list(names)))
+
+
+def split_flow(trade: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Exports and imports, by exact flow text; every other flow is left out."""
+    return trade.where(F.col("flow") == EXPORT), trade.where(F.col("flow") == IMPORT)
+
+
 def load_emissions(emissions: DataFrame) -> DataFrame:
     """Emission rows ``(country, code, year, annual_co2_emissions_tonnes)``, NULL as 0.0.
 

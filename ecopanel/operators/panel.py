@@ -266,6 +266,14 @@ def write_panel(panel: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(table.schema).parquet(path)
 
 
+def union_panels(*panels: DataFrame) -> DataFrame:
+    """Stack separately built panels by column name, keeping every row."""
+    out = panels[0].select(*PANEL_COLUMNS)
+    for p in panels[1:]:
+        out = out.unionByName(p.select(*PANEL_COLUMNS))
+    return out
+
+
 def order_by_year(panel: DataFrame) -> DataFrame:
     """The panel sorted by country and ascending year."""
     return panel.orderBy("country", "year", F.col("annual_co2_emissions_tonnes_log").asc_nulls_first())

@@ -40,26 +40,30 @@ def gdp_growth_summary(gdp_wide: DataFrame) -> DataFrame:
 
 
 def panel_correlation_matrix(panel: DataFrame) -> DataFrame:
-    """Pooled Pearson r for each of the 28 pairs of panel measures, in one aggregation."""
+    """Pooled Pearson r for each of the 28 pairs of panel measures.
+
+    Every panel row is expanded into its 28 (a, b) value pairs and one grouped aggregation
+    over the pair names computes all correlations in a single pass.
+    """
     pairs = list(combinations(MEASURES, 2))
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        aggs += regression_sums(a, b, prefix=f"p{i}_")
-    sums = panel.agg(*aggs)
-    rows = F.inline(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(a).alias("measure_a"),
-                    F.lit(b).alias("measure_b"),
-                    F.col(f"p{i}_n").cast("bigint").alias("n"),
-                    pearson_r(f"p{i}_").alias("r"),
-                )
-                for i, (a, b) in enumerate(pairs)
-            ]
+    expanded = panel.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(a).alias("measure_a"),
+                        F.lit(b).alias("measure_b"),
+                        F.col(a).alias("a"),
+                        F.col(b).alias("b"),
+                    )
+                    for a, b in pairs
+                ]
+            )
         )
     )
-    return sums.select(rows)
+    return expanded.groupBy("measure_a", "measure_b").agg(*regression_sums("a", "b")).select(
+        "measure_a", "measure_b", F.col("n").cast("bigint").alias("n"), pearson_r().alias("r")
+    )
 
 
 def country_gdp_emissions_correlation(panel: DataFrame) -> DataFrame:
