@@ -302,3 +302,30 @@ wide AS (
 )
 
 FORECAST_WIDE_SQL = FORECAST_WIDE_CTES_SQL + "SELECT * FROM wide"
+
+
+def band_coverage(series: DataFrame, holdout: int = 3) -> DataFrame:
+    """Backtest of the trend model's 80% band on each series' last ``holdout`` dates.
+
+    Per series, the points of the last ``holdout`` distinct dates are held out, the model is
+    fitted on the earlier points, and the held-out dates are forecast.  Per measure and
+    horizon (1 = first held-out date): held-out points, the share inside the band, and the
+    mean absolute error.  Series with fewer than two earlier dates are skipped.
+    """
+    if holdout < 1:
+        raise ValueError("holdout must be at least 1")
+    pts = series.where(F.col("y").isNotNull())
+    rank = F.dense_rank().over(Window.partitionBy("country", "metric").orderBy(F.desc("ds")))
+    ranked = pts.withColumn("_back", rank)
+    train = ranked.where(F.col("_back") > holdout).drop("_back")
+    held = ranked.where(F.col("_back") <= holdout).withColumn("horizon", F.lit(holdout + 1) - F.col("_back"))
+    params = fit_trend_params(train).where(F.col("k").isNotNull())
+    calendar = held.select("country", "metric", "ds", F.year("ds").alias("year"), F.col("horizon").alias("step")).distinct()
+    fc = evaluate_trend(params, calendar).where(F.col("yhat").isNotNull())
+    joined = held.join(fc.select("country", "metric", "ds", "yhat", "yhat_lower", "yhat_upper"), ["country", "metric", "ds"])
+    inside = (F.col("y") >= F.col("yhat_lower")) & (F.col("y") <= F.col("yhat_upper"))
+    return joined.groupBy("metric", "horizon").agg(
+        F.count("*").alias("n"),
+        F.avg(inside.cast("double")).alias("coverage"),
+        F.avg(F.abs(F.col("y") - F.col("yhat"))).alias("mae"),
+    )

@@ -142,3 +142,10 @@ SELECT coalesce(a.country, t.country_or_area) AS country,
 FROM global_trade t LEFT JOIN country_aliases a ON t.country_or_area = a.trade_name
 WHERE TRY_CAST(regexp_extract(t."year", '^\s*([0-9]+)\s*$', 1) AS INTEGER) IS NOT NULL
 """
+
+TRADE_QUARANTINE_SQL = r"""
+SELECT country_or_area, "year" AS year_text, count(*) AS n_rows, sum(coalesce(trade_usd, 0.0)) AS trade_usd
+FROM global_trade
+WHERE TRY_CAST(regexp_extract("year", '^\s*([0-9]+)\s*$', 1) AS INTEGER) IS NULL
+GROUP BY country_or_area, "year"
+"""

@@ -197,6 +197,11 @@ def forecast_compare_report(spark: SparkSession, folder: str) -> DataFrame:
     return comparison
 
 
+def forecast_band_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """How often the last three panel years of each series fall inside the 80% band."""
+    return fc.band_coverage(fc.panel_to_series(stored_panel(spark, folder)), holdout=3)
+
+
 # Stand-in stages: deterministic forecasts and a fixed network, checkable by SQL.
 def stored_panel(spark: SparkSession, folder: str) -> DataFrame:
     """The panel written once to a fresh folder, for jobs that read it several times."""

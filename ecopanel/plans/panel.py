@@ -37,6 +37,16 @@ def ingest_trade(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{out}/trade")
 
 
+def trade_quarantine_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per reporter name and raw year text: trade rows set aside for an unusable year."""
+    from pyspark.sql import functions as F
+
+    rows = trade_quarantine(Sources(spark, folder).trade)
+    return rows.groupBy("country_or_area", F.col("year").alias("year_text")).agg(
+        F.count("*").alias("n_rows"), F.sum(F.coalesce("trade_usd", F.lit(0.0))).alias("trade_usd")
+    )
+
+
 def load_gdp(spark: SparkSession, folder: str) -> DataFrame:
     return _load_gdp(Sources(spark, folder).gdp)
 

@@ -68,3 +68,15 @@ def test_fit_recovers_slope_change():
     y = np.where(t < 0.5, t, 0.5 + 3 * (t - 0.5))
     fit = fit_trend(t, y / np.abs(y).max())
     assert fit["sigma"] > 0 and len(fit["deltas"]) == len(fit["changepoints"])
+
+
+def test_band_coverage_backtest(spark):
+    from ecopanel.operators.forecast import band_coverage
+
+    rng = np.random.default_rng(9)
+    # Made-up noisy straight lines for 40 series of 30 years.
+    pts = [("c%d" % c, "m", 1990 + i, 5 + 0.2 * i + rng.normal(scale=0.3)) for c in range(40) for i in range(30)]
+    rows = {r.horizon: r for r in band_coverage(_series(spark, pts), holdout=3).collect()}
+    assert set(rows) == {1, 2, 3}
+    for r in rows.values():
+        assert r.n == 40 and 0.0 <= r.coverage <= 1.0 and r.mae >= 0.0

@@ -17,6 +17,7 @@ CASES = [
     (panel_jobs.year_extent, panel.YEAR_EXTENT_SQL),
     (panel_jobs.common_window, panel.COMMON_WINDOW_SQL),
     (panel_jobs.ingest_trade, ingest.INGEST_TRADE_SQL),
+    (panel_jobs.trade_quarantine_report, ingest.TRADE_QUARANTINE_SQL),
     (panel_jobs.load_gdp, ingest.LOAD_GDP_SQL),
     (panel_jobs.load_emissions, ingest.LOAD_EMISSIONS_SQL),
     (panel_jobs.country_catalog, catalog.COUNTRY_CATALOG_SQL),
