@@ -236,11 +236,13 @@ last_year AS (SELECT country, max(year(ds)) AS l FROM series GROUP BY country),
 calendar AS (
     SELECT DISTINCT country, metric, ds, CAST(year(ds) AS INTEGER) AS "year", 0 AS step FROM series
     UNION ALL
-    SELECT s.country, s.metric, make_date(CAST(l.l + g.step - 1 AS INTEGER), 12, 31) AS ds,
-           CAST(l.l + g.step AS INTEGER) AS "year", CAST(g.step AS INTEGER) AS step
-    FROM (SELECT DISTINCT country, metric FROM series) s
-    JOIN last_year l ON l.country = s.country
-    CROSS JOIN range(1, 6) g(step)
+    SELECT country, metric, make_date(CAST(l + step - 1 AS INTEGER), 12, 31) AS ds,
+           CAST(l + step AS INTEGER) AS "year", CAST(step AS INTEGER) AS step
+    FROM (
+        SELECT s.country, s.metric, l.l, unnest(range(1, 6)) AS step
+        FROM (SELECT DISTINCT country, metric FROM series) s
+        JOIN last_year l ON l.country = s.country
+    )
 ),
 fits AS (
     SELECT country, metric,
