@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ecopanel.functions.names import MEASURES
+from ecopanel.functions.names import BANDS, MEASURES
 from ecopanel.operators import compare as cmp
 from ecopanel.operators import features as fx
 from ecopanel.operators import forecast as fc
@@ -33,6 +33,7 @@ class ModelChain:
         seed: int = 42,
         shard_rows: int = 50_000,
         rounds: int = 1,
+        band_inputs: str = "bands",
         run_dir: str | None = None,
     ):
         self.spark = spark
@@ -42,6 +43,7 @@ class ModelChain:
         self.seed = seed
         self.shard_rows = shard_rows
         self.rounds = rounds
+        self.band_inputs = band_inputs
         self.run_dir = run_dir or fresh_dir(spark, "model_run")
 
     def _write(self, df: DataFrame, name: str) -> DataFrame:
@@ -111,7 +113,9 @@ class ModelChain:
     # Scoring and comparison.
     @cached_property
     def scored(self) -> DataFrame:
-        return self._write(score_wide(self.forecast_wide, self.scalers, self.weights), "scored")
+        return self._write(
+            score_wide(self.forecast_wide, self.scalers, self.weights, self.band_inputs), "scored"
+        )
 
     @cached_property
     def pairs(self) -> DataFrame:
@@ -122,8 +126,20 @@ class ModelChain:
         return self._write(cmp.compare_models(self.pairs), "comparison")
 
 
-def score_wide(wide: DataFrame, scalers: DataFrame, weights: DataFrame) -> DataFrame:
-    """Network prediction of every measure from the other seven, per country, band and date."""
+def score_wide(wide: DataFrame, scalers: DataFrame, weights: DataFrame, band_inputs: str = "bands") -> DataFrame:
+    """Network prediction of every measure from the other seven, per country, band and date.
+
+    With ``band_inputs="bands"`` each band's row is scored from that band's forecasts.
+    With ``"point"`` every band is scored from the point forecasts, so the three bands get
+    equal predictions (the behaviour of feeding the point forecast three times).
+    """
+    if band_inputs not in ("bands", "point"):
+        raise ValueError("band_inputs must be 'bands' or 'point'")
+    future = wide.where(F.col("step") > 0)
+    if band_inputs == "point":
+        future = future.where(F.col("band") == "yhat").withColumn(
+            "band", F.explode(F.array(*[F.lit(b) for b in BANDS]))
+        )
     entries = F.array(
         *[
             F.struct(
@@ -133,7 +149,7 @@ def score_wide(wide: DataFrame, scalers: DataFrame, weights: DataFrame) -> DataF
             for t in MEASURES
         ]
     )
-    rows = wide.where(F.col("step") > 0).select("country", "band", "ds", "step", F.inline(entries))
+    rows = future.select("country", "band", "ds", "step", F.inline(entries))
     return rg.score(rows, scalers, weights, ["country", "band", "ds", "step"]).select(
         "country", "band", "ds", "step", "target", "prediction"
     )

@@ -78,3 +78,19 @@ def test_training_report_columns(chain):
         "target", "n_train", "n_test", "n_val", "train_mse", "test_mse", "test_mae", "test_label_variance",
     ]
     assert report.count() == 8
+
+
+def test_point_inputs_give_equal_band_predictions(chain):
+    from ecopanel.plans.models import score_wide
+
+    scored = score_wide(chain.forecast_wide, chain.scalers, chain.weights, band_inputs="point")
+    spread = scored.groupBy("country", "ds", "target").agg({"prediction": "max"}).withColumnRenamed(
+        "max(prediction)", "hi"
+    ).join(
+        scored.groupBy("country", "ds", "target").agg({"prediction": "min"}).withColumnRenamed("min(prediction)", "lo"),
+        ["country", "ds", "target"],
+    )
+    # Rows scored in different Arrow batches may differ in the last bits of the matrix products.
+    assert spread.where("hi IS NOT NULL AND abs(hi - lo) > 1e-9 * (1 + abs(hi))").count() == 0
+    distinct = score_wide(chain.forecast_wide, chain.scalers, chain.weights, band_inputs="bands")
+    assert distinct.groupBy("country", "ds", "target").agg({"prediction": "max"}).count() == spread.count()
