@@ -135,8 +135,8 @@ def panel_in_one_pass(gdp_long: DataFrame, emissions: DataFrame, totals: DataFra
 
     The sources are stacked into one frame and hash-partitioned by country once (the
     exchange the first window inserts; GDP copies are not removed beforehand, since the
-    per-year maximum absorbs them).  Window
-    functions over that partitioning give each country's source extents and common window,
+    per-year maximum absorbs them).  Window functions over that partitioning give each
+    country's source extents and common window,
     and each (country, year)'s GDP value and trade sums; rows are then emitted one per
     distinct emission value of the year, or one with NULL emissions when the year has none.
     Every window partition holds one country's aggregated rows (a few per year), so no
