@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ecopanel.functions.names import BANDS, MEASURES
 from ecopanel.operators.panel import PANEL_CTES_SQL
+from ecopanel.session import ship_package
 
 # z-value of the 80% central interval of a normal distribution.
 Z80 = 1.2816
@@ -183,6 +184,7 @@ def fit_trend_params(series: DataFrame) -> DataFrame:
     # explicit number of partitions (which adaptive execution keeps) instead of letting
     # small shuffle partitions be coalesced into a few tasks.
     spark = series.sparkSession
+    ship_package(spark)
     n_parts = 2 * max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     points = series.where(F.col("y").isNotNull()).repartition(n_parts, "country", "metric")
     return points.groupBy("country", "metric").applyInPandas(fit_one, TREND_PARAMS_SCHEMA)

@@ -9,6 +9,7 @@ from ecopanel.functions.columns import bounded_broadcast
 from ecopanel.functions.names import MEASURES, SOURCES
 from ecopanel.functions.text import name_normal_form
 from ecopanel.operators.panel import PANEL_CTES_SQL
+from ecopanel.session import ship_package
 
 
 def _rows_per_reporter(trade: DataFrame) -> DataFrame:
@@ -40,6 +41,7 @@ def alias_resolution(trade: DataFrame, aliases: DataFrame, catalog: DataFrame) -
 
 def trade_name_near_matches(trade: DataFrame, aliases: DataFrame, catalog: DataFrame) -> DataFrame:
     """Unmatched reporter names whose normal form equals that of a catalog country."""
+    ship_package(trade.sparkSession)
     per_name = _rows_per_reporter(trade)
     unmatched = per_name.join(
         aliases.select(F.col("trade_name").alias("country_or_area")), "country_or_area", "left_anti"

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from ecopanel.functions import network as nn
 from ecopanel.functions.names import MEASURES
 from ecopanel.operators.features import standardise
+from ecopanel.session import ship_package
 
 WEIGHTS_SCHEMA = T.StructType(
     [
@@ -117,6 +118,7 @@ def score(
     is NULL or the target has no scaler or no network.
     """
     spark = df.sparkSession
+    ship_package(spark)
     models = models_from_weights(weights)
     shared = spark.sparkContext.broadcast(models)
     scaled = standardise(df, scalers, features=features, out="_scaled").select(*keys, "target", "_scaled")
@@ -170,6 +172,7 @@ def train_regressors(
     on its ``val`` rows, which are hashed into the same shards; the test rows stay unseen.
     """
     spark = split_design.sparkSession
+    ship_package(spark)
     if epochs < 1 or rounds < 1 or epochs % rounds:
         raise ValueError("epochs must be a positive multiple of rounds")
     train = split_design.where(F.col("split") == "train")
