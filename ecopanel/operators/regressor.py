@@ -157,7 +157,7 @@ def train_regressors(
     epochs: int = 100,
     seed: int = 42,
     shard_rows: int = 50_000,
-    rounds: int = 1,
+    rounds: int | None = None,
     scale_label: bool = True,
     restore_best: bool = True,
 ) -> DataFrame:
@@ -165,7 +165,10 @@ def train_regressors(
 
     Training rows of a target are split into ``ceil(n / shard_rows)`` hash shards.  Each of
     ``rounds`` rounds runs ``epochs / rounds`` local epochs per shard from the current
-    weights and replaces them by the row-weighted average.  Labels are standardised with the
+    weights and replaces them by the row-weighted average.  By default there is one round
+    when every target fits in one shard (plain training) and otherwise up to ten rounds
+    (the largest divisor of ``epochs`` not above ten), so shards are averaged every few
+    epochs rather than only at the end.  Labels are standardised with the
     training mean and deviation during training and folded back into the output layer, so
     predictions are in the label's own units (``scale_label=False`` trains on raw labels).
     With ``restore_best`` each shard keeps the weights of its epoch with the lowest error
@@ -173,8 +176,6 @@ def train_regressors(
     """
     spark = split_design.sparkSession
     ship_package(spark)
-    if epochs < 1 or rounds < 1 or epochs % rounds:
-        raise ValueError("epochs must be a positive multiple of rounds")
     train = split_design.where(F.col("split") == "train")
     stats = {
         r["target"]: r
@@ -191,6 +192,10 @@ def train_regressors(
     label_mu = {t: (float(stats[t]["mu"]) if scale_label else 0.0) for t in models}
     label_sd = {t: (float(stats[t]["sd"] or 1.0) or 1.0) if scale_label else 1.0 for t in models}
     shards = {t: max(1, math.ceil(stats[t]["n"] / shard_rows)) for t in models}
+    if rounds is None:
+        rounds = 1 if max(shards.values()) == 1 else max(r for r in range(1, 11) if epochs % r == 0)
+    if epochs < 1 or rounds < 1 or epochs % rounds:
+        raise ValueError("epochs must be a positive multiple of rounds")
     shard_map = F.create_map(*[x for t, s in shards.items() for x in (F.lit(t), F.lit(s))])
     # Each (target, shard) group gets its own dense id and, through range partitioning on
     # that id, its own task: training is CPU-heavy per byte, so groups must not share tasks.

@@ -32,7 +32,7 @@ class ModelChain:
         epochs: int = 100,
         seed: int = 42,
         shard_rows: int = 50_000,
-        rounds: int = 1,
+        rounds: int | None = None,
         band_inputs: str = "bands",
         run_dir: str | None = None,
     ):
