@@ -7,10 +7,13 @@ runs Python, one short annual series per task group.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ecopanel.functions.names import BANDS, MEASURES
+from ecopanel.functions.trend import fit_trend
 from ecopanel.operators.panel import PANEL_CTES_SQL
 from ecopanel.session import ship_package
 
@@ -148,11 +151,6 @@ def fit_trend_params(series: DataFrame) -> DataFrame:
     large the panel grows; the number of series sets the parallelism.  Series with fewer
     than two points, or all on one date, get NULL parameters and hence NULL forecasts.
     """
-    import numpy as np
-    import pandas as pd
-
-    from ecopanel.functions.trend import fit_trend
-
     def fit_one(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(["ds", "y"], kind="mergesort")
         country, metric = pdf["country"].iloc[0], pdf["metric"].iloc[0]

@@ -20,7 +20,9 @@ from pyspark.sql import types as T
 
 from ecopanel.functions import network as nn
 from ecopanel.functions.names import MEASURES
-from ecopanel.operators.features import standardise
+from ecopanel.operators.features import DESIGN_CTES_SQL, standardise
+from ecopanel.operators.forecast import FORECAST_WIDE_CTES_SQL
+from ecopanel.operators.panel import PANEL_CTES_SQL
 from ecopanel.session import ship_package
 
 WEIGHTS_SCHEMA = T.StructType(
@@ -289,10 +291,6 @@ def training_report(scored: DataFrame) -> DataFrame:
 # Reference SQL (DuckDB dialect) over the raw tables for scoring the stand-in forecasts with
 # the fixed network, used by the tests.
 def _fixed_network_sql(width: int = 3, prelu_slope: float = 0.25) -> str:
-    from ecopanel.operators.features import DESIGN_CTES_SQL
-    from ecopanel.operators.forecast import FORECAST_WIDE_CTES_SQL
-    from ecopanel.operators.panel import PANEL_CTES_SQL
-
     def act(name: str, z: str) -> str:
         if name == "relu":
             return f"CASE WHEN ({z}) > 0 THEN ({z}) WHEN ({z}) <= 0 THEN 0.0 END"
