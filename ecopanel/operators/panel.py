@@ -130,82 +130,78 @@ def assemble_panel(
     )
 
 
+def _one_pass_sql() -> str:
+    nulls = ", ".join(f"CAST(NULL AS DOUBLE) AS {c}" for c in TRADE_SUMS)
+    sums = ", ".join(TRADE_SUMS)
+    by_key = ", ".join(f"max({c}) OVER k AS {c}" for c in TRADE_SUMS)
+    logs = ", ".join(f"CASE WHEN {c} > 0 THEN log10({c}) END AS {c}_log" for c in TRADE_SUMS)
+    conds = [
+        "_src = 0",
+        "_src = 1",
+        "_src = 2 AND import_trade_sum_usd IS NOT NULL",
+        "_src = 2 AND export_trade_sum_usd IS NOT NULL",
+    ]
+    extents = ", ".join(
+        f"min(CASE WHEN {c} THEN year END) OVER w AS _first{i}, max(CASE WHEN {c} THEN year END) OVER w AS _last{i}"
+        for i, c in enumerate(conds)
+    )
+    firsts = ", ".join(f"_first{i}" for i in range(4))
+    lasts = ", ".join(f"_last{i}" for i in range(4))
+    complete = " AND ".join(f"_first{i} IS NOT NULL" for i in range(4))
+    return f"""
+WITH stacked AS (
+    SELECT country, year, 0 AS _src, CAST(gdp AS DOUBLE) AS gdp, CAST(NULL AS DOUBLE) AS _tonnes, {nulls}
+    FROM {{gdp}}
+    UNION ALL
+    SELECT country, year, 1, CAST(NULL AS DOUBLE), annual_co2_emissions_tonnes, {nulls}
+    FROM {{emissions}}
+    UNION ALL
+    SELECT country, year, 2, CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE), {sums}
+    FROM {{totals}}
+),
+bounds AS (
+    SELECT *, {extents} FROM stacked WINDOW w AS (PARTITION BY country)
+),
+windowed AS (
+    SELECT * FROM bounds
+    WHERE {complete} AND year BETWEEN greatest({firsts}) AND least({lasts})
+),
+keyed AS (
+    SELECT country, year, _src, _tonnes, max(gdp) OVER k AS gdp, {by_key},
+           max(CASE WHEN _src = 1 THEN 1 ELSE 0 END) OVER k AS _has_em,
+           row_number() OVER (PARTITION BY country, year, _src, _tonnes ORDER BY _src) AS _rn_value,
+           row_number() OVER (PARTITION BY country, year ORDER BY _src) AS _rn_key
+    FROM windowed WINDOW k AS (PARTITION BY country, year)
+)
+SELECT country, CAST(year AS INT) AS year, gdp,
+       CASE WHEN _src = 1 AND _tonnes > 0 THEN log10(_tonnes) END AS annual_co2_emissions_tonnes_log,
+       {logs}
+FROM keyed
+WHERE (_src = 1 AND _rn_value = 1) OR (_has_em = 0 AND _rn_key = 1)
+"""
+
+
+_ONE_PASS_SQL = _one_pass_sql()
+
+
 def panel_in_one_pass(gdp_long: DataFrame, emissions: DataFrame, totals: DataFrame) -> DataFrame:
     """The panel from the three long sources with a single shuffle by country.
 
     The sources are stacked into one frame and hash-partitioned by country once (the
     exchange the first window inserts; GDP copies are not removed beforehand, since the
     per-year maximum absorbs them).  Window functions over that partitioning give each
-    country's source extents and common window,
-    and each (country, year)'s GDP value and trade sums; rows are then emitted one per
-    distinct emission value of the year, or one with NULL emissions when the year has none.
-    Every window partition holds one country's aggregated rows (a few per year), so no
-    partition grows with the raw data.  Same result as :func:`assemble_panel`.
+    country's source extents and common window, and each (country, year)'s GDP value and
+    trade sums; rows are then emitted one per distinct emission value of the year, or one
+    with NULL emissions when the year has none.  Every window partition holds one
+    country's aggregated rows (a few per year), so no partition grows with the raw data.
+    Same result as :func:`assemble_panel`.  Written as one SQL statement so the plan is
+    analysed once.
     """
-    null = F.lit(None).cast("double")
-    gdp_rows = gdp_long.select(
-        "country", "year", F.lit(0).alias("_src"), F.col("gdp").cast("double").alias("gdp"),
-        null.alias("_tonnes"), *[null.alias(c) for c in TRADE_SUMS],
-    )
-    em_rows = emissions.select(
-        "country", "year", F.lit(1).alias("_src"), null.alias("gdp"),
-        F.col("annual_co2_emissions_tonnes").alias("_tonnes"), *[null.alias(c) for c in TRADE_SUMS],
-    )
-    tr_rows = totals.select(
-        "country", "year", F.lit(2).alias("_src"), null.alias("gdp"), null.alias("_tonnes"), *TRADE_SUMS
-    )
-    rows = gdp_rows.unionByName(em_rows).unionByName(tr_rows)
-
-    by_country = Window.partitionBy("country")
-    by_key = Window.partitionBy("country", "year")
-
-    def first_year(cond):
-        return F.min(F.when(cond, F.col("year"))).over(by_country)
-
-    def last_year(cond):
-        return F.max(F.when(cond, F.col("year"))).over(by_country)
-
-    src = F.col("_src")
-    sources = [
-        src == 0,
-        src == 1,
-        (src == 2) & F.col("import_trade_sum_usd").isNotNull(),
-        (src == 2) & F.col("export_trade_sum_usd").isNotNull(),
-    ]
-    firsts = [first_year(c) for c in sources]
-    lasts = [last_year(c) for c in sources]
-    bounds = rows.select(
-        "*",
-        *[f.alias(f"_first{i}") for i, f in enumerate(firsts)],
-        *[l.alias(f"_last{i}") for i, l in enumerate(lasts)],
-    )
-    complete = F.col("_first0").isNotNull()
-    for i in range(1, 4):
-        complete = complete & F.col(f"_first{i}").isNotNull()
-    lo = F.greatest(*[F.col(f"_first{i}") for i in range(4)])
-    hi = F.least(*[F.col(f"_last{i}") for i in range(4)])
-    windowed = bounds.where(complete & F.col("year").between(lo, hi))
-
-    keyed = windowed.select(
-        "country",
-        "year",
-        "_src",
-        "_tonnes",
-        F.max("gdp").over(by_key).alias("gdp"),
-        *[F.max(c).over(by_key).alias(c) for c in TRADE_SUMS],
-        F.max((src == 1).cast("int")).over(by_key).alias("_has_em"),
-        F.row_number().over(Window.partitionBy("country", "year", "_src", "_tonnes").orderBy("_src")).alias("_rn_value"),
-        F.row_number().over(by_key.orderBy("_src")).alias("_rn_key"),
-    )
-    kept = keyed.where(
-        ((src == 1) & (F.col("_rn_value") == 1)) | ((F.col("_has_em") == 0) & (F.col("_rn_key") == 1))
-    )
-    return kept.select(
-        "country",
-        F.col("year").cast("int").alias("year"),
-        "gdp",
-        log10_positive(F.when(src == 1, F.col("_tonnes"))).alias("annual_co2_emissions_tonnes_log"),
-        *[log10_positive(c).alias(f"{c}_log") for c in TRADE_SUMS],
+    return gdp_long.sparkSession.sql(
+        _ONE_PASS_SQL,
+        gdp=gdp_long.select("country", "year", "gdp"),
+        emissions=emissions.select("country", "year", "annual_co2_emissions_tonnes"),
+        totals=totals.select("country", "year", *TRADE_SUMS),
     )
 
 
