@@ -19,6 +19,8 @@ DELTA_SCALE = 0.05
 SIGMA_SCALE = 0.5
 SIGMA_FLOOR = 1e-3
 SIGMA_START = 1e-2
+SEASON_SCALE = 10.0
+YEAR_DAYS = 365.25
 
 
 def changepoint_times(t: np.ndarray) -> np.ndarray:
@@ -41,23 +43,30 @@ def _objective(h: np.ndarray, g: np.ndarray, lam: np.ndarray, x: np.ndarray) ->
     return float(0.5 * x @ h @ x - g @ x + lam @ np.abs(x))
 
 
-def _solve_fixed_sigma(gram: np.ndarray, xty: np.ndarray, beta: np.ndarray, inv: float, max_steps: int) -> None:
-    """Exact minimiser of |y - X b|^2 inv / 2 + (b0^2 + b1^2) / 50 + sum_j>=2 |b_j| / 0.05.
+def _solve_fixed_sigma(
+    gram: np.ndarray,
+    xty: np.ndarray,
+    beta: np.ndarray,
+    inv: float,
+    max_steps: int,
+    ridge: np.ndarray,
+    lam: np.ndarray,
+) -> None:
+    """Exact minimiser of |y - X b|^2 inv / 2 + sum ridge_j b_j^2 / 2 + sum lam_j |b_j|.
 
     Feature-sign search (Lee et al., 2007): keep a set of active coefficients with fixed
     signs, solve the resulting small linear system, and line-search back to the first sign
     change; add the inactive coefficient that violates optimality most, until none does.
-    Offset and slope are always active and unpenalised in sign.  Updates ``beta`` in place.
+    Coefficients without an L1 penalty (offset, slope, seasonal terms) are always active.
+    Updates ``beta`` in place.
     """
     p = len(beta)
-    h = inv * gram + np.diag([1.0 / K_M_SCALE**2] * 2 + [0.0] * (p - 2))
+    h = inv * gram + np.diag(ridge)
     g = inv * xty
-    lam = np.array([0.0, 0.0] + [1.0 / DELTA_SCALE] * (p - 2))
+    always = lam == 0
     x = beta.copy()
-    theta = np.sign(x)
-    theta[:2] = 0.0
-    active = np.abs(x) > 0
-    active[:2] = True
+    theta = np.where(always, 0.0, np.sign(x))
+    active = (np.abs(x) > 0) | always
     tol = 1e-9 * max(1.0, float(np.abs(g).max()))
     for _ in range(max_steps):
         grad = h @ x - g
@@ -79,7 +88,7 @@ def _solve_fixed_sigma(gram: np.ndarray, xty: np.ndarray, beta: np.ndarray, inv:
             # Candidate points: the solution, and each zero crossing on the way to it.
             points = [target]
             for k in range(len(idx)):
-                if idx[k] >= 2 and start[k] != 0 and np.sign(target[k]) != np.sign(start[k]):
+                if not always[idx[k]] and start[k] != 0 and np.sign(target[k]) != np.sign(start[k]):
                     a = start[k] / (start[k] - target[k])
                     points.append(start + a * (target - start))
             best, best_val = None, np.inf
@@ -92,13 +101,13 @@ def _solve_fixed_sigma(gram: np.ndarray, xty: np.ndarray, beta: np.ndarray, inv:
             if _objective(h, g, lam, x) < best_val - 1e-15:
                 break
             x = best
-            small = (np.abs(x) < 1e-14) & (np.arange(p) >= 2)
+            small = (np.abs(x) < 1e-14) & ~always
             x[small] = 0.0
-            active = (x != 0) | (np.arange(p) < 2)
-            theta = np.where(np.arange(p) >= 2, np.sign(x), 0.0)
+            active = (x != 0) | always
+            theta = np.where(always, 0.0, np.sign(x))
             grad = h @ x - g
-            nz = active & (np.arange(p) >= 2)
-            if np.all(np.abs(grad[nz] + lam[nz] * theta[nz]) <= tol) and np.all(np.abs(grad[:2]) <= tol):
+            nz = active & ~always
+            if np.all(np.abs(grad[nz] + lam[nz] * theta[nz]) <= tol) and np.all(np.abs(grad[always]) <= tol):
                 break
         grad = h @ x - g
         if np.all(np.where(~active, np.abs(grad) - lam, -np.inf) <= tol):
@@ -106,15 +115,39 @@ def _solve_fixed_sigma(gram: np.ndarray, xty: np.ndarray, beta: np.ndarray, inv:
     beta[:] = x
 
 
-def fit_trend(t: np.ndarray, y: np.ndarray, iterations: int = 30, max_steps: int = 100) -> dict:
+def fourier_columns(days: np.ndarray, order: int) -> np.ndarray:
+    """sin and cos of 2 pi k d / 365.25 for k = 1..order, interleaved, d = days since 1970."""
+    cols = []
+    for k in range(1, order + 1):
+        arg = 2.0 * np.pi * k * days / YEAR_DAYS
+        cols += [np.sin(arg), np.cos(arg)]
+    return np.column_stack(cols) if cols else np.zeros((len(days), 0))
+
+
+def fit_trend(
+    t: np.ndarray,
+    y: np.ndarray,
+    iterations: int = 30,
+    max_steps: int = 100,
+    days: np.ndarray | None = None,
+    yearly_order: int = 0,
+) -> dict:
     """Posterior-mode fit on scaled time ``t`` and scaled values ``y`` (both sorted by t).
 
-    Each sigma update is followed by an exact solve of the penalised least squares; the
-    work per series is bounded by ``iterations`` and ``max_steps``.
+    With ``yearly_order`` > 0 and ``days`` (days since 1970 of each point) spanning at least
+    two years, a yearly Fourier series of that order is added with N(0, 10^2) priors on its
+    coefficients.  Each sigma update is followed by an exact solve of the penalised least
+    squares; the work per series is bounded by ``iterations`` and ``max_steps``.
     """
     cps = np.unique(changepoint_times(t))
     x = design_matrix(t, cps)
+    n_trend = x.shape[1]
+    seasonal = yearly_order > 0 and days is not None and days.max() - days.min() >= 2 * YEAR_DAYS
+    if seasonal:
+        x = np.column_stack([x, fourier_columns(days, yearly_order)])
     n, p = x.shape
+    ridge = np.array([1.0 / K_M_SCALE**2] * 2 + [0.0] * (n_trend - 2) + [1.0 / SEASON_SCALE**2] * (p - n_trend))
+    lam = np.array([0.0, 0.0] + [1.0 / DELTA_SCALE] * (n_trend - 2) + [0.0] * (p - n_trend))
     gram = x.T @ x
     xty = x.T @ y
     beta = np.zeros(p)
@@ -127,7 +160,7 @@ def fit_trend(t: np.ndarray, y: np.ndarray, iterations: int = 30, max_steps: int
     sigma = SIGMA_START
     c = 1.0 / SIGMA_SCALE**2
     for _ in range(iterations):
-        _solve_fixed_sigma(gram, xty, beta, 1.0 / (sigma * sigma), max_steps)
+        _solve_fixed_sigma(gram, xty, beta, 1.0 / (sigma * sigma), max_steps, ridge, lam)
         resid = y - x @ beta
         rss = float(resid @ resid)
         # Minimiser over sigma of rss / (2 s^2) + n log s + s^2 / (2 * 0.25).
@@ -140,6 +173,7 @@ def fit_trend(t: np.ndarray, y: np.ndarray, iterations: int = 30, max_steps: int
         "m": float(beta[0]),
         "k": float(beta[1]),
         "changepoints": [float(v) for v in cps],
-        "deltas": [float(v) for v in beta[2:]],
+        "deltas": [float(v) for v in beta[2:n_trend]],
+        "fourier": [float(v) for v in beta[n_trend:]],
         "sigma": float(sigma),
     }

@@ -7,13 +7,15 @@ runs Python, one short annual series per task group.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ecopanel.functions.names import BANDS, MEASURES
-from ecopanel.functions.trend import fit_trend
+from ecopanel.functions.trend import YEAR_DAYS, fit_trend
 from ecopanel.operators.panel import PANEL_CTES_SQL
 from ecopanel.session import ship_package
 
@@ -140,16 +142,19 @@ def forecast_wide(bands: DataFrame, calendar: DataFrame) -> DataFrame:
 
 TREND_PARAMS_SCHEMA = (
     "country string, metric string, n_points int, ds_start date, ds_end date, y_scale double, "
-    "k double, m double, sigma double, changepoints array<double>, deltas array<double>"
+    "k double, m double, sigma double, changepoints array<double>, deltas array<double>, "
+    "fourier array<double>"
 )
 
 
-def fit_trend_params(series: DataFrame) -> DataFrame:
+def fit_trend_params(series: DataFrame, yearly_order: int = 0) -> DataFrame:
     """Per country and measure: the fitted trend model's parameters.
 
     Each group is one annual series, so a task holds at most a few dozen points however
     large the panel grows; the number of series sets the parallelism.  Series with fewer
     than two points, or all on one date, get NULL parameters and hence NULL forecasts.
+    ``yearly_order`` > 0 adds a yearly Fourier series (off by default: one point per year
+    carries no within-year cycle).
     """
     def fit_one(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(["ds", "y"], kind="mergesort")
@@ -168,13 +173,15 @@ def fit_trend_params(series: DataFrame) -> DataFrame:
             "sigma": None,
             "changepoints": None,
             "deltas": None,
+            "fourier": None,
         }
         span = (end - start).days
         if len(pdf) >= 2 and span > 0:
             y = pdf["y"].to_numpy(dtype=float)
             scale = float(np.max(np.abs(y))) or 1.0
             t = ((ds - start).dt.days / span).to_numpy(dtype=float)
-            fit = fit_trend(t, y / scale)
+            days = ((ds - pd.Timestamp("1970-01-01")).dt.days).to_numpy(dtype=float)
+            fit = fit_trend(t, y / scale, days=days, yearly_order=yearly_order)
             out.update(y_scale=scale, **fit)
         return pd.DataFrame([out])
 
@@ -201,7 +208,20 @@ def evaluate_trend(params: DataFrame, calendar: DataFrame) -> DataFrame:
         F.lit(0.0),
         lambda acc, v: acc + v,
     )
-    trend = F.col("m") + F.col("k") * t + bends
+    day = F.unix_date("ds").cast("double")
+    season = F.aggregate(
+        F.transform(
+            F.coalesce(F.col("fourier"), F.array().cast("array<double>")),
+            lambda c, i: c
+            * F.when(
+                i % 2 == 0,
+                F.sin(F.lit(2.0 * math.pi) * (F.floor(i / 2) + 1) * day / F.lit(YEAR_DAYS)),
+            ).otherwise(F.cos(F.lit(2.0 * math.pi) * (F.floor(i / 2) + 1) * day / F.lit(YEAR_DAYS))),
+        ),
+        F.lit(0.0),
+        lambda acc, v: acc + v,
+    )
+    trend = F.col("m") + F.col("k") * t + bends + season
     yhat = F.col("y_scale") * trend
     n_cp = F.size("changepoints")
     lam = F.when(

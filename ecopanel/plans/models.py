@@ -36,6 +36,7 @@ class ModelChain:
         shard_rows: int = 50_000,
         rounds: int | None = None,
         band_inputs: str = "bands",
+        yearly_order: int = 0,
         run_dir: str | None = None,
     ):
         self.spark = spark
@@ -46,6 +47,7 @@ class ModelChain:
         self.shard_rows = shard_rows
         self.rounds = rounds
         self.band_inputs = band_inputs
+        self.yearly_order = yearly_order
         self.run_dir = run_dir or fresh_dir(spark, "model_run")
 
     def _write(self, df: DataFrame, name: str) -> DataFrame:
@@ -102,7 +104,7 @@ class ModelChain:
 
     @cached_property
     def trend_params(self) -> DataFrame:
-        return self._write(fc.fit_trend_params(self.series), "trend_params")
+        return self._write(fc.fit_trend_params(self.series, self.yearly_order), "trend_params")
 
     @cached_property
     def forecast(self) -> DataFrame:

@@ -80,3 +80,23 @@ def test_band_coverage_backtest(spark):
     assert set(rows) == {1, 2, 3}
     for r in rows.values():
         assert r.n == 40 and 0.0 <= r.coverage <= 1.0 and r.mae >= 0.0
+
+
+def test_fit_recovers_a_yearly_cycle():
+    # Made-up monthly points over six years: a line plus a yearly sine.
+    days = np.arange(0, 6 * 365, 30.0) + 10957.0
+    t = (days - days[0]) / (days[-1] - days[0])
+    y = 0.2 + 0.3 * t + 0.1 * np.sin(2 * np.pi * days / 365.25)
+    fit = fit_trend(t, y, days=days, yearly_order=2)
+    assert len(fit["fourier"]) == 4
+    assert fit["fourier"][0] == pytest.approx(0.1, abs=0.01)
+    assert abs(fit["fourier"][2]) < 0.01
+
+
+def test_yearly_order_in_the_job(spark):
+    rows = _series(spark, [("a", "m", 1990 + i, 1.0 + 0.1 * i) for i in range(20)])
+    params = fit_trend_params(rows, yearly_order=3).collect()[0]
+    assert len(params.fourier) == 6
+    assert fit_trend_params(rows).collect()[0].fourier == []
+    out = evaluate_trend(fit_trend_params(rows, yearly_order=3), future_calendar(rows, 2)).collect()
+    assert all(r.yhat is not None and np.isfinite(r.yhat) for r in out)
