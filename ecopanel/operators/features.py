@@ -16,7 +16,7 @@ from ecopanel.operators.panel import PANEL_CTES_SQL
 SPLIT_SEED = 42
 
 
-def _feature_names_by_target():
+def feature_names_by_target():
     """Literal map: target -> array of its seven feature names, in panel order."""
     return F.create_map(
         *[x for t in MEASURES for x in (F.lit(t), F.array(*[F.lit(f) for f in features_of(t)]))]
@@ -75,7 +75,7 @@ def scaler_fit(split_design: DataFrame) -> DataFrame:
     return per_pos.select(
         "target",
         F.col("pos").cast("int").alias("pos"),
-        F.element_at(F.element_at(_feature_names_by_target(), F.col("target")), F.col("pos") + 1).alias("feature"),
+        F.element_at(F.element_at(feature_names_by_target(), F.col("target")), F.col("pos") + 1).alias("feature"),
         "mean",
         F.when(F.col("_sd") == 0, F.lit(1.0)).otherwise(F.col("_sd")).alias("scale"),
     )

@@ -14,13 +14,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ecopanel.functions import network as nn
 from ecopanel.functions.names import MEASURES
-from ecopanel.operators.features import DESIGN_CTES_SQL, standardise
+from ecopanel.operators.features import DESIGN_CTES_SQL, feature_names_by_target, standardise
 from ecopanel.operators.forecast import FORECAST_WIDE_CTES_SQL
 from ecopanel.operators.panel import PANEL_CTES_SQL
 from ecopanel.session import ship_package
@@ -288,6 +288,56 @@ def training_report(scored: DataFrame) -> DataFrame:
     )
 
 
+
+def permutation_importance(
+    split_design: DataFrame,
+    scalers: DataFrame,
+    weights: DataFrame,
+    split: str = "test",
+    seed: int = 42,
+    bucket_rows: int = 10_000,
+) -> DataFrame:
+    """Per target and feature: how much the network's error grows when that feature is
+    shuffled across rows of ``split``.
+
+    Each row is copied once per feature position; within hash buckets of about
+    ``bucket_rows`` rows (per target and position) the feature's values are rotated along a
+    seeded random order, which breaks the feature's link to the label while keeping its
+    distribution.  Buckets bound every window partition, however many rows a target has.
+    """
+    rows = split_design.where(F.col("split") == split).select("target", "country", "year", "label", "features")
+    n_feat = len(MEASURES) - 1
+    n_rows = rows.count()
+    n_buckets = max(1, math.ceil(n_rows / (len(MEASURES) * bucket_rows)))
+    expanded = rows.select("*", F.explode(F.sequence(F.lit(0), F.lit(n_feat - 1))).alias("pos"))
+    order = F.xxhash64(F.lit(seed), "target", "pos", "country", "year")
+    expanded = expanded.withColumn("_u", order).withColumn("_bucket", F.pmod(F.col("_u"), F.lit(n_buckets)))
+    w = Window.partitionBy("target", "pos", "_bucket").orderBy("_u", "country", "year")
+    value = F.element_at("features", F.col("pos") + 1)
+    donor = F.coalesce(
+        F.lead(value).over(w),
+        F.first(value).over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+    )
+    permuted = expanded.withColumn("_donor", donor).withColumn(
+        "features",
+        F.transform("features", lambda x, i: F.when(i == F.col("pos"), F.col("_donor")).otherwise(x)),
+    )
+    keys = ["country", "year", "pos", "label"]
+    shuffled = score(permuted, scalers, weights, keys)
+    base = score(rows.withColumn("pos", F.lit(-1)), scalers, weights, keys)
+    err = (F.col("prediction") - F.col("label")) ** 2
+    base_mse = base.groupBy("target").agg(F.avg(err).alias("base_mse"))
+    perm_mse = shuffled.groupBy("target", "pos").agg(F.count("*").alias("n"), F.avg(err).alias("permuted_mse"))
+    return perm_mse.join(base_mse, "target").select(
+        "target",
+        F.col("pos").cast("int").alias("pos"),
+        F.element_at(F.element_at(feature_names_by_target(), F.col("target")), F.col("pos") + 1).alias("feature"),
+        "n",
+        "base_mse",
+        "permuted_mse",
+        (F.col("permuted_mse") - F.col("base_mse")).alias("mse_increase"),
+    )
+
 # Reference SQL (DuckDB dialect) over the raw tables for scoring the stand-in forecasts with
 # the fixed network, used by the tests.
 def _fixed_network_sql(width: int = 3, prelu_slope: float = 0.25) -> str:

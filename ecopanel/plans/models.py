@@ -178,6 +178,12 @@ def regression_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return rg.regression_metrics(chain.design_scored.where(F.col("split").isin("train", "test")))
 
 
+def regressor_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """Rise in each trained network's test error when one of its features is shuffled."""
+    chain = ModelChain(spark, folder)
+    return rg.permutation_importance(chain.split_design, chain.scalers, chain.weights)
+
+
 def score_forecasts(spark: SparkSession, folder: str) -> DataFrame:
     return ModelChain(spark, folder).scored
 

@@ -94,3 +94,15 @@ def test_point_inputs_give_equal_band_predictions(chain):
     assert spread.where("hi IS NOT NULL AND abs(hi - lo) > 1e-9 * (1 + abs(hi))").count() == 0
     distinct = score_wide(chain.forecast_wide, chain.scalers, chain.weights, band_inputs="bands")
     assert distinct.groupBy("country", "ds", "target").agg({"prediction": "max"}).count() == spread.count()
+
+
+def test_permutation_importance_shape(chain):
+    from ecopanel.operators.regressor import permutation_importance
+
+    rows = permutation_importance(chain.split_design, chain.scalers, chain.weights).collect()
+    n_test = {r.target: r["count"] for r in chain.split_design.where("split = 'test'").groupBy("target").count().collect()}
+    assert len(rows) == 7 * len(n_test)
+    for r in rows:
+        assert r.n == n_test[r.target]
+        assert r.feature != r.target
+        assert abs(r.mse_increase - (r.permuted_mse - r.base_mse)) < 1e-9
