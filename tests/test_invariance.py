@@ -8,7 +8,8 @@ from ecopanel.sources.tables import Sources
 
 
 def _rows(df):
-    return sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in df.collect())
+    rows = [tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in df.collect()]
+    return sorted(rows, key=lambda r: tuple((v is None, 0 if v is None else v) for v in r))
 
 
 def test_panel_plan_has_no_python(spark, data_dir):
@@ -51,3 +52,12 @@ def test_country_filter_reaches_the_scan(spark, data_dir):
     src = Sources(spark, f"{data_dir}/sf0.001")
     plan = filter_countries(src.trade, "country_or_area", ["X"])._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(country_or_area,X)" in plan
+
+
+def test_join_assembly_equals_one_pass(spark, data_dir):
+    from ecopanel.operators.panel import assemble_panel
+
+    for name in ("sf0.001", "odd"):
+        b = PanelBuild.from_folder(spark, f"{data_dir}/{name}")
+        joined = assemble_panel(b.gdp, b.emissions, b.totals, b.window)
+        assert _rows(joined) == _rows(b.panel)
