@@ -8,7 +8,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ecopanel.llm import bpe, mixing, pii, quality, simhash, url_filter
+from ecopanel.llm import (
+    bpe,
+    mixing,
+    neighbours,
+    pii,
+    quality,
+    simhash,
+    substring_dedup,
+    suffix_dedup,
+    toxicity,
+    url_filter,
+)
 
 URL_RULES = (
     ("com", "/", "allow"),
@@ -65,3 +76,35 @@ def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """All documents with personal data replaced by pseudonyms."""
     return pii.replace_personal_data(table(spark, folder, "documents"), PII_KEY)
+
+
+def documents_without_repeated_words(spark: SparkSession, folder: str) -> DataFrame:
+    """What removing 13-word passages of earlier documents leaves of every document."""
+    return substring_dedup.remove_repeated_words(table(spark, folder, "documents")).drop("kept_text")
+
+
+def documents_without_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What removing 50-byte strings of earlier documents leaves of every document."""
+    return suffix_dedup.remove_repeated_bytes(table(spark, folder, "documents")).drop("kept")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth vector."""
+    return neighbours.nearest_neighbours(
+        table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0
+    )
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, by a model that never saw a third of the labels."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    labels = table(spark, folder, "labels").select("doc_id", "toxic").filter(~held_out)
+    model = toxicity.fit_on_sample(docs.join(labels, "doc_id"))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id",
+        F.coalesce(held_out, F.lit(False)).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.7).cast("int").alias("predicted"),
+        "spans",
+    )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ecopanel.llm.storage import written
 
-BUCKETS = 65_536
+BUCKETS = 16_384
 
 
 def word_count(text: Column) -> Column:
@@ -81,6 +81,7 @@ def mix_sources(
     share: float = 1.5,
     max_repeats: int = 2,
     seed: int = 42,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Decide how often every document enters the mix.
 
@@ -92,13 +93,17 @@ def mix_sources(
 
     ``docs`` needs doc_id, text and source.  Returns one row per input row: doc_id, source,
     size (words), source_size, target (both of its source) and taken (words that the mix
-    takes of it, repeats counted).  A null text has size 0 and is never taken; a null
+    takes of it, repeats counted), and the input's columns named in ``carry``.  A null text has size 0 and is never taken; a null
     source is a source of its own.  Equal rows are separate documents.  The number of
     sources must be small enough to list on the driver; documents are never collected.
     """
     sized = written(
-        docs.select("doc_id", "source", word_count(F.col("text")).alias("size")).withColumn(
-            "copy", F.monotonically_increasing_id()
+        docs.select(
+            "doc_id",
+            "source",
+            word_count(F.col("text")).alias("size"),
+            F.struct(F.lit(0), *carry).alias("carried"),
+            F.monotonically_increasing_id().alias("copy"),
         ),
         "mix-sizes",
     )
@@ -153,4 +158,5 @@ def mix_sources(
         "source_size",
         "target",
         F.coalesce("taken", F.lit(0)).cast("long").alias("taken"),
+        *[F.col(f"carried.{name}") for name in carry],
     )

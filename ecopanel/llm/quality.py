@@ -111,67 +111,68 @@ def _line_passes(line: Column) -> Column:
     return ~fails | ~F.rlike(line, F.lit(r"[^\x20\x09-\x0D]"))
 
 
+def quality_verdict(text: Column, max_lost: float = 0.6) -> Column:
+    """The counts, the cleaned text and the verdict on one text, as a struct."""
+    has_word = lambda line: F.rlike(line, F.lit(r"[^\x20\x09-\x0D]"))
+    solid = lambda c: F.length(F.regexp_replace(c, SPACE, ""))
+
+    def count(words: Column) -> Column:
+        return F.struct(
+            F.size(words).cast("long").alias("n_words"),
+            F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
+            (F.length(text) - F.length(F.regexp_replace(text, SYMBOLS, "")))
+            .cast("long")
+            .alias("n_symbols"),
+            _let(F.filter(F.split(text, "\n"), has_word), lambda a: F.size(a) - F.size(F.array_distinct(a)))
+            .cast("long")
+            .alias("n_dup_lines"),
+            _repeated_words(words).cast("long").alias("n_repeat_words"),
+            F.array_join(F.filter(F.split(text, "\n"), _line_passes), "\n").alias("clean_text"),
+        )
+
+    def judge(c: Column) -> Column:
+        lost = F.when((c["clean_text"] == text) | (c["word_chars"] == 0), 0.0).otherwise(
+            1 - solid(c["clean_text"]) / c["word_chars"]
+        )
+        failed = (c["n_words"] < 20) | (100 * c["n_repeat_words"] > 30 * c["n_words"])
+        names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+        return _let(
+            lost,
+            lambda share: F.struct(
+                *[c[name].alias(name) for name in names],
+                failed.alias("base_failed"),
+                (~failed & (share <= max_lost)).alias("kept"),
+                share.alias("lost"),
+                c["clean_text"].alias("clean_text"),
+            ),
+        )
+
+    words = F.array_remove(F.split(text, SPACE), "")
+    return _let(_let(words, count), judge)
+
+
 def quality_rules(docs: DataFrame, max_lost: float = 0.6) -> DataFrame:
     """Clean and judge every document of ``docs`` (columns doc_id and text).
 
     Returns one row per input row: doc_id, the counts n_words, word_chars, n_symbols,
     n_dup_lines and n_repeat_words of the whole text, base_failed (under 20 words, or over
-    30% of them in repeated 8-word windows), clean_text (the lines that passed, in order),
-    lost (share of the text's non-blank characters in removed lines) and kept: false where
-    base_failed or where over ``max_lost`` of the text was removed.
+    30% of them in repeated 8-word windows), kept (false where base_failed or where over
+    ``max_lost`` of the text was removed), lost (share of the text's non-blank characters in
+    removed lines) and clean_text (the lines that passed, in order).
 
     A null text counts as empty; an empty text has no words and is not kept.  Repeated
     rows and ids are judged row by row, and other columns of ``docs`` are ignored.
     """
-    text = F.coalesce(F.col("text"), F.lit(""))
-    words = F.array_remove(F.split(text, SPACE), "")
-    lines = F.filter(F.split(text, "\n"), lambda line: F.rlike(line, F.lit(r"[^\x20\x09-\x0D]")))
-    counts = _let(
-        words,
-        lambda w: F.struct(
-            F.size(w).cast("long").alias("n_words"),
-            F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
-            _repeated_words(w).cast("long").alias("n_repeat_words"),
-        ),
-    )
-    passed = F.array_join(F.filter(F.split(text, "\n"), _line_passes), "\n")
-    solid = lambda c: F.length(F.regexp_replace(c, SPACE, ""))
+    verdict = quality_verdict(F.coalesce("text", F.lit("")), max_lost)
+    return docs.select("doc_id", F.explode(F.array(verdict)).alias("v")).select("doc_id", "v.*")
+
+
+def keep_good_documents(docs: DataFrame, max_lost: float = 0.6) -> DataFrame:
+    """The documents that the rules keep, with all columns and the cleaned text."""
+    verdict = quality_verdict(F.coalesce("text", F.lit("")), max_lost)
+    kept = F.filter(F.array(verdict), lambda v: v["kept"])
     return (
-        docs.select(
-            "doc_id",
-            text.alias("text"),
-            counts.alias("c"),
-            (F.length(text) - F.length(F.regexp_replace(text, SYMBOLS, "")))
-            .cast("long")
-            .alias("n_symbols"),
-            _let(lines, lambda a: F.size(a) - F.size(F.array_distinct(a)))
-            .cast("long")
-            .alias("n_dup_lines"),
-            passed.alias("clean_text"),
-        )
-        .withColumn(
-            "lost",
-            F.when(F.col("clean_text") == F.col("text"), 0.0)
-            .when(
-                F.col("c.word_chars") > 0, 1 - solid(F.col("clean_text")) / F.col("c.word_chars")
-            )
-            .otherwise(0.0),
-        )
-        .withColumn(
-            "base_failed",
-            (F.col("c.n_words") < 20)
-            | (100 * F.col("c.n_repeat_words") > 30 * F.col("c.n_words")),
-        )
-        .select(
-            "doc_id",
-            "c.n_words",
-            "c.word_chars",
-            "n_symbols",
-            "n_dup_lines",
-            "c.n_repeat_words",
-            "base_failed",
-            (~F.col("base_failed") & (F.col("lost") <= max_lost)).alias("kept"),
-            "lost",
-            "clean_text",
-        )
+        docs.select(*[F.col(f"`{c}`") for c in docs.columns], F.explode(kept).alias("quality_verdict_"))
+        .withColumn("text", F.col("quality_verdict_.clean_text"))
+        .drop("quality_verdict_")
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ecopanel.session import fresh_dir
 
@@ -17,3 +18,8 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = fresh_dir(spark, name)
     df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def numbered(docs: DataFrame, name: str = "row_number") -> DataFrame:
+    """``docs``, stored, with a number that is unique per row, whatever its ids are worth."""
+    return written(docs.withColumn(name, F.monotonically_increasing_id()), "numbered")
