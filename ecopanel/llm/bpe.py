@@ -9,19 +9,21 @@ position.  What is shuffled is therefore a vocabulary and packed piece numbers,
 from __future__ import annotations
 
 import base64
+import hashlib
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ecopanel.llm.storage import written
+from ecopanel.llm.arrays import run_starts
 from ecopanel.session import ship_package
 
 # The split pattern of the rank files.
@@ -30,7 +32,7 @@ PATTERN = (
 )
 OTHER, LETTER, NUMBER, SPACE = range(4)
 CHUNK_CHARS = 1_000_000
-BLOCK_BYTES = 32_000_000
+BLOCK_BYTES = 12_000_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -136,38 +138,44 @@ def _strings(data: bytes) -> list[bytes]:
     return [joined[a:b] for a, b in zip([0, *ends], ends)]
 
 
-PARTS = pa.schema(
-    [("block", pa.int64()), ("bucket", pa.int32()), ("data", pa.binary()), ("doc_ids", pa.list_(pa.int64())), ("n_pieces", pa.list_(pa.int32()))]
-)
-PARTS_SQL = "block long, bucket int, data binary, doc_ids array<long>, n_pieces array<int>"
+PIECES = pa.schema([("block", pa.int64()), ("bucket", pa.int32()), ("data", pa.binary())])
+TEXTS = pa.schema(
+    [
+        ("block", pa.int64()),
+        ("data", pa.binary()),
+        ("doc_ids", pa.list_(pa.int64())),
+        ("n_pieces", pa.list_(pa.int32())),
+    ]
+)
+PIECES_SQL = "block long, bucket int, data binary"
+TEXTS_SQL = "block long, data binary, doc_ids array<long>, n_pieces array<int>"
 IDS_SQL = "doc_id long, ids array<int>"
 
 
-def _blocks(buckets: int):
-    """Documents to one row per block (bucket -1: piece numbers of all its texts in order)
-    and one per block and hash bucket with the distinct pieces of that bucket."""
+def _blocks(buckets: int, vocabulary: bool):
+    """Documents to blocks: either a row per block and hash bucket with the block's distinct
+    pieces, or a row per block with the piece numbers of all its texts in order.
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyspark import TaskContext
+    A block is named by a digest of its content, so both sides agree on it.
+    """
 
-        task, number = TaskContext.get().partitionId(), 0
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = np.cumsum([len(t.as_buffer() or b"") if t.is_valid else 0 for t in batch["text"]])
-            groups = sizes // BLOCK_BYTES
-            for group in np.unique(groups):
-                rows = np.flatnonzero(groups == group)
-                yield from one(batch.slice(rows[0], len(rows)), task << 32 | number)
-                number += 1
-
-    def one(batch: pa.RecordBatch, block: int) -> Iterator[pa.RecordBatch]:
+            texts = batch["text"].cast(pa.large_string())
+            groups = pc.cumulative_sum(pc.fill_null(pc.binary_length(texts), 0)).to_numpy()
+            starts = [*run_starts(groups // BLOCK_BYTES).tolist(), batch.num_rows]
+            for a, b in zip(starts, starts[1:]):
+                yield one(batch.slice(a, b - a))
+
+    def one(batch: pa.RecordBatch) -> pa.RecordBatch:
         texts = ["" if t is None else t for t in batch["text"].to_pylist()]
         chunk = np.cumsum([len(t) for t in texts]) // CHUNK_CHARS
-        cuts = [0, *(np.flatnonzero(np.diff(chunk)) + 1).tolist(), len(texts)]
+        cuts = [*run_starts(chunk).tolist(), len(texts)]
         numbers, counts, words = [], [], pa.array([], pa.large_binary())
         for a, b in zip(cuts, cuts[1:]):
             pieces, n = cut_pieces(texts[a:b])
             coded = pieces.dictionary_encode()
-            numbers.append(coded.indices.to_numpy(zero_copy_only=False) + len(words))
+            numbers.append(coded.indices.to_numpy() + np.int32(len(words)))
             words = pa.concat_arrays([words, coded.dictionary])
             counts.append(n)
         # The chunks' own lists of distinct pieces become one, dealt out by hash.
@@ -175,16 +183,23 @@ def _blocks(buckets: int):
         distinct = merged.dictionary
         bucket = np.array([zlib.crc32(w) % buckets for w in distinct.to_pylist()], np.int64)
         order = np.argsort(bucket, kind="stable")
-        rank = np.empty(len(order), np.int64)
-        rank[order] = np.arange(len(order))
-        place = rank[merged.indices.to_numpy(zero_copy_only=False)] if len(words) else rank
-        sequence = np.concatenate(numbers) if numbers else np.empty(0, np.int64)
-        rows = [(block, -1, _pack(place[sequence]), batch["doc_id"].to_pylist(), np.concatenate(counts).tolist())]
+        rank = np.empty(len(order), np.int32)
+        rank[order] = np.arange(len(order), dtype=np.int32)
+        sequence = _pack(rank[merged.indices.to_numpy()][np.concatenate(numbers)])
+        doc_ids = batch["doc_id"].to_pylist()
+        digest = hashlib.blake2b(sequence + repr(doc_ids).encode(), digest_size=8).digest()
+        block = int.from_bytes(digest, "little", signed=True)
+        if not vocabulary:
+            row = [[block], [sequence], [doc_ids], [np.concatenate(counts).tolist()]]
+            return pa.RecordBatch.from_arrays(
+                [pa.array(c, f.type) for c, f in zip(row, TEXTS)], schema=TEXTS
+            )
         edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
-        for k in np.flatnonzero(np.diff(edges)).tolist():
-            rows.append((block, k, _pack(distinct.take(pa.array(order[edges[k] : edges[k + 1]]))), None, None))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(c, f.type) for c, f in zip(zip(*rows), PARTS)], schema=PARTS
+        used = np.flatnonzero(np.diff(edges))
+        data = [_pack(distinct.take(pa.array(order[edges[k] : edges[k + 1]]))) for k in used]
+        return pa.RecordBatch.from_arrays(
+            [pa.array([block] * len(used), pa.int64()), pa.array(used, pa.int32()), pa.array(data, pa.binary())],
+            schema=PIECES,
         )
 
     return cut
@@ -200,17 +215,15 @@ def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
     ``ranks_path`` is a local file of the driver; Spark copies it to the executors.  Returns
     doc_id and ids, one row per input row, equal to what encoding the whole text at once
     gives.  A null or empty text has no ids; repeated rows and ids stay apart, and other
-    columns of ``docs`` are ignored.
+    columns of ``docs`` are ignored.  ``docs`` is read twice and must give its rows in the
+    same order both times, as stored tables do; otherwise the job fails.
     """
     spark = docs.sparkSession
     ship_package(spark)
     spark.sparkContext.addFile(ranks_path)
     name = ranks_path.rstrip("/").rsplit("/", 1)[-1]
     buckets = max(8, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    parts = written(
-        docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_blocks(buckets), PARTS_SQL),
-        "bpe-blocks",
-    )
+    rows = docs.select(F.col("doc_id").cast("long"), "text")
 
     def encode_pieces(table: pa.Table) -> pa.Table:
         encoder = _encoder(read_ranks(SparkFiles.get(name)))
@@ -228,29 +241,39 @@ def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
         return pa.table([table["block"], table["bucket"], pa.array(out, pa.binary())], ["block", "bucket", "data"])
 
     def assemble(texts: pa.Table, pieces: pa.Table) -> pa.Table:
-        lengths, flat = [np.empty(0, np.uint32)], [np.empty(0, np.uint32)]
-        for data in pieces.sort_by("bucket")["data"].to_pylist():
+        # Blocks of equal content share a name; one set of their equal pieces is enough.
+        lengths, flat = {}, {}
+        for bucket, data in zip(pieces["bucket"].to_pylist(), pieces["data"].to_pylist()):
             cut = 4 + int.from_bytes(data[:4], "little")
-            lengths.append(_numbers(data[4:cut]))
-            flat.append(_numbers(data[cut:]))
-        length, ids = np.concatenate(lengths).astype(np.int64), np.concatenate(flat)
-        begin = np.cumsum(length) - length
-        sequence = _numbers(texts["data"][0].as_py())
-        n_pieces = np.array(texts["n_pieces"][0].as_py(), np.int64)
-        n = length[sequence]
-        ends = np.cumsum(n)
-        at = np.repeat(begin[sequence] - (ends - n), n) + np.arange(ends[-1] if len(n) else 0)
-        edges = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(n_pieces)])]
-        lists = pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(ids[at], pa.int32()))
-        return pa.table([pa.array(texts["doc_ids"][0].as_py(), pa.int64()), lists], ["doc_id", "ids"])
+            lengths[bucket], flat[bucket] = _numbers(data[4:cut]), _numbers(data[cut:])
+        none = [np.empty(0, np.uint32)]
+        length = np.concatenate(none + [lengths[k] for k in sorted(lengths)]).astype(np.int32)
+        ids = np.concatenate(none + [flat[k] for k in sorted(flat)]).view(np.int32)
+        begin = np.cumsum(length, dtype=np.int32) - length
+        out = []
+        for row in range(len(texts)):
+            sequence = _numbers(texts["data"][row].as_py())
+            if len(sequence) and sequence.max() >= len(length):
+                raise ValueError("the documents came in another order when read again")
+            n = length[sequence]
+            ends = np.cumsum(n, dtype=np.int32)
+            at = np.repeat(begin[sequence] - (ends - n), n)
+            at += np.arange(len(at), dtype=np.int32)
+            pieces_before = np.cumsum([0, *texts["n_pieces"][row].as_py()])
+            edges = np.concatenate([np.zeros(1, np.int32), ends])[pieces_before]
+            lists = pa.ListArray.from_arrays(pa.array(edges), pa.array(ids[at]))
+            doc_ids = pa.array(texts["doc_ids"][row].as_py(), pa.int64())
+            out.append(pa.table([doc_ids, lists], ["doc_id", "ids"]))
+        if not out:
+            raise ValueError("the documents came in another order when read again")
+        return pa.concat_tables(out)
 
     coded = (
-        parts.filter("bucket >= 0")
-        .select("block", "bucket", "data")
+        rows.mapInArrow(_blocks(buckets, vocabulary=True), PIECES_SQL)
         .groupBy("bucket")
-        .applyInArrow(encode_pieces, "block long, bucket int, data binary")
+        .applyInArrow(encode_pieces, PIECES_SQL)
     )
-    texts = parts.filter("bucket < 0").select("block", "data", "doc_ids", "n_pieces")
+    texts = rows.mapInArrow(_blocks(buckets, vocabulary=False), TEXTS_SQL)
     return texts.groupBy("block").cogroup(coded.groupBy("block")).applyInArrow(assemble, IDS_SQL)
 
 
