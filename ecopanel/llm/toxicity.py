@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import re
+import sys
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -180,7 +181,7 @@ def fit(texts: list[str], toxic: list[int], steps: int = 80, penalty: float = 0.
     if not n[0] or not n[1]:  # one class only: its share, smoothed, is every text's score
         odds = math.log((n[1] + 0.5) / (n[0] + 0.5))
         return ToxicityModel({}, -20.0, -20.0, (odds, 0.0, 0.0, 0.0, 0.0))
-    words = [[w.lower() for w in WORD.findall(t)] for t in texts]
+    words = [[sys.intern(w.lower()) for w in WORD.findall(t)] for t in texts]
     counts = (Counter(), Counter())
     for text, label in zip(words, toxic):
         counts[label].update({f for w in set(text) for f in features(w)})
@@ -209,7 +210,7 @@ def fit(texts: list[str], toxic: list[int], steps: int = 80, penalty: float = 0.
     return model
 
 
-def fit_on_sample(labelled: DataFrame, max_rows: int = 3000, max_chars: int = 30_000) -> ToxicityModel:
+def fit_on_sample(labelled: DataFrame, max_rows: int = 1500, max_chars: int = 30_000) -> ToxicityModel:
     """Fit on a bounded sample of ``labelled`` (doc_id, text, toxic).
 
     At most ``max_rows`` texts of each class are used, in the order of a hash of their id,
