@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ecopanel.functions.columns import bounded_broadcast
 from ecopanel.functions.names import MEASURES, features_of
 from ecopanel.operators.panel import PANEL_CTES_SQL
 
@@ -98,7 +97,7 @@ def standardise(df: DataFrame, scalers: DataFrame, features: str = "features", o
     The scaler table has at most eight targets of seven positions, so it is broadcast.
     Rows whose target has no scaler get NULL.
     """
-    arrays = bounded_broadcast(scaler_arrays(scalers))
+    arrays = F.broadcast(scaler_arrays(scalers))
     scaled = F.when(
         F.col("means").isNotNull(),
         F.transform(
@@ -120,7 +119,7 @@ def mean_baseline_metrics(split_design: DataFrame) -> DataFrame:
     means = split_design.where(F.col("split") == "train").groupBy("target").agg(F.avg("label").alias("_m"))
     err = F.col("label") - F.col("_m")
     return (
-        split_design.join(bounded_broadcast(means), "target")
+        split_design.join(F.broadcast(means), "target")
         .groupBy("target", "split")
         .agg(F.count("*").alias("n"), F.avg(F.abs(err)).alias("mae"), F.avg(err * err).alias("mse"))
     )
