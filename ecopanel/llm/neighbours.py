@@ -51,6 +51,16 @@ class Tree:
                     at[inside] = node
         return at
 
+    def branches(self) -> np.ndarray:
+        """For every node, the top node that it lies under."""
+        out = np.zeros(len(self.centres), np.int32)
+        open_ = [(node, node) for node in self.top]
+        while open_:
+            node, top = open_.pop()
+            out[node] = top
+            open_ += [(child, top) for child in self.children[node]]
+        return out
+
     def best_leaves(self, vector: np.ndarray, visits: int) -> list[int]:
         """The first ``visits`` leaves of a best-bin-first walk."""
         near = self.centres @ vector
@@ -181,36 +191,47 @@ def nearest_neighbours(
     fitted = _unit(_matrix(sample["embedding"]))
     tree = fit_tree(fitted, LEAF_ROWS * len(fitted) / shape["count"])
     visits = calibrated_visits(tree, fitted, k, recall)
+    branch = tree.branches()
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 leaf = tree.leaves_of(_unit(_matrix(batch["embedding"])))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(leaf, pa.int32()), *batch.columns], names=["leaf", *batch.schema.names]
+                    [pa.array(branch[leaf]), pa.array(leaf, pa.int32()), *batch.columns],
+                    names=["branch", "leaf", *batch.schema.names],
                 )
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 leaves = [tree.best_leaves(q, visits) for q in _unit(_matrix(batch["query"]))]
+                branches = [np.unique(branch[found]) for found in leaves]
+                lists = [pa.array(x, pa.list_(pa.int32())) for x in (leaves, branches)]
                 yield pa.RecordBatch.from_arrays(
-                    [*batch.columns, pa.array(leaves, pa.list_(pa.int32()))],
-                    names=[*batch.schema.names, "leaves"],
+                    [*batch.columns, *lists], names=[*batch.schema.names, "leaves", "branches"]
                 )
 
-    placed = written(held.mapInArrow(place, "leaf int, embedding array<double>, ids array<long>"), "leaves")
-    # A leaf with many rows is dealt into parts, and its queries go to each of them.
-    parts = placed.groupBy("leaf").agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias("parts"))
-    members = placed.join(F.broadcast(parts), "leaf").withColumn(
+    placed = written(
+        held.mapInArrow(place, "branch int, leaf int, embedding array<double>, ids array<long>"),
+        "leaves",
+    )
+    # A query's leaves are searched branch by branch, so that each branch answers once.  One
+    # with many rows is dealt into parts, and its queries go to each of them.
+    parts = placed.groupBy("branch").agg(
+        F.ceil(F.count("*") / PART_ROWS).cast("int").alias("parts")
+    )
+    members = placed.join(F.broadcast(parts), "branch").withColumn(
         "part", F.pmod(F.xxhash64("embedding"), F.col("parts")).cast("int")
     )
     asked = (
         usable.filter(queries & (F.size("embedding") == shape["n"]))
         .select(F.col("vec_id").alias("query_id"), F.col("embedding").alias("query"))
-        .mapInArrow(walk, "query_id long, query array<double>, leaves array<int>")
-        .withColumn("leaf", F.explode("leaves"))
-        .join(F.broadcast(parts), "leaf")
+        .mapInArrow(
+            walk, "query_id long, query array<double>, leaves array<int>, branches array<int>"
+        )
+        .withColumn("branch", F.explode("branches"))
+        .join(F.broadcast(parts), "branch")
         .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     )
 
@@ -222,11 +243,17 @@ def nearest_neighbours(
             ids = rows["ids"].to_pylist()
             norm = np.sqrt((v * v).sum(axis=1))
             unit = _unit(v)
-            for one, query_id in zip(q, questions["query_id"].to_pylist()):
-                rough = unit @ (one / np.linalg.norm(one))
+            leaf, visited = rows["leaf"].to_numpy(), questions["leaves"].to_pylist()
+            for one, query_id, leaves in zip(q, questions["query_id"].to_pylist(), visited):
+                open_ = np.zeros(len(branch), bool)
+                open_[leaves] = True
+                inside = np.flatnonzero(open_[leaf])
+                if not len(inside):
+                    continue
+                rough = unit[inside] @ (one / np.linalg.norm(one))
                 # One more than k: the query itself may be among them.
                 least = np.partition(rough, -min(k + 1, len(rough)))[-min(k + 1, len(rough))]
-                near = np.flatnonzero(rough >= least - TIE)
+                near = inside[rough >= least - TIE]
                 exact = (v[near] * one).sum(axis=1) / (norm[near] * np.sqrt((one * one).sum()))
                 found = [
                     (-score, vec_id)
@@ -241,9 +268,11 @@ def nearest_neighbours(
 
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
-        asked.select("leaf", "part", "query_id", "query")
-        .groupBy("leaf", "part")
-        .cogroup(members.select("leaf", "part", "embedding", "ids").groupBy("leaf", "part"))
+        asked.select("branch", "part", "query_id", "query", "leaves")
+        .groupBy("branch", "part")
+        .cogroup(
+            members.select("branch", "part", "leaf", "embedding", "ids").groupBy("branch", "part")
+        )
         .applyInArrow(compare, "query_id long, vec_id long, score double")
         .withColumn("rank", F.row_number().over(best))
         .filter(F.col("rank") <= k)
