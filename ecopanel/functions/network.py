@@ -11,6 +11,8 @@ activations).
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 # The regressor: seven inputs, five hidden layers of 100 units, one linear output.
@@ -24,6 +26,11 @@ BETA1 = 0.9
 BETA2 = 0.999
 EPSILON = 1e-7
 
+# Decoupled weight decay, as a multiple of the learning rate.  Chosen by cross-validation on
+# training and validation rows of panels with 300 to 1,500 rows: weaker decay lets the
+# networks of hardly predictable measures follow noise.
+WEIGHT_DECAY = 10.0
+
 
 def _sigmoid(z: np.ndarray) -> np.ndarray:
     return 0.5 * (1.0 + np.tanh(0.5 * z))
@@ -121,57 +128,56 @@ def _views(flat: np.ndarray, template: list[dict]) -> list[dict]:
     return out
 
 
-def train_adam(
-    layers: list[dict],
+def fresh_state(layers: list[dict]) -> np.ndarray:
+    """The optimiser's state before training: parameters, both moments and the step count."""
+    params = flatten(layers).astype(float)
+    return np.concatenate([params, np.zeros(2 * len(params) + 1)])
+
+
+def state_layers(state: np.ndarray, template: list[dict]) -> list[dict]:
+    """The network inside an optimiser state."""
+    return unflatten(state, template)
+
+
+def adam_epochs(
+    state: np.ndarray,
+    template: list[dict],
     x: np.ndarray,
     y: np.ndarray,
-    epochs: int,
+    epochs: range,
     seed: int,
     batch_size: int = 32,
     learning_rate: float = LEARNING_RATE,
-    x_val: np.ndarray | None = None,
-    y_val: np.ndarray | None = None,
-) -> list[dict]:
-    """Mini-batch Adam on the mean squared error, batches reshuffled every epoch.
-
-    All parameters live in one flat vector, so each Adam step is a handful of vector
-    operations.  With validation rows, the weights of the epoch with the lowest validation
-    error are returned (early stopping that restores the best weights, without cutting the
-    epochs).
+    weight_decay: float = WEIGHT_DECAY,
+) -> Iterator[np.ndarray]:
+    """Mini-batch Adam on the mean squared error; yields the state after each epoch.
+
+    The order of an epoch's rows depends on ``seed`` and the epoch's number only, so
+    training may stop after any epoch and go on from the state it left.  All parameters
+    live in one flat vector, so each step is a handful of vector operations.
     """
-    params = flatten(layers).astype(float)
-    net = _views(params, layers)
-    grad_flat = np.zeros_like(params)
-    grad_views = _views(grad_flat, layers)
-    m = np.zeros_like(params)
-    v = np.zeros_like(params)
-    rng = np.random.default_rng(seed)
-    n = x.shape[0]
-    step = 0
-    watch = x_val is not None and y_val is not None and len(y_val) > 0
-    best, best_err = None, np.inf
-    for _ in range(epochs):
-        order = rng.permutation(n)
-        for start in range(0, n, batch_size):
+    state = state.copy()
+    size = (len(state) - 1) // 3
+    params, m, v = state[:size], state[size : 2 * size], state[2 * size : 3 * size]
+    net = _views(params, template)
+    grad_flat = np.zeros(size)
+    grad_views = _views(grad_flat, template)
+    for epoch in epochs:
+        order = np.random.default_rng([seed, epoch]).permutation(len(y))
+        for start in range(0, len(y), batch_size):
             idx = order[start : start + batch_size]
-            grads = _gradients(net, x[idx], y[idx])
-            for gv, g in zip(grad_views, grads):
+            for gv, g in zip(grad_views, _gradients(net, x[idx], y[idx])):
                 gv["w"][...] = g["w"]
                 gv["b"][...] = g["b"]
                 gv["alpha"][...] = g["alpha"]
-            step += 1
+            state[-1] += 1
             m *= BETA1
             m += (1.0 - BETA1) * grad_flat
             v *= BETA2
             v += (1.0 - BETA2) * grad_flat * grad_flat
-            lr_t = learning_rate * np.sqrt(1.0 - BETA2**step) / (1.0 - BETA1**step)
-            params -= lr_t * m / (np.sqrt(v) + EPSILON)
-        if watch:
-            err = mse(net, x_val, y_val)
-            if err < best_err:
-                best_err = err
-                best = params.copy()
-    return unflatten(best if best is not None else params.copy(), layers)
+            unbias = np.sqrt(1.0 - BETA2 ** state[-1]) / (1.0 - BETA1 ** state[-1])
+            params -= learning_rate * (unbias * m / (np.sqrt(v) + EPSILON) + weight_decay * params)
+        yield state.copy()
 
 
 def flatten(layers: list[dict]) -> np.ndarray:

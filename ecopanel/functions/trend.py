@@ -4,8 +4,9 @@ The model is y(t) = m + k t + sum_j delta_j max(t - s_j, 0) + noise on time scal
 [0, 1] over the history and y divided by max |y|, with priors k, m ~ N(0, 5^2),
 delta ~ Laplace(0, 0.05) and sigma ~ half-N(0, 0.5^2) (Taylor & Letham, 2018).  The fit is
 the posterior mode: for fixed sigma it is least squares with an L2 penalty on k and m and
-an L1 penalty on the slope changes, solved by coordinate descent, alternated with the
-closed-form sigma update.  Changepoints are evenly spaced over the first 80% of the rows.
+an L1 penalty on the slope changes, solved exactly, alternated with the closed-form sigma
+update.  The posterior can have several modes, so the fit starts from a small and a large
+sigma and keeps the better one.  Changepoints are evenly spaced over the first 80% of the rows.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ K_M_SCALE = 5.0
 DELTA_SCALE = 0.05
 SIGMA_SCALE = 0.5
 SIGMA_FLOOR = 1e-3
-SIGMA_START = 1e-2
+SIGMA_STARTS = (1e-2, 0.5)
 SEASON_SCALE = 10.0
 YEAR_DAYS = 365.25
 
@@ -127,7 +128,7 @@ def fourier_columns(days: np.ndarray, order: int) -> np.ndarray:
 def fit_trend(
     t: np.ndarray,
     y: np.ndarray,
-    iterations: int = 30,
+    iterations: int = 200,
     max_steps: int = 100,
     days: np.ndarray | None = None,
     yearly_order: int = 0,
@@ -137,7 +138,8 @@ def fit_trend(
     With ``yearly_order`` > 0 and ``days`` (days since 1970 of each point) spanning at least
     two years, a yearly Fourier series of that order is added with N(0, 10^2) priors on its
     coefficients.  Each sigma update is followed by an exact solve of the penalised least
-    squares; the work per series is bounded by ``iterations`` and ``max_steps``.
+    squares; the work per series is bounded by ``iterations`` and ``max_steps``, and
+    ``converged`` tells whether sigma had settled by then.
     """
     cps = np.unique(changepoint_times(t))
     x = design_matrix(t, cps)
@@ -150,25 +152,30 @@ def fit_trend(
     lam = np.array([0.0, 0.0] + [1.0 / DELTA_SCALE] * (n_trend - 2) + [0.0] * (p - n_trend))
     gram = x.T @ x
     xty = x.T @ y
-    beta = np.zeros(p)
+    line = np.zeros(p)
     # Start from the line through the first and last points.
     if t[-1] > t[0]:
-        beta[1] = (y[-1] - y[0]) / (t[-1] - t[0])
-    beta[0] = y[0] - beta[1] * t[0]
-    # Start from a small sigma, where the slope-change penalty is weak, and let the sigma
-    # updates rise to the fixed point; starting high can stall at a fit with no changes.
-    sigma = SIGMA_START
+        line[1] = (y[-1] - y[0]) / (t[-1] - t[0])
+    line[0] = y[0] - line[1] * t[0]
     c = 1.0 / SIGMA_SCALE**2
-    for _ in range(iterations):
-        _solve_fixed_sigma(gram, xty, beta, 1.0 / (sigma * sigma), max_steps, ridge, lam)
-        resid = y - x @ beta
-        rss = float(resid @ resid)
-        # Minimiser over sigma of rss / (2 s^2) + n log s + s^2 / (2 * 0.25).
-        new_sigma = max(float(np.sqrt((-n + np.sqrt(n * n + 4.0 * c * rss)) / (2.0 * c))), SIGMA_FLOOR)
-        done = abs(new_sigma - sigma) <= 1e-5 * sigma
-        sigma = new_sigma
-        if done:
-            break
+    best = None
+    for sigma in SIGMA_STARTS:
+        beta, settled = line.copy(), False
+        for _ in range(iterations):
+            _solve_fixed_sigma(gram, xty, beta, 1.0 / (sigma * sigma), max_steps, ridge, lam)
+            resid = y - x @ beta
+            rss = float(resid @ resid)
+            # Minimiser over sigma of rss / (2 s^2) + n log s + s^2 / (2 * 0.25).
+            new_sigma = max(float(np.sqrt((-n + np.sqrt(n * n + 4.0 * c * rss)) / (2.0 * c))), SIGMA_FLOOR)
+            settled = abs(new_sigma - sigma) <= 1e-5 * sigma
+            sigma = new_sigma
+            if settled:
+                break
+        loss = rss / (2 * sigma**2) + n * np.log(sigma) + c * sigma**2 / 2
+        loss += ridge @ beta**2 / 2 + lam @ np.abs(beta)
+        if best is None or loss < best[0]:
+            best = loss, beta, sigma, settled
+    _, beta, sigma, settled = best
     return {
         "m": float(beta[0]),
         "k": float(beta[1]),
@@ -176,4 +183,5 @@ def fit_trend(
         "deltas": [float(v) for v in beta[2:n_trend]],
         "fourier": [float(v) for v in beta[n_trend:]],
         "sigma": float(sigma),
+        "converged": bool(settled),
     }

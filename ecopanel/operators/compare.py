@@ -100,6 +100,19 @@ def compare_models(pairs: DataFrame) -> DataFrame:
     return regression_table(pairs, ["country", "band", "metric"])
 
 
+def comparison_fitted_points(pairs: DataFrame) -> DataFrame:
+    """Complete pairs with the value of their country, band and measure's fitted line.
+
+    Step s after the last panel year L is dated 31 December of L + s - 1 and belongs to year
+    L + s.  ``fitted`` is NULL where all predictions of a line are equal.
+    """
+    keys = ["country", "band", "metric"]
+    complete = pairs.where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    return fitted_line(complete, regression_table(complete, keys), keys).select(
+        *keys, "step", (F.year("ds") + 1).alias("year"), "x", "y", "fitted"
+    )
+
+
 def forecast_horizon_agreement(pairs: DataFrame) -> DataFrame:
     """Per band, measure and forecast step, across countries: pairs, r, slope, mean gaps."""
     stats = regression_table(pairs, ["band", "metric", "step"]).select(

@@ -143,7 +143,7 @@ def forecast_wide(bands: DataFrame, calendar: DataFrame) -> DataFrame:
 TREND_PARAMS_SCHEMA = (
     "country string, metric string, n_points int, ds_start date, ds_end date, y_scale double, "
     "k double, m double, sigma double, changepoints array<double>, deltas array<double>, "
-    "fourier array<double>"
+    "fourier array<double>, converged boolean"
 )
 
 
@@ -174,6 +174,7 @@ def fit_trend_params(series: DataFrame, yearly_order: int = 0) -> DataFrame:
             "changepoints": None,
             "deltas": None,
             "fourier": None,
+            "converged": None,
         }
         span = (end - start).days
         if len(pdf) >= 2 and span > 0:
@@ -229,7 +230,10 @@ def evaluate_trend(params: DataFrame, calendar: DataFrame) -> DataFrame:
         F.aggregate(F.col("deltas"), F.lit(0.0), lambda acc, d: acc + F.abs(d)) / n_cp,
     ).otherwise(F.lit(0.0))
     h = F.greatest(t - F.lit(1.0), F.lit(0.0))
-    half = closed_form_band(h, F.col("sigma"), n_cp, lam, F.col("y_scale"))
+    # The posterior mode's sigma counts no points for the parameters fitted to them.
+    used = F.size(F.filter("deltas", lambda d: F.abs(d) > 1e-9)) + 2
+    freed = F.sqrt(F.col("n_points") / F.greatest(F.col("n_points") - used, F.lit(1)))
+    half = freed * closed_form_band(h, F.col("sigma"), n_cp, lam, F.col("y_scale"))
     return rows.select(
         "country",
         "metric",
@@ -242,6 +246,69 @@ def evaluate_trend(params: DataFrame, calendar: DataFrame) -> DataFrame:
     )
 
 
+def _backtest(series: DataFrame, holdout: int) -> tuple[DataFrame, DataFrame]:
+    """Series without their last ``holdout`` dates, and those dates' points with forecasts.
+
+    ``horizon`` 1 is the first held-out date.  Series with fewer than two earlier dates
+    have no forecast and are left out.
+    """
+    if holdout < 1:
+        raise ValueError("holdout must be at least 1")
+    rank = F.dense_rank().over(Window.partitionBy("country", "metric").orderBy(F.desc("ds")))
+    ranked = series.where(F.col("y").isNotNull()).withColumn("_back", rank)
+    earlier = ranked.where(F.col("_back") > holdout).drop("_back")
+    held = ranked.where(F.col("_back") <= holdout).withColumn("step", F.lit(holdout + 1) - F.col("_back"))
+    calendar = held.select("country", "metric", "ds", F.year("ds").alias("year"), "step").distinct()
+    forecast = evaluate_trend(fit_trend_params(earlier), calendar).where(F.col("yhat").isNotNull())
+    points = held.select("country", "metric", "ds", "y").join(forecast, ["country", "metric", "ds"])
+    return earlier, points.withColumnRenamed("step", "horizon")
+
+
+def band_scales(series: DataFrame, holdout: int = 3, min_points: int = 12) -> DataFrame:
+    """Per measure: the factor on the band's half-width that would have covered 80% of the
+    points of each series' last ``holdout`` dates, forecast from the earlier ones.
+
+    Series with fewer than ``min_points`` points before those dates are left out: errors of
+    fits to so few points say little about the bands of the longer, final fits.
+    """
+    size = F.count("y").over(Window.partitionBy("country", "metric"))
+    long = series.withColumn("_size", size).where(F.col("_size") >= min_points + holdout).drop("_size")
+    _, points = _backtest(long, holdout)
+    miss = F.try_divide(F.abs(F.col("y") - F.col("yhat")), F.col("yhat_upper") - F.col("yhat"))
+    return points.groupBy("metric").agg(F.percentile_approx(miss, 0.8, 10_000).alias("band_scale"))
+
+
+def scale_bands(forecast: DataFrame, scales: DataFrame) -> DataFrame:
+    """``forecast`` with each measure's band widened or narrowed by its factor.
+
+    There is one factor per measure, so the table is broadcast; without one the band stays.
+    """
+    factor = F.coalesce("band_scale", F.lit(1.0))
+    return (
+        forecast.join(F.broadcast(scales), "metric", "left")
+        .withColumn("yhat_lower", F.col("yhat") - factor * (F.col("yhat") - F.col("yhat_lower")))
+        .withColumn("yhat_upper", F.col("yhat") + factor * (F.col("yhat_upper") - F.col("yhat")))
+        .select(*forecast.columns)
+    )
+
+
+def band_coverage(series: DataFrame, holdout: int = 3) -> DataFrame:
+    """Backtest of the scaled 80% band on each series' last ``holdout`` dates.
+
+    Trends and band factors come from earlier dates only.  Per measure and horizon (1 =
+    first held-out date): held-out points, the share inside the band, and the mean absolute
+    error.
+    """
+    earlier, points = _backtest(series, holdout)
+    scaled = scale_bands(points, band_scales(earlier, holdout))
+    inside = (F.col("y") >= F.col("yhat_lower")) & (F.col("y") <= F.col("yhat_upper"))
+    return scaled.groupBy("metric", "horizon").agg(
+        F.count("*").alias("n"),
+        F.avg(inside.cast("double")).alias("coverage"),
+        F.avg(F.abs(F.col("y") - F.col("yhat"))).alias("mae"),
+    )
+
+
 # Reference SQL (DuckDB dialect) over the raw tables, used by the tests.
 SERIES_CTES_SQL = (
     PANEL_CTES_SQL
@@ -324,30 +391,3 @@ wide AS (
 )
 
 FORECAST_WIDE_SQL = FORECAST_WIDE_CTES_SQL + "SELECT * FROM wide"
-
-
-def band_coverage(series: DataFrame, holdout: int = 3) -> DataFrame:
-    """Backtest of the trend model's 80% band on each series' last ``holdout`` dates.
-
-    Per series, the points of the last ``holdout`` distinct dates are held out, the model is
-    fitted on the earlier points, and the held-out dates are forecast.  Per measure and
-    horizon (1 = first held-out date): held-out points, the share inside the band, and the
-    mean absolute error.  Series with fewer than two earlier dates are skipped.
-    """
-    if holdout < 1:
-        raise ValueError("holdout must be at least 1")
-    pts = series.where(F.col("y").isNotNull())
-    rank = F.dense_rank().over(Window.partitionBy("country", "metric").orderBy(F.desc("ds")))
-    ranked = pts.withColumn("_back", rank)
-    train = ranked.where(F.col("_back") > holdout).drop("_back")
-    held = ranked.where(F.col("_back") <= holdout).withColumn("horizon", F.lit(holdout + 1) - F.col("_back"))
-    params = fit_trend_params(train).where(F.col("k").isNotNull())
-    calendar = held.select("country", "metric", "ds", F.year("ds").alias("year"), F.col("horizon").alias("step")).distinct()
-    fc = evaluate_trend(params, calendar).where(F.col("yhat").isNotNull())
-    joined = held.join(fc.select("country", "metric", "ds", "yhat", "yhat_lower", "yhat_upper"), ["country", "metric", "ds"])
-    inside = (F.col("y") >= F.col("yhat_lower")) & (F.col("y") <= F.col("yhat_upper"))
-    return joined.groupBy("metric", "horizon").agg(
-        F.count("*").alias("n"),
-        F.avg(inside.cast("double")).alias("coverage"),
-        F.avg(F.abs(F.col("y") - F.col("yhat"))).alias("mae"),
-    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ecopanel.functions.columns import bounded_broadcast, usable_year, zero_if_null
+from ecopanel.functions.columns import usable_year, zero_if_null
 from ecopanel.functions.names import EXPORT, IMPORT
 from ecopanel.sources.tables import GDP_YEAR_COLUMN
 
@@ -42,11 +42,6 @@ def filter_countries(df: DataFrame, key: str, names: list[str]) -> DataFrame:
     return df.where(F.col(key).isin(list(names)))
 
 
-def split_flow(trade: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Exports and imports, by exact flow text; every other flow is left out."""
-    return trade.where(F.col("flow") == EXPORT), trade.where(F.col("flow") == IMPORT)
-
-
 def load_emissions(emissions: DataFrame) -> DataFrame:
     """Emission rows ``(country, code, year, annual_co2_emissions_tonnes)``, NULL as 0.0.
 
@@ -63,11 +58,11 @@ def load_emissions(emissions: DataFrame) -> DataFrame:
 def resolve_alias(df: DataFrame, aliases: DataFrame, name_col: str = "country_or_area") -> DataFrame:
     """Add ``country``: the alias target when ``name_col`` is a trade name, else the name.
 
-    The alias table has one row per aliased country, so it is broadcast behind a size check
-    rather than shuffling the trade rows, whose reporters are heavily skewed.
+    The join strategy is Spark's choice: an alias table below its broadcast size in bytes is
+    broadcast, so the trade rows, whose reporters are heavily skewed, are not shuffled.
     """
-    lookup = bounded_broadcast(
-        aliases.select(F.col("trade_name").alias("_alias_name"), F.col("country").alias("_alias_country"))
+    lookup = aliases.select(
+        F.col("trade_name").alias("_alias_name"), F.col("country").alias("_alias_country")
     )
     return (
         df.join(lookup, F.col(name_col) == F.col("_alias_name"), "left")

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ecopanel.functions.columns import bounded_broadcast
 from ecopanel.functions.names import MEASURES, SOURCES
 from ecopanel.functions.text import name_normal_form
 from ecopanel.operators.panel import PANEL_CTES_SQL
@@ -19,8 +18,8 @@ def _rows_per_reporter(trade: DataFrame) -> DataFrame:
 def alias_resolution(trade: DataFrame, aliases: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per reporter name: the country it resolves to, how (alias, name or none), its rows."""
     per_name = _rows_per_reporter(trade)
-    lookup = bounded_broadcast(
-        aliases.select(F.col("trade_name").alias("_alias_name"), F.col("country").alias("_alias_country"))
+    lookup = aliases.select(
+        F.col("trade_name").alias("_alias_name"), F.col("country").alias("_alias_country")
     )
     known = catalog.select(F.col("country").alias("_catalog_name"))
     joined = per_name.join(lookup, per_name["country_or_area"] == lookup["_alias_name"], "left").join(
@@ -105,10 +104,12 @@ def conflicting_emissions(emissions_raw: DataFrame) -> DataFrame:
 def duplicate_trade_rows(trade: DataFrame) -> DataFrame:
     """Per reporter with repeated rows: its rows, distinct repeated rows, extra copies.
 
-    Grouping by all ten columns treats NULL as equal to NULL.  The key includes the
-    commodity, so even the busiest reporter spreads over many shuffle partitions.
+    Grouping by all columns treats NULL as equal to NULL.  The long descriptions enter the
+    key by their SHA-256 digest, so the shuffle carries 32 bytes instead of their text, and
+    even the busiest reporter spreads over many shuffle partitions.
     """
-    copies = trade.groupBy(*trade.columns).agg(F.count("*").alias("c"))
+    digest = F.unhex(F.sha2("commodity", 256)).alias("commodity")
+    copies = trade.groupBy(*[digest if c == "commodity" else F.col(c) for c in trade.columns]).agg(F.count("*").alias("c"))
     return (
         copies.groupBy("country_or_area")
         .agg(

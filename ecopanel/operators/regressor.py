@@ -3,8 +3,9 @@
 Scoring is a ``mapInPandas`` forward pass over Arrow batches with the weights broadcast
 once per executor.  Training is data-parallel: rows of each target are hashed into shards
 of bounded size; in every round each (target, shard) group runs local Adam epochs from the
-broadcast weights, and Spark averages the shard results weighted by their row counts.  With
-one shard and one round this is plain mini-batch training for all epochs.
+broadcast optimiser state, and Spark averages the shards' states weighted by their row
+counts.  The state includes Adam's moments and step count, so the rounds of a single shard
+add up to plain mini-batch training.
 """
 
 from __future__ import annotations
@@ -93,18 +94,15 @@ def fixed_network_weights(spark: SparkSession, width: int = 3, prelu_slope: floa
     return weights_frame(spark, {t: layers for t in MEASURES})
 
 
-def _stack(values: pd.Series, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Rows of a list column as a float matrix, and a mask of rows without NULL."""
-    ok = np.zeros(len(values), dtype=bool)
-    mat = np.full((len(values), width), np.nan)
-    for i, v in enumerate(values):
-        if v is None:
-            continue
-        arr = np.asarray([np.nan if x is None else x for x in v], dtype=float)
-        if arr.shape == (width,) and np.all(np.isfinite(arr)):
-            mat[i] = arr
-            ok[i] = True
-    return mat, ok
+WIDTH = len(MEASURES) - 1
+INPUTS = [f"_x{i}" for i in range(WIDTH)]
+
+
+def _scaled_inputs(df: DataFrame, scalers: DataFrame, keep: list[str], features: str = "features") -> DataFrame:
+    """The columns ``keep`` and the standardised features as one double column each."""
+    return standardise(df, scalers, features=features, out="_scaled").select(
+        *keep, *[F.get("_scaled", F.lit(i)).cast("double").alias(name) for i, name in enumerate(INPUTS)]
+    )
 
 
 def score(
@@ -123,146 +121,220 @@ def score(
     ship_package(spark)
     models = models_from_weights(weights)
     shared = spark.sparkContext.broadcast(models)
-    scaled = standardise(df, scalers, features=features, out="_scaled").select(*keys, "target", "_scaled")
+    scaled = _scaled_inputs(df, scalers, [*keys, "target"], features)
     out_schema = T.StructType(
-        [f for f in scaled.schema.fields if f.name != "_scaled"]
+        [f for f in scaled.schema.fields if f.name not in INPUTS]
         + [T.StructField("prediction", T.DoubleType(), True)]
     )
-    width = len(MEASURES) - 1
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         nets = shared.value
         for pdf in batches:
             pred = np.full(len(pdf), np.nan)
+            x = pdf[INPUTS].to_numpy(dtype=float)
+            complete = np.isfinite(x).all(axis=1)
             for target, idx in pdf.groupby("target").indices.items():
-                layers = nets.get(target)
-                if layers is None:
-                    continue
-                mat, ok = _stack(pdf["_scaled"].iloc[idx], width)
-                if ok.any():
-                    sel = idx[ok]
-                    pred[sel] = nn.forward(layers, mat[ok])
-            out = pdf.drop(columns=["_scaled"])
+                idx = idx[complete[idx]]
+                if target in nets and len(idx):
+                    pred[idx] = nn.forward(nets[target], x[idx])
+            out = pdf.drop(columns=INPUTS)
             out["prediction"] = pd.Series(pred).where(~np.isnan(pred), None)
             yield out
 
     return scaled.mapInPandas(run, out_schema)
 
 
-def _shard_column(n_shards: F.Column) -> F.Column:
-    return F.pmod(F.xxhash64("country", "year"), n_shards)
+# Values of an optimiser state that travel in one row while shards are averaged.
+PIECE = 4096
 
 
-def train_regressors(
+def _training_rounds(
     split_design: DataFrame,
     scalers: DataFrame,
-    epochs: int = 100,
-    seed: int = 42,
-    shard_rows: int = 50_000,
-    rounds: int | None = None,
-    scale_label: bool = True,
-    restore_best: bool = True,
-) -> DataFrame:
-    """Train one network per target on its training rows; return the weight table.
-
-    Training rows of a target are split into ``ceil(n / shard_rows)`` hash shards.  Each of
-    ``rounds`` rounds runs ``epochs / rounds`` local epochs per shard from the current
-    weights and replaces them by the row-weighted average.  By default there is one round
-    when every target fits in one shard (plain training) and otherwise up to ten rounds
-    (the largest divisor of ``epochs`` not above ten), so shards are averaged every few
-    epochs rather than only at the end.  Labels are standardised with the
-    training mean and deviation during training and folded back into the output layer, so
-    predictions are in the label's own units (``scale_label=False`` trains on raw labels).
-    With ``restore_best`` each shard keeps the weights of its epoch with the lowest error
-    on its ``val`` rows, which are hashed into the same shards; the test rows stay unseen.
+    epochs: int,
+    seed: int,
+    shard_rows: int,
+    rounds: int,
+    every_epoch: bool = False,
+) -> Iterator[tuple[DataFrame, dict[int, dict[str, list[dict]]]]]:
+    """Train round by round; yields the scaled rows and the networks by epoch and target.
+
+    A round yields the networks after its last epoch, or after each of its epochs.  With
+    several shards the network of an epoch is the row-weighted average over the shards.
     """
+    if epochs < 1 or rounds < 1:
+        raise ValueError("epochs and rounds must be positive")
     spark = split_design.sparkSession
     ship_package(spark)
-    train = split_design.where(F.col("split") == "train")
     stats = {
         r["target"]: r
-        for r in train.groupBy("target")
+        for r in split_design.where(F.col("split") == "train")
+        .groupBy("target")
         .agg(F.count("*").alias("n"), F.avg("label").alias("mu"), F.stddev_pop("label").alias("sd"))
         .collect()
     }
-    if not stats:
-        return spark.createDataFrame([], WEIGHTS_SCHEMA)
-    width = len(MEASURES) - 1
-    models = {
-        t: nn.regressor_layers(width, seed + 1000 * MEASURES.index(t)) for t in MEASURES if t in stats
-    }
-    label_mu = {t: (float(stats[t]["mu"]) if scale_label else 0.0) for t in models}
-    label_sd = {t: (float(stats[t]["sd"] or 1.0) or 1.0) if scale_label else 1.0 for t in models}
-    shards = {t: max(1, math.ceil(stats[t]["n"] / shard_rows)) for t in models}
-    if rounds is None:
-        rounds = 1 if max(shards.values()) == 1 else max(r for r in range(1, 11) if epochs % r == 0)
-    if epochs < 1 or rounds < 1 or epochs % rounds:
-        raise ValueError("epochs must be a positive multiple of rounds")
-    shard_map = F.create_map(*[x for t, s in shards.items() for x in (F.lit(t), F.lit(s))])
-    # Each (target, shard) group gets its own dense id and, through range partitioning on
-    # that id, its own task: training is CPU-heavy per byte, so groups must not share tasks.
-    offsets, total = {}, 0
-    for t in models:
-        offsets[t] = total
-        total += shards[t]
-    offset_map = F.create_map(*[x for t, o in offsets.items() for x in (F.lit(t), F.lit(o))])
-    fit_rows = split_design.where(F.col("split").isin("train", "val")) if restore_best else train
+    targets = [t for t in MEASURES if t in stats]
+    if not targets:
+        return
+    mean = {t: float(stats[t]["mu"]) for t in targets}
+    scale = {t: float(stats[t]["sd"]) or 1.0 for t in targets}
+    # Each (target, shard) group gets its own dense number and, through range partitioning on
+    # it, its own task: training is CPU-heavy per byte, so groups must not share tasks.
+    shards = {t: math.ceil(stats[t]["n"] / shard_rows) for t in targets}
+    first = {t: sum(shards[o] for o in targets[:i]) for i, t in enumerate(targets)}
+    total = sum(shards.values())
+    lookup = lambda values: F.element_at(
+        F.create_map(*[F.lit(x) for t in targets for x in (t, values[t])]), F.col("target")
+    )
     rows = (
-        standardise(fit_rows, scalers, out="_scaled")
-        .select("target", "country", "year", "split", "label", "_scaled")
-        .withColumn("shard", _shard_column(F.element_at(shard_map, F.col("target"))))
-        .withColumn("_gid", F.element_at(offset_map, F.col("target")) + F.col("shard"))
-        .repartitionByRange(total, "_gid")
+        _scaled_inputs(
+            split_design.where(F.col("target").isin(targets)),
+            scalers,
+            ["target", "country", "year", "split", "label"],
+        )
+        .withColumn("shard", F.pmod(F.xxhash64("country", "year"), lookup(shards)))
+        .withColumn("group", lookup(first) + F.col("shard"))
+        .repartitionByRange(total, "group")
+        .persist()
     )
-    local_epochs = epochs // rounds
-    result_schema = "target string, shard long, n long, params array<double>"
-    template = {t: layers for t, layers in models.items()}
+    layers = {t: nn.regressor_layers(WIDTH, seed + 1000 * MEASURES.index(t)) for t in targets}
+    states = {t: nn.fresh_state(layers[t]) for t in targets}
 
-    def shard_trainer(shared, rnd: int):
+    def trainer(shared, span: range):
         def fit_shard(pdf: pd.DataFrame) -> pd.DataFrame:
-            target = pdf["target"].iloc[0]
-            shard = int(pdf["shard"].iloc[0])
-            pdf = pdf.sort_values(["country", "year"], kind="mergesort")
-            x, ok = _stack(pdf["_scaled"], width)
-            y = (pdf["label"].to_numpy(dtype=float) - label_mu[target]) / label_sd[target]
-            is_train = ok & (pdf["split"].to_numpy() == "train")
-            is_val = ok & (pdf["split"].to_numpy() == "val")
-            layers = nn.unflatten(shared.value[target], template[target])
-            shard_seed = seed + 7919 * (MEASURES.index(target) + 1) + 104729 * shard + rnd
-            fitted = nn.train_adam(
-                layers,
-                x[is_train],
-                y[is_train],
-                local_epochs,
-                shard_seed,
-                x_val=x[is_val] if restore_best else None,
-                y_val=y[is_val] if restore_best else None,
-            )
-            return pd.DataFrame(
-                {"target": [target], "shard": [shard], "n": [int(is_train.sum())], "params": [nn.flatten(fitted)]}
-            )
+            target, shard = pdf["target"].iloc[0], int(pdf["shard"].iloc[0])
+            pdf = pdf.sort_values(["country", "year", "label", *INPUTS], kind="mergesort")
+            y = (pdf["label"].to_numpy(dtype=float) - mean[target]) / scale[target]
+            x = pdf[INPUTS].to_numpy(dtype=float)
+            shard_seed = seed + 7919 * (MEASURES.index(target) + 1) + 104729 * shard
+            out = []
+            for epoch, state in zip(
+                span, nn.adam_epochs(shared.value[target], layers[target], x, y, span, shard_seed)
+            ):
+                if epoch == span[-1] or every_epoch:
+                    values = state if epoch == span[-1] else state[: len(state) // 3]
+                    for at in range(0, len(values), PIECE):
+                        out.append((target, epoch, at, len(y), values[at : at + PIECE]))
+            return pd.DataFrame(out, columns=["target", "epoch", "at", "n", "piece"])
 
         return fit_shard
 
-    for rnd in range(rounds):
-        shared = spark.sparkContext.broadcast({t: nn.flatten(l) for t, l in models.items()})
-        fit_shard = shard_trainer(shared, rnd)
-
-        fitted = rows.groupBy("_gid", "target", "shard").applyInPandas(fit_shard, result_schema)
-        averaged = (
-            fitted.select("target", "n", F.posexplode("params").alias("pos", "p"))
-            .groupBy("target", "pos")
-            .agg((F.sum(F.col("p") * F.col("n")) / F.sum("n")).alias("p"))
-            .groupBy("target")
-            .agg(F.array_sort(F.collect_list(F.struct("pos", "p"))).alias("_params"))
-            .select("target", F.transform("_params", lambda s: s["p"]).alias("params"))
-        )
-        for r in averaged.collect():
-            models[r["target"]] = nn.unflatten(np.asarray(r["params"], dtype=float), template[r["target"]])
+    def average(pdf: pd.DataFrame) -> pd.DataFrame:
+        mixed = np.average(np.stack(pdf["piece"].to_list()), axis=0, weights=pdf["n"])
+        return pdf.iloc[:1].assign(n=pdf["n"].sum(), piece=[mixed])
+
+    schema = "target string, epoch int, at int, n long, piece array<double>"
+    step = math.ceil(epochs / rounds)
+    try:
+        for start in range(0, epochs, step):
+            span = range(start + 1, min(start + step, epochs) + 1)
+            shared = spark.sparkContext.broadcast(states)
+            pieces = (
+                rows.where(F.col("split") == "train")
+                .groupBy("group")
+                .applyInPandas(trainer(shared, span), schema)
+                .groupBy("target", "epoch", "at")
+                .applyInPandas(average, schema)
+                .collect()
+            )
+            found: dict[tuple[int, str], list] = {}
+            for r in sorted(pieces, key=lambda r: r["at"]):
+                found.setdefault((r["epoch"], r["target"]), []).append(r["piece"])
+            vectors = {key: np.concatenate(parts) for key, parts in found.items()}
+            states = {t: vectors[span[-1], t] for t in targets}
+            nets: dict[int, dict[str, list[dict]]] = {}
+            for (epoch, t), vector in vectors.items():
+                nets.setdefault(epoch, {})[t] = nn.fold_label_scale(
+                    nn.state_layers(vector, layers[t]), mean[t], scale[t]
+                )
+            shared.unpersist()
+            yield rows, nets
+    finally:
+        rows.unpersist()
+
+
+def train_regressors(
+    split_design: DataFrame,
+    scalers: DataFrame,
+    epochs: int = 100,
+    seed: int = 42,
+    shard_rows: int = 50_000,
+    rounds: int = 5,
+) -> DataFrame:
+    """Train one network per target on its training rows; return the weight table.
+
+    Training rows of a target are split into ``ceil(n / shard_rows)`` hash shards.  Each of
+    ``rounds`` rounds runs its share of the local epochs per shard from the current
+    optimiser state and replaces it by the row-weighted average.  Labels are standardised
+    with the training mean and deviation during training and folded back into the output
+    layer, so predictions are in the label's own units.  Only training rows are used.
+    """
+    nets: dict[int, dict[str, list[dict]]] = {epochs: {}}
+    for _, nets in _training_rounds(split_design, scalers, epochs, seed, shard_rows, rounds):
+        pass
+    return weights_frame(split_design.sparkSession, nets[epochs])
+
+
+def training_history(
+    split_design: DataFrame,
+    scalers: DataFrame,
+    epochs: int = 100,
+    seed: int = 42,
+    shard_rows: int = 50_000,
+    rounds: int = 5,
+) -> DataFrame:
+    """Per target, epoch and split: rows and errors of the network after that epoch.
+
+    The networks are those of :func:`train_regressors`.  After each round the rows of every
+    split are scored by the round's networks inside the tasks, which return sums only.
+    """
+    spark = split_design.sparkSession
+    schema = "target string, epoch int, split string, n long, mse double, mae double"
+
+    def scorer(shared):
+        def errors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for pdf in batches:
+                x, y = pdf[INPUTS].to_numpy(dtype=float), pdf["label"].to_numpy(dtype=float)
+                out = []
+                for (target, split), idx in pdf.groupby(["target", "split"]).indices.items():
+                    for epoch, nets in shared.value.items():
+                        err = nn.forward(nets[target], x[idx]) - y[idx]
+                        out.append((target, epoch, split, len(idx), err @ err, np.abs(err).sum()))
+                yield pd.DataFrame(out, columns=["target", "epoch", "split", "n", "mse", "mae"])
+
+        return errors
+
+    found = []
+    for rows, nets in _training_rounds(split_design, scalers, epochs, seed, shard_rows, rounds, every_epoch=True):
+        shared = spark.sparkContext.broadcast(nets)
+        sums = rows.mapInPandas(scorer(shared), schema).groupBy("target", "epoch", "split")
+        n = F.sum("n")
+        found += sums.agg(n.alias("n"), (F.sum("mse") / n).alias("mse"), (F.sum("mae") / n).alias("mae")).collect()
         shared.unpersist()
+    return spark.createDataFrame(found, schema)
+
 
-    final = {t: nn.fold_label_scale(layers, label_mu[t], label_sd[t]) for t, layers in models.items()}
-    return weights_frame(spark, final)
+def _gaps() -> F.Column:
+    """How many measures a panel row lacks."""
+    return sum((F.col(m).isNull().cast("int") for m in MEASURES), F.lit(0))
+
+
+def gap_predictions(panel: DataFrame, scalers: DataFrame, weights: DataFrame) -> DataFrame:
+    """Panel rows that lack exactly one measure, its name as ``target``, and its prediction."""
+    missing = F.coalesce(*[F.when(F.col(m).isNull(), F.lit(m)) for m in MEASURES])
+    others = F.filter(F.array(*MEASURES), lambda v: v.isNotNull())
+    rows = panel.where(_gaps() == 1).withColumn("target", missing).withColumn("features", others)
+    return score(rows, scalers, weights, ["country", "year", *MEASURES])
+
+
+def completed_panel(panel: DataFrame, gaps: DataFrame) -> DataFrame:
+    """``panel`` with the rows of :func:`gap_predictions` filled in."""
+    filled = gaps.select(
+        "country",
+        "year",
+        *[F.when(F.col("target") == m, F.col("prediction")).otherwise(F.col(m)).alias(m) for m in MEASURES],
+    )
+    return panel.where(_gaps() != 1).unionByName(filled)
 
 
 def regression_metrics(scored: DataFrame) -> DataFrame:
@@ -288,7 +360,6 @@ def training_report(scored: DataFrame) -> DataFrame:
     )
 
 
-
 def permutation_importance(
     split_design: DataFrame,
     scalers: DataFrame,

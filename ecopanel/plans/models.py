@@ -34,7 +34,7 @@ class ModelChain:
         epochs: int = 100,
         seed: int = 42,
         shard_rows: int = 50_000,
-        rounds: int | None = None,
+        rounds: int = 5,
         band_inputs: str = "bands",
         yearly_order: int = 0,
         run_dir: str | None = None,
@@ -96,19 +96,24 @@ class ModelChain:
     # Forecasts.
     @cached_property
     def series(self) -> DataFrame:
-        return fc.panel_to_series(self.panel)
+        return self._write(fc.panel_to_series(self.panel), "series")
 
     @cached_property
     def calendar(self) -> DataFrame:
-        return fc.future_calendar(self.series, self.periods)
+        return self._write(fc.future_calendar(self.series, self.periods), "calendar")
 
     @cached_property
     def trend_params(self) -> DataFrame:
         return self._write(fc.fit_trend_params(self.series, self.yearly_order), "trend_params")
 
+    @cached_property
+    def band_scales(self) -> DataFrame:
+        return self._write(fc.band_scales(self.series), "band_scales")
+
     @cached_property
     def forecast(self) -> DataFrame:
-        return self._write(fc.evaluate_trend(self.trend_params, self.calendar), "forecast")
+        forecast = fc.evaluate_trend(self.trend_params, self.calendar)
+        return self._write(fc.scale_bands(forecast, self.band_scales), "forecast")
 
     @cached_property
     def forecast_wide(self) -> DataFrame:
@@ -123,7 +128,7 @@ class ModelChain:
 
     @cached_property
     def pairs(self) -> DataFrame:
-        return cmp.pair_predictions(self.scored, self.forecast)
+        return self._write(cmp.pair_predictions(self.scored, self.forecast), "pairs")
 
     @cached_property
     def comparison(self) -> DataFrame:
@@ -139,7 +144,7 @@ def score_wide(wide: DataFrame, scalers: DataFrame, weights: DataFrame, band_inp
     """
     if band_inputs not in ("bands", "point"):
         raise ValueError("band_inputs must be 'bands' or 'point'")
-    future = wide.where(F.col("step") > 0)
+    future = fc.future_rows(wide)
     if band_inputs == "point":
         future = future.where(F.col("band") == "yhat").withColumn(
             "band", F.explode(F.array(*[F.lit(b) for b in BANDS]))
@@ -178,6 +183,23 @@ def regression_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return rg.regression_metrics(chain.design_scored.where(F.col("split").isin("train", "test")))
 
 
+def training_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Error of every network on each split after every training epoch."""
+    chain = ModelChain(spark, folder)
+    return rg.training_history(chain.split_design, chain.scalers, chain.epochs, chain.seed)
+
+
+def panel_gap_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """What the networks predict where a panel row lacks exactly one measure.
+
+    The panel with these gaps filled is written to the run folder as ``completed_panel``.
+    """
+    chain = ModelChain(spark, folder)
+    gaps = chain._write(rg.gap_predictions(chain.panel, chain.scalers, chain.weights), "gaps")
+    chain._write(rg.completed_panel(chain.panel, gaps), "completed_panel")
+    return gaps.select("country", "year", F.col("target").alias("metric"), "prediction")
+
+
 def regressor_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     """Rise in each trained network's test error when one of its features is shuffled."""
     chain = ModelChain(spark, folder)
@@ -196,6 +218,11 @@ def compare_models(spark: SparkSession, folder: str) -> DataFrame:
     return ModelChain(spark, folder).comparison
 
 
+def comparison_fitted_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Every pair of network prediction and trend forecast with its fitted line value."""
+    return cmp.comparison_fitted_points(ModelChain(spark, folder).pairs)
+
+
 def forecast_horizon_agreement(spark: SparkSession, folder: str) -> DataFrame:
     return cmp.forecast_horizon_agreement(ModelChain(spark, folder).pairs)
 
@@ -203,8 +230,8 @@ def forecast_horizon_agreement(spark: SparkSession, folder: str) -> DataFrame:
 def forecast_compare_report(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole chain for all countries, writing every intermediate table.
 
-    The run folder receives: panel, design, scalers, weights, trend_params, forecast,
-    forecast_wide, scored, comparison, and the per-run country selections of the typed
+    The run folder receives: panel, design, scalers, weights, series, calendar, trend_params,
+    band_scales, forecast, forecast_wide, scored, pairs, comparison, and the per-run country selections of the typed
     requests with their comparison rows.  Returns the comparison table.
     """
     chain = ModelChain(spark, folder)

@@ -67,7 +67,9 @@ def test_fit_recovers_slope_change():
     t = np.linspace(0, 1, 30)
     y = np.where(t < 0.5, t, 0.5 + 3 * (t - 0.5))
     fit = fit_trend(t, y / np.abs(y).max())
-    assert fit["sigma"] > 0 and len(fit["deltas"]) == len(fit["changepoints"])
+    assert fit["converged"] and fit["sigma"] > 0
+    assert fit["k"] * np.abs(y).max() == pytest.approx(1, abs=0.2)
+    assert (fit["k"] + sum(fit["deltas"])) * np.abs(y).max() == pytest.approx(3, abs=0.2)
 
 
 def test_band_coverage_backtest(spark):
@@ -79,7 +81,14 @@ def test_band_coverage_backtest(spark):
     rows = {r.horizon: r for r in band_coverage(_series(spark, pts), holdout=3).collect()}
     assert set(rows) == {1, 2, 3}
     for r in rows.values():
-        assert r.n == 40 and 0.0 <= r.coverage <= 1.0 and r.mae >= 0.0
+        assert r.n == 40 and 0.0 < r.mae < 1.0
+
+
+def test_band_covers_about_four_in_five(spark, data_dir):
+    from ecopanel.plans.models import forecast_band_coverage
+
+    rows = forecast_band_coverage(spark, f"{data_dir}/sf0.1").collect()
+    assert 0.75 <= sum(r.n * r.coverage for r in rows) / sum(r.n for r in rows) <= 0.85
 
 
 def test_fit_recovers_a_yearly_cycle():

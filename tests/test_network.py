@@ -2,10 +2,21 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ecopanel.functions import network as nn
-from ecopanel.operators.features import scaler_fit
-from ecopanel.operators.regressor import models_from_weights, score, train_regressors, training_report
+from ecopanel.functions.names import MEASURES
+from ecopanel.operators.features import leave_one_out_design, scaler_fit
+from ecopanel.operators.regressor import (
+    completed_panel,
+    fixed_network_weights,
+    gap_predictions,
+    models_from_weights,
+    score,
+    train_regressors,
+    training_history,
+    training_report,
+)
 
 
 def test_gradients_match_finite_differences():
@@ -63,3 +74,38 @@ def test_null_feature_gives_null_prediction(spark):
     scored = score(design.where("country = 'nulls'"), scalers, weights, ["country", "year"])
     preds = {r.year: r.prediction for r in scored.collect()}
     assert preds[2] is None and preds[1] is not None
+
+
+def test_rounds_of_one_shard_equal_plain_training(spark):
+    design = _linear_design(spark, n=300).where("country <> 'nulls'")
+    scalers = scaler_fit(design)
+    one, ten = (
+        models_from_weights(train_regressors(design, scalers, epochs=10, rounds=rounds))["gdp"]
+        for rounds in (1, 10)
+    )
+    for a, b in zip(one, ten):
+        assert np.allclose(a["w"], b["w"], atol=1e-9) and np.allclose(a["b"], b["b"], atol=1e-9)
+
+
+def test_history_ends_at_the_trained_network(spark):
+    design = _linear_design(spark, n=300).where("country <> 'nulls'")
+    scalers = scaler_fit(design)
+    rows = training_history(design, scalers, epochs=4, rounds=2).collect()
+    assert sorted({r.epoch for r in rows}) == [1, 2, 3, 4] and len(rows) == 12
+    weights = train_regressors(design, scalers, epochs=4, rounds=2)
+    report = training_report(score(design, scalers, weights, ["country", "year", "split", "label"])).first()
+    last = {r.split: r for r in rows if r.epoch == 4}
+    assert last["test"].mse == pytest.approx(report.test_mse) and last["train"].n == report.n_train
+
+
+def test_gap_rows_are_filled_and_others_kept(spark):
+    # Made-up panel rows: complete, one gap, two gaps.
+    full = [float(i) for i in range(8)]
+    rows = [("a", 2000, *full), ("a", 2001, *full[:7], None), ("a", 2002, *full[:6], None, None)]
+    panel = spark.createDataFrame(rows, "country string, year int, " + ", ".join(f"{m} double" for m in MEASURES))
+    design = leave_one_out_design(panel)
+    gaps = gap_predictions(panel, scaler_fit(design.where("year = 2000").withColumn("split", F.lit("train"))), fixed_network_weights(spark))
+    (gap,) = gaps.collect()
+    assert (gap.year, gap.target) == (2001, MEASURES[7]) and gap.prediction is not None
+    done = {r.year: r for r in completed_panel(panel, gaps).collect()}
+    assert done[2001][MEASURES[7]] == gap.prediction and done[2002][MEASURES[7]] is None and len(done) == 3
