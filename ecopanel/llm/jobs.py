@@ -100,7 +100,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
     labels = table(spark, folder, "labels").select("doc_id", "toxic").filter(~held_out)
-    model = toxicity.fit_on_sample(docs.join(labels, "doc_id"))
+    model = toxicity.fit_on_sample(docs, labels)
     return toxicity.score_toxicity(docs, model).select(
         "doc_id",
         F.coalesce(held_out, F.lit(False)).alias("held_out"),

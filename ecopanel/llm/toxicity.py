@@ -210,20 +210,27 @@ def fit(texts: list[str], toxic: list[int], steps: int = 80, penalty: float = 0.
     return model
 
 
-def fit_on_sample(labelled: DataFrame, max_rows: int = 1500, max_chars: int = 30_000) -> ToxicityModel:
-    """Fit on a bounded sample of ``labelled`` (doc_id, text, toxic).
+def fit_on_sample(
+    docs: DataFrame, labels: DataFrame, max_rows: int = 1500, max_chars: int = 30_000
+) -> ToxicityModel:
+    """Fit on a bounded sample of ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic) marks.
 
     At most ``max_rows`` texts of each class are used, in the order of a hash of their id,
-    and only texts of up to ``max_chars`` characters; nulls are left out.
+    and only texts of up to ``max_chars`` characters; null texts, ids and labels are left
+    out.  Ids are sampled first, so texts outside the sample are never shuffled.
     """
-    usable = labelled.filter(F.col("toxic").isin(0, 1) & (F.length("text") <= max_chars))
-    texts, toxic = [], []
+    texts = docs.select("doc_id", "text").filter(F.length("text") <= max_chars)
+    marked = labels.select("doc_id", "toxic").distinct()
+    sample, toxic = [], []
     for label in (0, 1):
-        some = usable.filter(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "text")
+        ids = texts.select("doc_id").join(marked.filter(F.col("toxic") == label), "doc_id")
+        # At most max_rows ids, which bounds the broadcast.
+        first = ids.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(max_rows).distinct()
+        some = texts.join(F.broadcast(first), "doc_id").orderBy(F.xxhash64("doc_id"), "text")
         rows = some.select("text").limit(max_rows).collect()
-        texts += [r.text for r in rows]
+        sample += [r.text for r in rows]
         toxic += [label] * len(rows)
-    return fit(texts, toxic)
+    return fit(sample, toxic)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
