@@ -134,16 +134,18 @@ def _keys(symbols: Symbols, trigger: int, length: int):
 
 
 def repeated_spans(
-    docs: DataFrame, symbols: Symbols, trigger: int, length: int, resolve, slice_context
+    docs: DataFrame, symbols: Symbols, trigger: int, length: int, resolve, deal
 ) -> DataFrame:
     """``docs`` (columns doc_id and text) with ``spans``, an array of (start, end) in symbols:
     together they cover exactly the runs of ``length`` symbols that also start in a document
     with a smaller doc_id.  Spans may overlap and may reach past the text's ends.
 
-    ``slice_context(text, spans)`` gives the symbols of the listed spans of a text as bytes.
-    ``resolve(table)`` gets contexts (anchor, id, loc, start, data) sorted by anchor and id,
-    whole anchors at a time, and returns a table of (id, loc, start, end) of runs that a
-    context of a smaller id has too.
+    ``deal(text, triggers)`` gets a text's triggers (anchor, place, loc) whose contexts must be
+    compared and yields (key, loc, start, data): pieces of the contexts, as bytes, each with
+    a key under which all pieces that hold an equal run meet.
+    ``resolve(table)`` gets the pieces (anchor, id, loc, start, data) sorted by anchor (their
+    key) and id, whole keys at a time, and returns a table of (id, loc, start, end) of runs
+    that a piece of a smaller id has too.
 
     A null text is empty.  A null doc_id counts as larger than all others.  Rows that share
     an id are told apart by their texts and never count as earlier than each other.
@@ -188,13 +190,9 @@ def repeated_spans(
             rows = []
             for text, id_, spans in zip(batch["text"], batch["id"], batch["spans"]):
                 if spans.is_valid:
-                    wanted = spans.as_py()
-                    cuts = slice_context(
-                        text.as_py(), [(s["place"] - reach, s["place"] + length) for s in wanted]
-                    )
                     rows += [
-                        (s["anchor"], id_.as_py(), s["loc"], start, data)
-                        for s, (start, data) in zip(wanted, cuts)
+                        (key, id_.as_py(), loc, start, data)
+                        for key, loc, start, data in deal(text.as_py(), spans.as_py())
                     ]
             names = ["anchor", "id", "loc", "start", "data"]
             kinds = [pa.int64()] * 4 + [pa.binary()]

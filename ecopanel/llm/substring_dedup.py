@@ -1,7 +1,7 @@
 """Remove word passages that an earlier document has too, with suffix automata.
 
-References are dealt into shards by the trigger that their passages share, and each shard's
-contexts form one suffix automaton.  Texts that hold the trigger are streamed through it for
+References are dealt into shards by the phrase that their passages share, and each shard's
+contexts form one suffix automaton.  Texts that hold the phrase are streamed through it for
 matching statistics: at every word, the length of the longest passage ending there that the
 automaton knows.  A shard's automaton is built in the task that its texts are sent to rather
 than broadcast, since references grow with the corpus.
@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 
 from ecopanel.llm.arrays import run_starts
@@ -97,9 +98,32 @@ class SuffixAutomaton:
             yield start, end
 
 
-def _cut_words(text: str, spans: list[tuple[int, int]]) -> list[tuple[int, bytes]]:
-    values, _ = word_values([text])
-    return [(max(0, a), values[max(0, a) : b].tobytes()) for a, b in spans]
+def _halves(trigger: int, window: int):
+    """Deal each context by the words before its trigger and again by those after it.
+
+    A window around the trigger takes in half of its other words on one side at least, so
+    equal windows meet under a phrase of that many words more.  A common phrase of the
+    trigger's length alone therefore doesn't gather all its uses in one task.
+    """
+    reach = window - trigger
+    half = (reach + 1) // 2
+
+    def deal(text: str, triggers: list[dict]) -> Iterator[tuple[int, int, int, bytes]]:
+        values, _ = word_values([text])
+
+        def piece(t: dict, side: int, phrase: slice, start: int, end: int):
+            key = xxhash.xxh64_intdigest(values[phrase].tobytes(), side) - (1 << 63)
+            start = max(0, start)
+            return key, t["loc"], start, values[start:end].tobytes()
+
+        for t in triggers:
+            at, after = t["place"], t["place"] + trigger
+            if at >= half:
+                yield piece(t, 0, slice(at - half, after), at - reach, at - half + window)
+            if after + half <= len(values):
+                yield piece(t, 1, slice(at, after + half), at - reach + half, at + window)
+
+    return deal
 
 
 def _match_earlier(window: int):
@@ -109,6 +133,8 @@ def _match_earlier(window: int):
         out: list[tuple[int, int, int, int]] = []
         edges = [*run_starts(anchors).tolist(), len(anchors)]
         for a, b in zip(edges, edges[1:]):
+            if ids[a] == ids[b - 1]:  # no document came earlier
+                continue
             automaton, waiting = SuffixAutomaton(), []
             for i in range(a, b):
                 if i > a and ids[i] != ids[i - 1]:  # documents of smaller ids are references now
@@ -134,8 +160,9 @@ def remove_repeated_words(docs: DataFrame, window: int = 13) -> DataFrame:
     empty text has no words.  A null doc_id counts as the largest; rows that share an id don't
     count as earlier than each other.  Other columns are ignored.
     """
+    trigger = min(TRIGGER_WORDS, window)
     spans = repeated_spans(
-        docs, word_values, min(TRIGGER_WORDS, window), window, _match_earlier(window), _cut_words
+        docs, word_values, trigger, window, _match_earlier(window), _halves(trigger, window)
     )
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

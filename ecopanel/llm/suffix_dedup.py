@@ -49,9 +49,14 @@ def sorted_suffixes(texts: list[bytes], length: int) -> tuple[np.ndarray, np.nda
     return text[order], place[order], run_starts(keys[order])
 
 
-def _cut_bytes(text: str, spans: list[tuple[int, int]]) -> list[tuple[int, bytes]]:
-    data = text.encode()
-    return [(max(0, a), data[max(0, a) : b]) for a, b in spans]
+def _whole_contexts(trigger: int, length: int):
+    def deal(text: str, triggers: list[dict]) -> Iterator[tuple[int, int, int, bytes]]:
+        data = text.encode()
+        for t in triggers:
+            start = max(0, t["place"] + trigger - length)
+            yield t["anchor"], t["loc"], start, data[start : t["place"] + length]
+
+    return deal
 
 
 def _match_earlier(length: int):
@@ -79,8 +84,9 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
     as the largest; rows that share an id don't count as earlier than each other.  Other
     columns are ignored.
     """
+    trigger = min(TRIGGER_BYTES, length)
     spans = repeated_spans(
-        docs, byte_values, min(TRIGGER_BYTES, length), length, _match_earlier(length), _cut_bytes
+        docs, byte_values, trigger, length, _match_earlier(length), _whole_contexts(trigger, length)
     )
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

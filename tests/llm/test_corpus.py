@@ -61,6 +61,18 @@ def test_repeated_passages_equal_brute_force(spark, corpus, partitions):
     assert substring_dedup.remove_repeated_words(docs.limit(0)).count() == 0
 
 
+def test_common_phrase_in_many_surroundings(spark):
+    """Made-up texts that share a phrase, and by chance some of the few words around it."""
+    rng = random.Random(3)
+    few = lambda n: " ".join(rng.choices("abc", k=n))
+    texts = [f"{few(rng.randint(0, 9))} at the end of the {few(rng.randint(0, 9))}" for _ in range(3000)]
+    rows = [(i, text, "a", "b", None) for i, text in enumerate(texts)]
+    got = substring_dedup.remove_repeated_words(spark.createDataFrame(rows, SCHEMA)).collect()
+    want = remains(rows, bytes.split, 13)
+    assert 0 < sum(w[2] for w in want) < sum(w[1] for w in want)
+    assert sorted(((r.doc_id, r.n_words, r.n_removed, r.kept_text.encode().split()) for r in got), key=str) == want
+
+
 def test_near_duplicates_equal_brute_force(spark, corpus):
     docs = spark.createDataFrame(corpus, SCHEMA)
     got = simhash.near_duplicates(docs).collect()
