@@ -7,12 +7,14 @@ a written table rather than a recomputed plan.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ecopanel.functions.names import BANDS, MEASURES
+from ecopanel.operators import backtest as bt
 from ecopanel.operators import compare as cmp
 from ecopanel.operators.catalog import country_catalog, validate_countries
 from ecopanel.operators import features as fx
@@ -24,7 +26,11 @@ from ecopanel.sources.tables import Sources
 
 
 class ModelChain:
-    """The stages of one run over one folder of source tables."""
+    """The stages of one run over one folder of source tables.
+
+    ``countries`` limits the run to these countries; ``panel`` replaces the panel built from
+    the folder.
+    """
 
     def __init__(
         self,
@@ -38,6 +44,8 @@ class ModelChain:
         band_inputs: str = "bands",
         yearly_order: int = 0,
         run_dir: str | None = None,
+        countries: Sequence[str] | None = None,
+        panel: DataFrame | None = None,
     ):
         self.spark = spark
         self.folder = folder
@@ -49,6 +57,8 @@ class ModelChain:
         self.band_inputs = band_inputs
         self.yearly_order = yearly_order
         self.run_dir = run_dir or fresh_dir(spark, "model_run")
+        self.countries = countries
+        self.given_panel = panel
 
     def _write(self, df: DataFrame, name: str) -> DataFrame:
         path = f"{self.run_dir}/{name}"
@@ -61,7 +71,10 @@ class ModelChain:
 
     @cached_property
     def panel(self) -> DataFrame:
-        return write_panel(self.build.panel, f"{self.run_dir}/panel")
+        panel = self.build.panel if self.given_panel is None else self.given_panel
+        if self.countries is not None:
+            panel = panel.where(F.col("country").isin(list(self.countries)))
+        return write_panel(panel, f"{self.run_dir}/panel")
 
     # Design and regressors.
     @cached_property
@@ -252,6 +265,18 @@ def forecast_band_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return fc.band_coverage(fc.panel_to_series(stored_panel(spark, folder)), holdout=3)
 
 
+def model_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Errors of trends and networks on each country's last three panel years, which neither
+    saw, beside those of repeating the last known value."""
+    earlier, held = bt.hold_out_last_years(stored_panel(spark, folder))
+    chain = ModelChain(spark, folder, panel=earlier)
+    calendar = bt.held_out_calendar(held)
+    forecast = chain._write(fc.evaluate_trend(chain.trend_params, calendar), "held_out_forecast")
+    wide = fc.forecast_wide(forecast, calendar).where(F.col("band") == "yhat")
+    scored = score_wide(wide, chain.scalers, chain.weights)
+    return bt.backtest_errors(held, forecast, scored, bt.last_values(chain.series))
+
+
 # Stand-in stages: deterministic forecasts and a fixed network, checkable by SQL.
 def stored_panel(spark: SparkSession, folder: str) -> DataFrame:
     """The panel written once to a fresh folder, for jobs that read it several times."""

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from ecopanel.operators import catalog, compare, emissions, features, forecast, ingest, panel, panel_stats
-from ecopanel.operators import quality, regressor, trade
+from ecopanel.operators import quality, regressor, revisions, trade
 from ecopanel.plans import models, quality as quality_jobs, reports, streams
 from ecopanel.plans import panel as panel_jobs
 from ecopanel.streaming import feed
@@ -71,6 +71,7 @@ CASES = [
     (streams.stream_feed_hourly_counts, feed.STREAM_FEED_HOURLY_COUNTS_SQL),
     (streams.stream_reporter_last_seen, feed.STREAM_REPORTER_LAST_SEEN_SQL),
     (streams.panel_refresh_from_feed, feed.PANEL_REFRESH_FROM_FEED_SQL),
+    (streams.panel_revisions, revisions.PANEL_REVISIONS_SQL),
 ]
 
 # The panel family also runs on the small tables with planted NULLs, repeats and repeated keys.
@@ -88,7 +89,7 @@ ODD_CASES = {
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, data_dir, job, sql):
     folder = f"{data_dir}/sf0.001"
-    assert_same_rows(job(spark, folder), folder, sql) >= 0
+    assert assert_same_rows(job(spark, folder), folder, sql) > 0
 
 
 @pytest.mark.parametrize("job,sql", [c for c in CASES if c[0] in ODD_CASES], ids=lambda c: getattr(c, "__name__", "sql"))
