@@ -25,7 +25,8 @@ DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKL
 FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
 
 # The named groups inside (dash, gap) repeat a separator; the outermost group closes last and
-# names the kind.
+# names the kind.  A plus sign before a decimal number opens no phone number, unless as many
+# digits follow the point as in numbers written +44.2071234567.
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9][A-Za-z0-9._%+-]*"
     r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
@@ -36,7 +37,8 @@ PATTERNS = {
     "date": r"(?<![\d./-])(?:(?:19|20)\d\d-\d\d-\d\d|\d\d[./]\d\d[./](?:19|20)\d\d)"
     r"(?![\d/-]|\.\d)",
     "ip": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\d|\.\d)",
-    "phone": r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,5}(?:[ .-]?\d{2,5}){1,4}(?!\d)"
+    "phone": r"\+(?!(?:[17]\.\d{1,9}|\d+\.\d{1,6})(?!\d|[.-]\d| \d{2,5}[ -]\d\d))"
+    r"\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,5}(?:[ .-]?\d{2,5}){1,4}(?!\d)"
     r"|(?<!\d)\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)"
     r"|(?<![\d.-])\d{3}(?P<dash>[.-])\d{3}(?P=dash)\d{4}(?![\d-]|\.\d)",
     "national_id": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
@@ -143,8 +145,10 @@ def pseudonym(kind: str, value: str, key: bytes) -> str | None:
         account = permute_text(solid[4:], key, kind)
         return _fill(value, solid[:2] + _iban_check(solid[:2], account) + account)
     if kind == "phone" and value[0] == "+":
-        country = re.match(r"\+(1|7|\d{2})", value)[1]
-        return _fill(value, country + permute_text(solid[len(country) :], key, kind))
+        country = re.match(r"\+(1|7|\d{2})", value)
+        if country is None:
+            return None
+        return _fill(value, country[1] + permute_text(solid[len(country[1]) :], key, kind))
     if kind == "email":
         name, ending = value.rsplit(".", 1)
         return f"{_fill(name, permute_text(''.join(c for c in name if c.isalnum()), key, kind))}.{ending}"

@@ -110,6 +110,13 @@ def test_pseudonyms_keep_their_format(kind, value):
         assert pii.luhn_digit(digits[:-1]) == digits[-1]
 
 
+def test_signed_numbers_are_no_phone_numbers():
+    for text in ("+0.1234", "+3.1415", "+3.14159265", "+5 100 200", "from +1.25 300 to +1.2345 1.3456"):
+        assert pii.pseudonymise(text, KEY) == (text, [])
+    for phone in ("+44.2071234567", "+1.555.123.4567", "+1.555 123 4567"):  # made up for the test
+        assert pii.pseudonymise(phone, KEY)[1] == [("phone", 0, len(phone))]
+
+
 def test_permutation_is_one_to_one():
     assert sorted(pii.permute(i, 1000, KEY, "t") for i in range(1000)) == list(range(1000))
 
