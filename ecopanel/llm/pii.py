@@ -24,7 +24,7 @@ ROUNDS = 8
 DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
 
-# The named groups inside (dash, gap) repeat a separator; the outermost group closes last and
+# The named groups inside (point, gap, dash) repeat a separator; the outermost group closes last and
 # names the kind.  A plus sign before a decimal number opens no phone number, unless as many
 # digits follow the point as in numbers written +44.2071234567.
 PATTERNS = {
@@ -34,16 +34,18 @@ PATTERNS = {
     r"|(?:sk|pk|ghp|gho|xoxb|xoxp)[-_][A-Za-z0-9_-]{16,})(?![A-Za-z0-9])",
     "iban": r"(?<![A-Za-z0-9])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"
     r"(?![A-Za-z0-9])",
-    "date": r"(?<![\d./-])(?:(?:19|20)\d\d-\d\d-\d\d|\d\d[./]\d\d[./](?:19|20)\d\d)"
+    "date": r"(?<![\d./-])(?:(?:19|20)\d\d(?P<point>[./-])\d{1,2}(?P=point)\d{1,2}"
+    r"|\d{1,2}[./-]\d{1,2}[./-](?:19|20)\d\d)"
     r"(?![\d/-]|\.\d)",
     "ip": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\d|\.\d)",
+    "card": r"(?<![\d.])(?:\d{13,19}|\d{4}(?P<gap>[ -])"
+    r"(?:\d{4}(?P=gap)\d{4}(?P=gap)\d{1,7}|\d{6}(?P=gap)\d{4,5}))(?!\d|\.\d)",
     "phone": r"\+(?!(?:[17]\.\d{1,9}|\d+\.\d{1,6})(?!\d|[.-]\d| \d{2,5}[ -]\d\d))"
     r"\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,5}(?:[ .-]?\d{2,5}){1,4}(?!\d)"
     r"|(?<!\d)\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)"
-    r"|(?<![\d.-])\d{3}(?P<dash>[.-])\d{3}(?P=dash)\d{4}(?![\d-]|\.\d)",
+    r"|(?<![\d.-])(?:(?:1[ .-])?\d{3}(?P<dash>[ .-])\d{3}(?P=dash)\d{4}"
+    r"|0\d{2,3} \d{3,4} \d{4}|0\d{4} \d{6}|0\d(?: \d\d){4})(?![\d-]|\.\d)",
     "national_id": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "card": r"(?<![\d.])(?:\d{13,19}|\d{4}(?P<gap>[ -])\d{4}(?P=gap)\d{4}(?P=gap)\d{1,7})"
-    r"(?!\d|\.\d)",
 }
 ANY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
 TELLING = re.compile(r"[0-9@]")
@@ -107,18 +109,24 @@ def _iban_check(country: str, account: str) -> str:
 
 
 def _date(value: str, key: bytes) -> str | None:
-    parts = [int(p) for p in re.split(r"[./-]", value)]
-    orders = ("ymd",) if value[4] == "-" else ("dmy", "mdy") if "/" in value else ("dmy",)
-    for order in orders:
+    """Another date, written alike: a one-digit day or month stays one, and a month-first date
+    can't be read day first."""
+    parts = re.split(r"[./-]", value)
+    for order in ("ymd",) if len(parts[0]) == 4 else ("dmy", "mdy"):
         part = dict(zip(order, parts))
         try:
-            day = date(part["y"], part["m"], part["d"]).toordinal()
+            new = date(int(part["y"]), int(part["m"]), int(part["d"]))
         except ValueError:
             continue
-        moved = FIRST_DAY + permute(day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key, "date")
-        new = date.fromordinal(moved)
-        text = {"y": f"{new.year:04d}", "m": f"{new.month:02d}", "d": f"{new.day:02d}"}
-        return _fill(value, "".join(text[c] for c in order))
+        # Walking the permutation until a date fits keeps it one to one among those that do.
+        while True:
+            day = permute(new.toordinal() - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key, "date")
+            new = date.fromordinal(FIRST_DAY + day)
+            text = {"y": str(new.year)}
+            text |= {c: f"{n:0{len(part[c])}d}" for c, n in (("m", new.month), ("d", new.day))}
+            fits = all(len(text[c]) == len(part[c]) for c in order)
+            if fits and (order != "mdy" or new.day > 12):
+                return _fill(value, "".join(text[c] for c in order))
     return None
 
 

@@ -92,7 +92,16 @@ KEY = b"key made up for the test"
         ("card", "4111 1111 1111 1111"),
         ("card", "9807915762804491"),
         ("iban", "DE89 3704 0044 0532 0130 00"),
+        ("card", "3782 822463 10005"),
         ("date", "1987-02-03"),
+        ("date", "1990/5/3"),
+        ("date", "5/3/1990"),
+        ("date", "5.13.1990"),
+        ("date", "12-05-1990"),
+        ("phone", "555 123 4567"),
+        ("phone", "1-555-123-4567"),
+        ("phone", "020 7123 4567"),
+        ("phone", "01 23 45 67 89"),
         ("national_id", "123-45-6789"),
         ("secret", "04dbebab91ab85687d33eeaaf9ac699e1188f962"),
     ],
@@ -105,7 +114,7 @@ def test_pseudonyms_keep_their_format(kind, value):
     if kind not in ("ip", "secret"):
         shape = lambda v: re.sub(r"\d", "9", re.sub(r"[a-z]", "a", v))
         assert shape(new) == shape(value)
-    if value.startswith("4111"):
+    if value.startswith(("4111", "3782")):
         digits = new.replace(" ", "")
         assert pii.luhn_digit(digits[:-1]) == digits[-1]
 
@@ -126,7 +135,7 @@ def test_texts_without_personal_data_and_other_columns_stay(spark, docs):
     assert Counter((r.doc_id, r.text, r.n_words) for r in new) == Counter(
         (r.doc_id, r.text, r.n_words) for r in docs.collect()
     )
-    for text in ("Version 2.0.1.", "999.1.1.1", "in 1999, 20 of 300", "2021-13-45"):
+    for text in ("Version 2.0.1.", "999.1.1.1", "in 1999, 20 of 300", "2021-13-45", "13/13/1990", "31-2-2001"):
         assert pii.pseudonymise(text, KEY) == (text, [])
 
 
