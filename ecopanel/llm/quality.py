@@ -15,7 +15,8 @@ WINDOW = 8
 # Characters that decorate or separate rather than punctuate prose, and shouted runs.
 NOISE = r"[#*$%&|<>=~^_\\{}]|[!?]{2,}"
 TERMINAL = r"""[.!?:;,…。！？؟।][\s"'”’»)\]]*$"""
-NAVIGATION = r"(^|\s)[|»›•·>](\s|$)"
+SEPARATORS = "|»›•·>"
+NAVIGATION = rf"(^|\s)[{SEPARATORS}](\s|$)"
 BOILERPLATE = (
     "all rights reserved",
     "click here",
@@ -95,12 +96,10 @@ def _line_passes(line: Column) -> Column:
 
     size = F.length(line)
     decoration = size - F.length(F.regexp_replace(line, NOISE, ""))
+    separators = size - F.length(F.translate(line, SEPARATORS, ""))
     fails = (
-        _let(
-            decoration,
-            lambda n: (n * 10 > size)
-            | ((n >= 3) & (F.regexp_count(line, F.lit(NAVIGATION)) >= 3)),
-        )
+        (decoration * 10 > size)
+        | ((separators >= 3) & (F.regexp_count(line, F.lit(NAVIGATION)) >= 3))
         | (
             (size < 60)
             & (F.size(F.split(F.trim(line), SPACE)) < 4)

@@ -68,6 +68,14 @@ def test_navigation_line_goes_and_prose_stays(spark):
     assert row.text == prose and row.lang == "en"
 
 
+@pytest.mark.parametrize("separator", "|»›•·>")
+def test_every_separator_makes_a_navigation_line(spark, separator):
+    prose = " ".join(f"word{i}" for i in range(40)) + "."
+    menu = f" {separator} ".join(["Home page", "Shop for everyone", "Shoes and boots", "Men and boys"])
+    df = spark.createDataFrame([(1, f"{menu}\n{prose}")], "doc_id long, text string")
+    assert quality.keep_good_documents(df).first().text == prose
+
+
 def test_bpe_equals_whole_text_encoding_and_decodes_back(spark, docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     whole = tiktoken.Encoding(
