@@ -9,6 +9,7 @@ Around a trigger lie all runs that contain it: its *context*.  Documents with eq
 share all of its runs, and one shuffle of hashes settles those.  What remains are contexts
 that are alike at the trigger but differ around it, the edges of shared passages; only these
 are fetched from the texts and compared symbol by symbol, by the operator's own index.
+Where too many of them meet for one task's memory, their runs are compared by hash instead.
 """
 
 from __future__ import annotations
@@ -21,12 +22,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ecopanel.llm.arrays import run_starts, whole_groups
+from ecopanel.llm.arrays import bounded_groups, run_starts
 from ecopanel.llm.storage import written
 from ecopanel.session import ship_package
 
 BASE = 0x9E3779B97F4A7C55
 CHUNK = 1_000_000
+# How many pieces of contexts under one key are compared in memory.
+KEY_PIECES = 20_000
 LAST_ID = (1 << 63) - 1
 KEYS_SQL = "anchor long, context long, id long, loc long"
 
@@ -133,8 +136,33 @@ def _keys(symbols: Symbols, trigger: int, length: int):
     return find
 
 
+def _runs(table: pa.Table, unit: type, length: int) -> pa.Table:
+    """All runs of ``length`` symbols in pieces sorted by id, as (id, loc, start, end, run).
+
+    ``run`` is the run's hash, or null where a smaller id of the same table has the run too:
+    then it is known to be repeated.
+    """
+    data = table["data"].to_pylist()
+    sizes = np.array([len(d) for d in data], np.int64) // np.dtype(unit).itemsize
+    values = np.frombuffer(b"".join(data), unit).astype(np.uint64) + np.uint64(1)
+    piece = np.repeat(np.arange(len(data)), sizes)
+    at = np.flatnonzero(piece[: max(0, len(piece) - length + 1)] == piece[length - 1 :])
+    hashes = Rolling(values).all_of(length)[at] if len(at) else np.empty(0, np.uint64)
+    piece = piece[at]
+    ids = table["id"].to_numpy()[piece]
+    start = table["start"].to_numpy()[piece] + at - (np.cumsum(sizes) - sizes)[piece]
+    order = np.argsort(hashes, kind="stable")
+    starts = run_starts(hashes[order])
+    known = np.empty(len(order), bool)
+    known[order] = ids[order] > np.repeat(ids[order][starts], np.diff(np.append(starts, len(order))))
+    columns = [ids, table["loc"].to_numpy()[piece], start, start + length]
+    return pa.table(
+        [*columns, pa.array(hashes.view(np.int64), mask=known)], ["id", "loc", "start", "end", "run"]
+    )
+
+
 def repeated_spans(
-    docs: DataFrame, symbols: Symbols, trigger: int, length: int, resolve, deal
+    docs: DataFrame, symbols: Symbols, trigger: int, length: int, resolve, deal, unit: type
 ) -> DataFrame:
     """``docs`` (columns doc_id and text) with ``spans``, an array of (start, end) in symbols:
     together they cover exactly the runs of ``length`` symbols that also start in a document
@@ -142,15 +170,18 @@ def repeated_spans(
 
     ``deal(text, triggers)`` gets a text's triggers (anchor, place, loc) whose contexts must be
     compared and yields (key, loc, start, data): pieces of the contexts, as bytes, each with
-    a key under which all pieces that hold an equal run meet.
+    a key under which all pieces that hold an equal run meet.  ``unit`` is the NumPy type of
+    one symbol in them.
     ``resolve(table)`` gets the pieces (anchor, id, loc, start, data) sorted by anchor (their
     key) and id, whole keys at a time, and returns a table of (id, loc, start, end) of runs
-    that a piece of a smaller id has too.
+    that a piece of a smaller id has too.  Keys with more than KEY_PIECES pieces don't get
+    there: the smallest id of each of their runs is found by a shuffle.
 
     A null text is empty.  A null doc_id counts as larger than all others.  Rows that share
     an id are told apart by their texts and never count as earlier than each other.
     """
     ship_package(docs.sparkSession)
+    most = KEY_PIECES
     text = F.coalesce("text", F.lit(""))
     keyed = docs.select(
         F.col("doc_id").cast("long"),
@@ -202,17 +233,29 @@ def repeated_spans(
             )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "anchor"):
-            yield from resolve(table).to_batches()
+        for table, whole in bounded_groups(batches, "anchor", most):
+            if whole:
+                found = resolve(table)
+                found = found.append_column("run", pa.nulls(len(found), pa.int64()))
+            else:
+                found = _runs(table, unit, length)
+            yield from found.to_batches()
 
     edges = found.filter("not settled").select("id", tag, place.alias("place"), "loc", "anchor")
-    shared = (
+    compared = written(
         with_lists(edges, "place", "loc", "anchor")
         .mapInArrow(contexts, "anchor long, id long, loc long, start long, data binary")
         .repartition("anchor")
         .sortWithinPartitions("anchor", "id")
-        .mapInArrow(compare, "id long, loc long, start long, end long")
-        .select("id", tag, "start", "end")
+        .mapInArrow(compare, "id long, loc long, start long, end long, run long")
+        .select("id", tag, "start", "end", "run"),
+        "passage-runs",
+    )
+    undecided = compared.filter("run is not null")
+    first = undecided.groupBy("run").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+    later = undecided.join(first.filter("first < last"), "run").filter("first < id")
+    shared = compared.filter("run is null").drop("run").unionByName(
+        later.select("id", "tag", "start", "end")
     )
     return with_lists(settled.unionByName(shared), "start", "end").select("doc_id", "text", "spans")
 

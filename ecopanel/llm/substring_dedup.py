@@ -161,9 +161,8 @@ def remove_repeated_words(docs: DataFrame, window: int = 13) -> DataFrame:
     count as earlier than each other.  Other columns are ignored.
     """
     trigger = min(TRIGGER_WORDS, window)
-    spans = repeated_spans(
-        docs, word_values, trigger, window, _match_earlier(window), _halves(trigger, window)
-    )
+    match, deal = _match_earlier(window), _halves(trigger, window)
+    spans = repeated_spans(docs, word_values, trigger, window, match, deal, np.uint64)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -85,9 +85,8 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
     columns are ignored.
     """
     trigger = min(TRIGGER_BYTES, length)
-    spans = repeated_spans(
-        docs, byte_values, trigger, length, _match_earlier(length), _whole_contexts(trigger, length)
-    )
+    match, deal = _match_earlier(length), _whole_contexts(trigger, length)
+    spans = repeated_spans(docs, byte_values, trigger, length, match, deal, np.uint8)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -3,12 +3,13 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from ecopanel.llm import mixing, neighbours, simhash, substring_dedup, suffix_dedup, toxicity
+from ecopanel.llm import arrays, mixing, neighbours, passages, simhash, substring_dedup, suffix_dedup, toxicity
 from ecopanel.llm.components import connected_components
 from ecopanel.llm.storage import written
 
@@ -73,6 +74,37 @@ def test_common_phrase_in_many_surroundings(spark):
     assert sorted(((r.doc_id, r.n_words, r.n_removed, r.kept_text.encode().split()) for r in got), key=str) == want
 
 
+def test_passage_shared_by_more_documents_than_fit_one_task(spark, monkeypatch):
+    """Made-up texts with one licence line each, beside other words in every text."""
+    monkeypatch.setattr(passages, "KEY_PIECES", 40)
+    batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(batch)
+    rng = random.Random(4)
+    few = lambda: " ".join(f"w{rng.randint(0, 9)}" for _ in range(15))
+    line = "this made up text may be copied and changed by anyone who names its first author here"
+    rows = [(i // 2, f"{few()} {line} {few()}", "a", "b", None) for i in range(600)]
+    docs = spark.createDataFrame(rows, SCHEMA).repartition(3)
+    try:
+        spark.conf.set(batch, 25)
+        words = substring_dedup.remove_repeated_words(docs).collect()
+        data = suffix_dedup.remove_repeated_bytes(docs).collect()
+    finally:
+        spark.conf.set(batch, before)
+    got = sorted(((r.doc_id, r.n_words, r.n_removed, r.kept_text.encode().split()) for r in words), key=str)
+    assert got == remains(rows, bytes.split, 13)
+    got = sorted(((r.doc_id, r.n_bytes, r.n_removed, list(r.kept)) for r in data), key=str)
+    assert got == remains(rows, list, 50)
+
+
+def test_large_groups_come_in_bounded_tables():
+    keys = np.sort(np.random.default_rng(1).choice([1, 2, 3, 4, 5, 6], 2000, p=[0.01, 0.6, 0.01, 0.01, 0.36, 0.01]))
+    table = pa.table({"key": keys, "at": np.arange(2000)})
+    got = list(arrays.bounded_groups(iter(table.to_batches(max_chunksize=30)), "key", 100))
+    assert pa.concat_tables([t for t, _ in got]).equals(table) and max(len(t) for t, _ in got) <= 130
+    assert {k for t, whole in got if not whole for k in t["key"].to_pylist()} == {2, 5}
+    assert not {2, 5} & {k for t, whole in got if whole for k in t["key"].to_pylist()}
+
+
 def test_near_duplicates_equal_brute_force(spark, corpus):
     docs = spark.createDataFrame(corpus, SCHEMA)
     got = simhash.near_duplicates(docs).collect()
