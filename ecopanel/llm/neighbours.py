@@ -23,6 +23,7 @@ BRANCHES = 8
 SAMPLE_VALUES = 4_000_000
 LEAF_ROWS = 250
 PART_ROWS = 20_000
+QUERY_ROWS = 20_000
 TIE = 1e-9
 
 
@@ -150,6 +151,29 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def dealt(asked: DataFrame, placed: DataFrame, n_queries: int) -> tuple[DataFrame, DataFrame]:
+    """Queries and vectors of each branch, dealt into groups (branch, part, block) that hold
+    about PART_ROWS vectors and QUERY_ROWS queries at most.
+
+    Each query meets every part of its branches once, and each vector every block.
+    """
+    blocks = max(1, -(-n_queries // QUERY_ROWS))
+    parts = F.broadcast(
+        placed.groupBy("branch").agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias("parts"))
+    )
+    questions = (
+        asked.join(parts, "branch")
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .withColumn("block", F.pmod(F.xxhash64("query_id", "query"), F.lit(blocks)).cast("int"))
+    )
+    members = (
+        placed.join(parts, "branch")
+        .withColumn("part", F.pmod(F.xxhash64("embedding"), F.col("parts")).cast("int"))
+        .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    )
+    return questions.drop("parts"), members.drop("parts")
+
+
 def nearest_neighbours(
     vectors: DataFrame, queries: Column, k: int = 5, recall: float = 0.97
 ) -> DataFrame:
@@ -192,6 +216,12 @@ def nearest_neighbours(
     tree = fit_tree(fitted, LEAF_ROWS * len(fitted) / shape["count"])
     visits = calibrated_visits(tree, fitted, k, recall)
     branch = tree.branches()
+    # Each leaf's number within its branch, and how many leaves a branch has.
+    within, n_leaves = np.zeros(len(branch), np.int32), np.zeros(len(branch), np.int32)
+    for node, children in enumerate(tree.children):
+        if not children:
+            within[node] = n_leaves[branch[node]]
+            n_leaves[branch[node]] += 1
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -203,37 +233,38 @@ def nearest_neighbours(
                 )
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row per query and branch, with one bit for each of the branch's leaves."""
         for batch in batches:
-            if batch.num_rows:
-                leaves = [tree.best_leaves(q, visits) for q in _unit(_matrix(batch["query"]))]
-                branches = [np.unique(branch[found]) for found in leaves]
-                lists = [pa.array(x, pa.list_(pa.int32())) for x in (leaves, branches)]
-                yield pa.RecordBatch.from_arrays(
-                    [*batch.columns, *lists], names=[*batch.schema.names, "leaves", "branches"]
-                )
+            rows, tops, visited = [], [], []
+            for row, query in enumerate(_unit(_matrix(batch["query"])) if batch.num_rows else []):
+                leaves = np.array(tree.best_leaves(query, visits))
+                for top in np.unique(branch[leaves]):
+                    open_ = np.zeros(n_leaves[top], bool)
+                    open_[within[leaves[branch[leaves] == top]]] = True
+                    rows.append(row)
+                    tops.append(top)
+                    visited.append(np.packbits(open_).tobytes())
+            yield pa.RecordBatch.from_arrays(
+                [
+                    *batch.take(pa.array(rows, pa.int64())).columns,
+                    pa.array(tops, pa.int32()),
+                    pa.array(visited, pa.binary()),
+                ],
+                names=[*batch.schema.names, "branch", "visited"],
+            )
 
     placed = written(
         held.mapInArrow(place, "branch int, leaf int, embedding array<double>, ids array<long>"),
         "leaves",
     )
-    # A query's leaves are searched branch by branch, so that each branch answers once.  One
-    # with many rows is dealt into parts, and its queries go to each of them.
-    parts = placed.groupBy("branch").agg(
-        F.ceil(F.count("*") / PART_ROWS).cast("int").alias("parts")
-    )
-    members = placed.join(F.broadcast(parts), "branch").withColumn(
-        "part", F.pmod(F.xxhash64("embedding"), F.col("parts")).cast("int")
+    # A query's leaves are searched branch by branch, so that each branch answers once.
+    asked = usable.filter(queries & (F.size("embedding") == shape["n"])).select(
+        F.col("vec_id").alias("query_id"), F.col("embedding").alias("query")
     )
-    asked = (
-        usable.filter(queries & (F.size("embedding") == shape["n"]))
-        .select(F.col("vec_id").alias("query_id"), F.col("embedding").alias("query"))
-        .mapInArrow(
-            walk, "query_id long, query array<double>, leaves array<int>, branches array<int>"
-        )
-        .withColumn("branch", F.explode("branches"))
-        .join(F.broadcast(parts), "branch")
-        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    walked = asked.mapInArrow(
+        walk, "query_id long, query array<double>, branch int, visited binary"
     )
+    questions, members = dealt(walked, placed, asked.count())
 
     def compare(questions: pa.Table, rows: pa.Table) -> pa.Table:
         names = ["query_id", "vec_id", "score"]
@@ -243,11 +274,9 @@ def nearest_neighbours(
             ids = rows["ids"].to_pylist()
             norm = np.sqrt((v * v).sum(axis=1))
             unit = _unit(v)
-            leaf, visited = rows["leaf"].to_numpy(), questions["leaves"].to_pylist()
-            for one, query_id, leaves in zip(q, questions["query_id"].to_pylist(), visited):
-                open_ = np.zeros(len(branch), bool)
-                open_[leaves] = True
-                inside = np.flatnonzero(open_[leaf])
+            leaf, visited = within[rows["leaf"].to_numpy()], questions["visited"].to_pylist()
+            for one, query_id, bits in zip(q, questions["query_id"].to_pylist(), visited):
+                inside = np.flatnonzero(np.unpackbits(np.frombuffer(bits, np.uint8))[leaf])
                 if not len(inside):
                     continue
                 rough = unit[inside] @ (one / np.linalg.norm(one))
@@ -268,11 +297,8 @@ def nearest_neighbours(
 
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
-        asked.select("branch", "part", "query_id", "query", "leaves")
-        .groupBy("branch", "part")
-        .cogroup(
-            members.select("branch", "part", "leaf", "embedding", "ids").groupBy("branch", "part")
-        )
+        questions.groupBy("branch", "part", "block")
+        .cogroup(members.groupBy("branch", "part", "block"))
         .applyInArrow(compare, "query_id long, vec_id long, score double")
         .withColumn("rank", F.row_number().over(best))
         .filter(F.col("rank") <= k)

@@ -184,6 +184,22 @@ def test_neighbours_find_the_nearest(spark):
     assert neighbours.nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_many_queries_are_dealt_into_bounded_groups(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "PART_ROWS", 300)
+    rng = np.random.default_rng(6)
+    rows = [(i, v.tolist()) for i, v in enumerate(rng.normal(size=(1200, 8)))]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    search = lambda: sorted(map(tuple, neighbours.nearest_neighbours(table, F.col("vec_id") % 2 == 0).collect()))
+    whole = search()
+    monkeypatch.setattr(neighbours, "QUERY_ROWS", 100)
+    assert search() == whole and len(whole) == 600 * 5
+    asked = table.select(F.col("vec_id").alias("query_id"), F.col("embedding").alias("query"), F.lit(0).alias("branch"))
+    sides = neighbours.dealt(asked, table.withColumn("branch", F.lit(0)), len(rows))
+    for side, most, copies in zip(sides, (100, 300), (4, 12)):
+        sizes = [r["count"] for r in side.groupBy("branch", "part", "block").count().collect()]
+        assert len(sizes) == 48 and max(sizes) < 1.5 * most and sum(sizes) == copies * len(rows)
+
+
 def test_toxicity_on_held_out_texts(spark):
     # Harmless made-up words stand for toxic ones.
     rng = random.Random(11)
