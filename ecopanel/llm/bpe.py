@@ -187,7 +187,8 @@ def _blocks(buckets: int, vocabulary: bool):
         rank[order] = np.arange(len(order), dtype=np.int32)
         sequence = _pack(rank[merged.indices.to_numpy()][np.concatenate(numbers)])
         doc_ids = batch["doc_id"].to_pylist()
-        digest = hashlib.blake2b(sequence + repr(doc_ids).encode(), digest_size=8).digest()
+        content = sequence + repr((doc_ids, distinct.to_pylist())).encode()
+        digest = hashlib.blake2b(content, digest_size=8).digest()
         block = int.from_bytes(digest, "little", signed=True)
         if not vocabulary:
             row = [[block], [sequence], [doc_ids], [np.concatenate(counts).tolist()]]

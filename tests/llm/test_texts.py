@@ -88,6 +88,13 @@ def test_bpe_equals_whole_text_encoding_and_decodes_back(spark, docs):
     assert bpe.encode(docs.limit(0), path).count() == 0
 
 
+def test_bpe_keeps_one_word_texts_of_one_id_apart(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    one, two = (spark.createDataFrame([(1, t)], "doc_id long, text string").coalesce(1) for t in ("river", "bank"))
+    got = bpe.decode(bpe.encode(one.union(two), path), path).collect()
+    assert sorted(bytes(r.decoded) for r in got) == [b"bank", b"river"]
+
+
 KEY = b"key made up for the test"
 
 
