@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from ecopanel.llm import (
     bpe,
+    centroids,
+    language,
     mixing,
     neighbours,
     pii,
@@ -108,3 +110,28 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("score") >= 0.7).cast("int").alias("predicted"),
         "spans",
     )
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every vector, with the sums of distances and its centroid's digest."""
+    found = centroids.cluster_vectors(table(spark, folder, "embeddings"))
+    about = [
+        (number, found.inertia[number], sum(found.inertia), centroids.centroid_digest(centroid))
+        for number, centroid in enumerate(found.centroids)
+    ]
+    clusters = spark.createDataFrame(
+        about, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string"
+    )
+    return found.members.join(F.broadcast(clusters), "cluster").select(
+        F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, by a model that never saw a fifth of them."""
+    docs = table(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    model = language.fit(docs.filter(~held_out & F.col("lang").isNotNull()))
+    return language.identify(docs.drop("lang"), model).select(
+        "doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), "score"
+    )
