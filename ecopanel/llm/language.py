@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 import re
 import unicodedata
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -28,15 +28,17 @@ UNKNOWN = "und"
 
 # Share that a language gets of what it was never seen with.
 LEAST_SHARE = 1e-6
-# Distinct words that a task counts before it passes them on, and scores that it remembers.
+# Distinct words that a task counts before it passes them on.
 HELD = 200_000
 
 
 def words(text: str) -> list[str]:
     """The words of a text in lower case, letters only."""
     found = RUN.findall(unicodedata.normalize("NFC", text).lower())
+    if not found or "".join(found).isalpha():
+        return found
     # A run may hold characters like superscripts, which are neither digits nor letters.
-    kept = [w if w.isalpha() else "".join(c for c in w if c.isalpha()) for w in found]
+    kept = ["".join(c for c in w if c.isalpha()) for w in found]
     return [w for w in kept if w]
 
 
@@ -48,46 +50,60 @@ def pieces(word: str, n: int) -> list[str]:
 
 @dataclass
 class LanguageModel:
-    """Languages, their log share of the training texts, and the log frequencies of known
-    words and n-grams per language."""
+    """Languages, their log share of the training words, and the log frequencies per language
+    (a row of ``logs``) of known words and n-grams."""
 
     languages: list[str]
     prior: np.ndarray
-    words: dict[str, np.ndarray]
-    pieces: dict[str, np.ndarray]
-
-    def weigh(self, word: str) -> np.ndarray:
-        """Log frequency of a word per language, or of its longest known n-grams on average."""
-        known = self.words.get(word)
-        if known is not None:
-            return known
-        for n in range(LONGEST, 0, -1):
-            found = [self.pieces[p] for p in pieces(word, n) if p in self.pieces]
-            if found:
-                return np.mean(found, axis=0)
-        return np.zeros(len(self.languages))
+    words: dict[str, int]
+    pieces: dict[str, int]
+    logs: np.ndarray
+
+    def weigh(self, text: str) -> np.ndarray | None:
+        """Log likelihood of a text in each language, or None if it has no letter.
+
+        An unknown word weighs as much as its longest known n-grams do on average.
+        """
+        counts = Counter(words(text))
+        if not counts:
+            return None
+        rows: list[int] = []
+        weights: list[float] = []
+        for word, times in counts.items():
+            row = self.words.get(word)
+            if row is not None:
+                rows.append(row)
+                weights.append(times)
+                continue
+            for n in range(LONGEST, 0, -1):
+                found = [self.pieces[p] for p in pieces(word, n) if p in self.pieces]
+                if found:
+                    rows += found
+                    weights += [times / len(found)] * len(found)
+                    break
+        return self.prior + np.array(weights) @ self.logs[np.array(rows, int)]
 
 
 def _word_counts(labelled: DataFrame) -> DataFrame:
     """How often each language's texts hold each word; each task adds up before it shuffles."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: Counter = Counter()
+        held: defaultdict[str, Counter] = defaultdict(Counter)
 
-        def flushed() -> pa.RecordBatch:
-            languages, found = zip(*held) if held else ([], [])
-            columns = [pa.array(languages, pa.string()), pa.array(found, pa.string()), pa.array(held.values(), pa.int64())]
-            return pa.RecordBatch.from_arrays(columns, ["lang", "word", "n"])
+        def flushed(language: str) -> pa.RecordBatch:
+            found = held.pop(language)
+            columns = [[language] * len(found), list(found), list(found.values())]
+            return pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.int64()))], ["lang", "word", "n"]
+            )
 
         for batch in batches:
             for at in range(batch.num_rows):
-                language, text = batch["lang"][at].as_py(), batch["text"][at].as_py()
-                for word, n in Counter(words(text)).items():
-                    held[language, word] += n
-                if len(held) > HELD:
-                    yield flushed()
-                    held.clear()
-        yield flushed()
+                language = batch["lang"][at].as_py()
+                held[language].update(words(batch["text"][at].as_py()))
+                if sum(map(len, held.values())) > HELD:
+                    yield from map(flushed, list(held))
+        yield from map(flushed, list(held))
 
     rows = labelled.filter("lang is not null and text is not null").select("lang", "text")
     counted = rows.mapInArrow(count, "lang string, word string, n long")
@@ -95,12 +111,21 @@ def _word_counts(labelled: DataFrame) -> DataFrame:
 
 
 def _most_frequent(counts: DataFrame, key: str, size: int) -> tuple[dict[str, int], dict[str, dict[str, float]]]:
-    """Each language's total, and the ``size`` largest shares of ``key`` in a language."""
+    """Each language's total, and at most ``size`` shares of ``key`` in a language, the largest.
+
+    Shares are taken by levels of about equal size, so no more than the result is sorted or sent.
+    """
     totals = {r["lang"]: r["n"] for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
     total = counts.sparkSession.createDataFrame(list(totals.items()), "lang string, total long")
     shares = counts.join(F.broadcast(total), "lang").select(key, "lang", (F.col("n") / F.col("total")).alias("share"))
+    shares = shares.withColumn("level", F.floor(-16 * F.log2("share")))
+    least, room = -1, size
+    for level, n in sorted(tuple(r) for r in shares.groupBy("level").count().collect()):
+        if n > room:
+            break
+        least, room = level, room - n
     found: dict[str, dict[str, float]] = {}
-    for r in shares.orderBy(F.desc("share"), key, "lang").limit(size).collect():
+    for r in shares.filter(F.col("level") <= least).collect():
         found.setdefault(r[key], {})[r["lang"]] = r["share"]
     return totals, found
 
@@ -108,30 +133,34 @@ def _most_frequent(counts: DataFrame, key: str, size: int) -> tuple[dict[str, in
 def fit(labelled: DataFrame, size: int = 100_000) -> LanguageModel:
     """Learn from all rows of ``labelled`` (text and lang) that have both.
 
-    Counts cover every word of every text.  The model keeps the ``size`` largest shares that a
-    word has in a language, and as many of n-grams; other words are judged by their n-grams.
+    Counts cover every word of every text.  The model keeps up to ``size`` of the largest
+    shares that a word has in a language, and as many of n-grams; other words are judged by
+    their n-grams.
     N-grams are counted once per distinct word, as unknown words are like rare ones.
     """
     ship_package(labelled.sparkSession)
     counts = _word_counts(labelled).persist()
+    marked = F.concat(F.lit("<"), "word", F.lit(">"))
+    grams = [
+        F.transform(F.sequence(F.lit(1), F.length(marked) - (n - 1)), lambda i, n=n: F.substring(marked, i, F.lit(n)))
+        for n in range(1, LONGEST + 1)
+    ]
+    exploded = counts.select("lang", F.explode(F.flatten(F.array(*grams))).alias("piece"))
+    by_piece = exploded.filter(~F.col("piece").isin("<", ">")).groupBy("lang", "piece").agg(F.count("*").alias("n")).persist()
     try:
         totals, frequent = _most_frequent(counts, "word", size)
-        marked = F.concat(F.lit("<"), "word", F.lit(">"))
-        grams = [
-            F.transform(F.sequence(F.lit(1), F.length(marked) - (n - 1)), lambda i, n=n: F.substring(marked, i, F.lit(n)))
-            for n in range(1, LONGEST + 1)
-        ]
-        exploded = counts.select("lang", F.explode(F.flatten(F.array(*grams))).alias("piece"))
-        exploded = exploded.filter(~F.col("piece").isin("<", ">"))
-        by_piece = exploded.groupBy("lang", "piece").agg(F.count("*").alias("n"))
         _, common = _most_frequent(by_piece, "piece", size)
     finally:
+        by_piece.unpersist()
         counts.unpersist()
     languages = sorted(totals)
-    logs = lambda shares: np.log([shares.get(name, 0.0) + LEAST_SHARE for name in languages])
-    prior = np.log([totals[name] for name in languages]) - math.log(sum(totals.values())) if totals else np.zeros(0)
+    shares = [[s.get(name, 0.0) for name in languages] for s in (*frequent.values(), *common.values())]
     return LanguageModel(
-        languages, prior, {w: logs(s) for w, s in frequent.items()}, {p: logs(s) for p, s in common.items()}
+        languages,
+        np.log([totals[name] for name in languages]) - math.log(sum(totals.values()) or 1),
+        {word: row for row, word in enumerate(frequent)},
+        {piece: len(frequent) + row for row, piece in enumerate(common)},
+        np.log(np.array(shares).reshape(len(shares), len(languages)) + LEAST_SHARE),
     )
 
 
@@ -149,22 +178,13 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        weights: dict[str, np.ndarray] = {}
         for batch in batches:
             found: list[tuple[str, float]] = []
             for at in range(batch.num_rows):
-                counts = Counter(words(batch["text"][at].as_py() or ""))
-                if not counts or not model.languages:
+                total = model.weigh(batch["text"][at].as_py() or "") if model.languages else None
+                if total is None:
                     found.append((UNKNOWN, 0.0))
                     continue
-                total = model.prior.copy()
-                for word, n in counts.items():
-                    weight = weights.get(word)
-                    if weight is None:
-                        weight = weights[word] = model.weigh(word)
-                    total += n * weight
-                if len(weights) > HELD:
-                    weights.clear()
                 best = int(total.argmax())
                 found.append((model.languages[best], float(1 / np.exp(total - total[best]).sum())))
             languages, scores = zip(*found) if found else ([], [])

@@ -44,7 +44,7 @@ def test_unknown_words_fall_back_to_shorter_pieces(model):
     best = lambda word: model.languages[int(model.weigh(word).argmax())]
     assert best("shöshöshöshöshö") == "xb"
     assert best("жzzzzж") == "xc"
-    assert not model.weigh("qqq").any()
+    assert (model.weigh("qqq") == model.prior).all()
 
 
 def test_odd_texts(spark, model):
