@@ -6,7 +6,9 @@ position), so the design grows with the panel without any group being gathered w
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ecopanel.functions.names import MEASURES, features_of
@@ -22,7 +24,7 @@ def feature_names_by_target():
     )
 
 
-def leave_one_out_design(panel: DataFrame) -> DataFrame:
+def leave_one_out_design(panel: DataFrame, keys: Sequence[str] = ("country", "year")) -> DataFrame:
     """Eight rows per panel row: each measure once as label, the other seven as features."""
     entries = F.array(
         *[
@@ -34,9 +36,7 @@ def leave_one_out_design(panel: DataFrame) -> DataFrame:
             for t in MEASURES
         ]
     )
-    return panel.select("country", "year", F.inline(entries)).select(
-        "target", "country", "year", "label", "features"
-    )
+    return panel.select(*keys, F.inline(entries)).select("target", *keys, "label", "features")
 
 
 def complete_rows(design: DataFrame) -> DataFrame:
@@ -44,9 +44,9 @@ def complete_rows(design: DataFrame) -> DataFrame:
     return design.where(F.col("label").isNotNull() & F.forall("features", lambda x: x.isNotNull()))
 
 
-def split_bucket(seed: int = SPLIT_SEED):
+def split_bucket(seed: int | Column = SPLIT_SEED):
     """md5 of 'seed|target|country|year', first eight hex digits as an unsigned integer, mod 100."""
-    key = F.concat_ws("|", F.lit(str(seed)), F.col("target"), F.col("country"), F.col("year").cast("string"))
+    key = F.concat_ws("|", F.lit(seed).cast("string"), F.col("target"), F.col("country"), F.col("year").cast("string"))
     return F.pmod(F.conv(F.substring(F.md5(key), 1, 8), 16, 10).cast("bigint"), F.lit(100)).cast("int")
 
 
@@ -54,7 +54,7 @@ def split_name(bucket):
     return F.when(bucket < 80, F.lit("train")).when(bucket < 96, F.lit("test")).otherwise(F.lit("val"))
 
 
-def with_split(design: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
+def with_split(design: DataFrame, seed: int | Column = SPLIT_SEED) -> DataFrame:
     """Complete design rows with their ``bucket`` and ``split`` (train 80, test 16, val 4)."""
     return complete_rows(design).withColumn("bucket", split_bucket(seed)).withColumn(
         "split", split_name(F.col("bucket"))
@@ -65,14 +65,17 @@ def split_rows(design: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
     return with_split(design, seed).select("target", "country", "year", "bucket", "split")
 
 
-def scaler_fit(split_design: DataFrame) -> DataFrame:
-    """Per target and feature position: training mean and population deviation (1 if 0)."""
+def scaler_fit(split_design: DataFrame, by: Sequence[str] = ("target",)) -> DataFrame:
+    """Per model and feature position: training mean and population deviation (1 if 0).
+
+    ``by`` names the columns that tell models apart, ``target`` among them.
+    """
     train = split_design.where(F.col("split") == "train")
-    per_pos = train.select("target", F.posexplode("features").alias("pos", "x")).groupBy("target", "pos").agg(
+    per_pos = train.select(*by, F.posexplode("features").alias("pos", "x")).groupBy(*by, "pos").agg(
         F.avg("x").alias("mean"), F.stddev_pop("x").alias("_sd")
     )
     return per_pos.select(
-        "target",
+        *by,
         F.col("pos").cast("int").alias("pos"),
         F.element_at(F.element_at(feature_names_by_target(), F.col("target")), F.col("pos") + 1).alias("feature"),
         "mean",
@@ -80,24 +83,32 @@ def scaler_fit(split_design: DataFrame) -> DataFrame:
     )
 
 
-def scaler_arrays(scalers: DataFrame) -> DataFrame:
-    """One row per target with ``means`` and ``scales`` arrays in feature order."""
-    return scalers.groupBy("target").agg(
+def scaler_arrays(scalers: DataFrame, by: Sequence[str] = ("target",)) -> DataFrame:
+    """One row per model with ``means`` and ``scales`` arrays in feature order."""
+    return scalers.groupBy(*by).agg(
         F.array_sort(F.collect_list(F.struct("pos", "mean", "scale"))).alias("_s")
     ).select(
-        "target",
+        *by,
         F.transform("_s", lambda s: s["mean"]).alias("means"),
         F.transform("_s", lambda s: s["scale"]).alias("scales"),
     )
 
 
-def standardise(df: DataFrame, scalers: DataFrame, features: str = "features", out: str = "scaled") -> DataFrame:
-    """Add ``out``: each feature minus its target's training mean, over its scale.
+def standardise(
+    df: DataFrame,
+    scalers: DataFrame,
+    features: str = "features",
+    out: str = "scaled",
+    by: Sequence[str] = ("target",),
+) -> DataFrame:
+    """Add ``out``: each feature minus its model's training mean, over its scale.
 
-    The scaler table has at most eight targets of seven positions, so it is broadcast.
-    Rows whose target has no scaler get NULL.
+    With one model per target the scaler table has at most eight targets of seven positions,
+    so it is broadcast.  Rows whose model has no scaler get NULL.
     """
-    arrays = F.broadcast(scaler_arrays(scalers))
+    arrays = scaler_arrays(scalers, by)
+    if list(by) == ["target"]:
+        arrays = F.broadcast(arrays)
     scaled = F.when(
         F.col("means").isNotNull(),
         F.transform(
@@ -105,7 +116,7 @@ def standardise(df: DataFrame, scalers: DataFrame, features: str = "features", o
             lambda x, i: (x - F.element_at("means", i + 1)) / F.element_at("scales", i + 1),
         ),
     )
-    return df.join(arrays, "target", "left").withColumn(out, scaled).drop("means", "scales")
+    return df.join(arrays, list(by), "left").withColumn(out, scaled).drop("means", "scales")
 
 
 def scaler_apply(split_design: DataFrame, scalers: DataFrame) -> DataFrame:

@@ -11,11 +11,11 @@ add up to plain mini-batch training.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence, Set
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -98,9 +98,11 @@ WIDTH = len(MEASURES) - 1
 INPUTS = [f"_x{i}" for i in range(WIDTH)]
 
 
-def _scaled_inputs(df: DataFrame, scalers: DataFrame, keep: list[str], features: str = "features") -> DataFrame:
+def scaled_inputs(
+    df: DataFrame, scalers: DataFrame, keep: list[str], features: str = "features", by: Sequence[str] = ("target",)
+) -> DataFrame:
     """The columns ``keep`` and the standardised features as one double column each."""
-    return standardise(df, scalers, features=features, out="_scaled").select(
+    return standardise(df, scalers, features=features, out="_scaled", by=by).select(
         *keep, *[F.get("_scaled", F.lit(i)).cast("double").alias(name) for i, name in enumerate(INPUTS)]
     )
 
@@ -121,7 +123,7 @@ def score(
     ship_package(spark)
     models = models_from_weights(weights)
     shared = spark.sparkContext.broadcast(models)
-    scaled = _scaled_inputs(df, scalers, [*keys, "target"], features)
+    scaled = scaled_inputs(df, scalers, [*keys, "target"], features)
     out_schema = T.StructType(
         [f for f in scaled.schema.fields if f.name not in INPUTS]
         + [T.StructField("prediction", T.DoubleType(), True)]
@@ -144,6 +146,22 @@ def score(
     return scaled.mapInPandas(run, out_schema)
 
 
+def first_layers(target: str, seed: int) -> list[dict]:
+    """A target's network before training."""
+    return nn.regressor_layers(WIDTH, seed + 1000 * MEASURES.index(target))
+
+
+def order_seed(target: str, seed: int, shard: int = 0) -> int:
+    """Seed of the order in which a shard's rows are trained on."""
+    return seed + 7919 * (MEASURES.index(target) + 1) + 104729 * shard
+
+
+def training_rows(pdf: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Standardised features and labels of one group's rows, in an order of their own."""
+    pdf = pdf.sort_values(["country", "year", "label", *INPUTS], kind="mergesort")
+    return pdf[INPUTS].to_numpy(dtype=float), pdf["label"].to_numpy(dtype=float)
+
+
 # Values of an optimiser state that travel in one row while shards are averaged.
 PIECE = 4096
 
@@ -156,11 +174,13 @@ def _training_rounds(
     shard_rows: int,
     rounds: int,
     every_epoch: bool = False,
+    stopped: Set[str] = frozenset(),
 ) -> Iterator[tuple[DataFrame, dict[int, dict[str, list[dict]]]]]:
     """Train round by round; yields the scaled rows and the networks by epoch and target.
 
     A round yields the networks after its last epoch, or after each of its epochs.  With
     several shards the network of an epoch is the row-weighted average over the shards.
+    Targets that the caller adds to ``stopped`` between rounds aren't trained further.
     """
     if epochs < 1 or rounds < 1:
         raise ValueError("epochs and rounds must be positive")
@@ -187,7 +207,7 @@ def _training_rounds(
         F.create_map(*[F.lit(x) for t in targets for x in (t, values[t])]), F.col("target")
     )
     rows = (
-        _scaled_inputs(
+        scaled_inputs(
             split_design.where(F.col("target").isin(targets)),
             scalers,
             ["target", "country", "year", "split", "label"],
@@ -197,16 +217,15 @@ def _training_rounds(
         .repartitionByRange(total, "group")
         .persist()
     )
-    layers = {t: nn.regressor_layers(WIDTH, seed + 1000 * MEASURES.index(t)) for t in targets}
+    layers = {t: first_layers(t, seed) for t in targets}
     states = {t: nn.fresh_state(layers[t]) for t in targets}
 
     def trainer(shared, span: range):
         def fit_shard(pdf: pd.DataFrame) -> pd.DataFrame:
             target, shard = pdf["target"].iloc[0], int(pdf["shard"].iloc[0])
-            pdf = pdf.sort_values(["country", "year", "label", *INPUTS], kind="mergesort")
-            y = (pdf["label"].to_numpy(dtype=float) - mean[target]) / scale[target]
-            x = pdf[INPUTS].to_numpy(dtype=float)
-            shard_seed = seed + 7919 * (MEASURES.index(target) + 1) + 104729 * shard
+            x, label = training_rows(pdf)
+            y = (label - mean[target]) / scale[target]
+            shard_seed = order_seed(target, seed, shard)
             out = []
             for epoch, state in zip(
                 span, nn.adam_epochs(shared.value[target], layers[target], x, y, span, shard_seed)
@@ -227,10 +246,13 @@ def _training_rounds(
     step = math.ceil(epochs / rounds)
     try:
         for start in range(0, epochs, step):
+            targets = [t for t in targets if t not in stopped]
+            if not targets:
+                return
             span = range(start + 1, min(start + step, epochs) + 1)
             shared = spark.sparkContext.broadcast(states)
             pieces = (
-                rows.where(F.col("split") == "train")
+                rows.where((F.col("split") == "train") & F.col("target").isin(targets))
                 .groupBy("group")
                 .applyInPandas(trainer(shared, span), schema)
                 .groupBy("target", "epoch", "at")
@@ -288,30 +310,78 @@ def training_history(
     The networks are those of :func:`train_regressors`.  After each round the rows of every
     split are scored by the round's networks inside the tasks, which return sums only.
     """
-    spark = split_design.sparkSession
-    schema = "target string, epoch int, split string, n long, mse double, mae double"
-
-    def scorer(shared):
-        def errors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for pdf in batches:
-                x, y = pdf[INPUTS].to_numpy(dtype=float), pdf["label"].to_numpy(dtype=float)
-                out = []
-                for (target, split), idx in pdf.groupby(["target", "split"]).indices.items():
-                    for epoch, nets in shared.value.items():
-                        err = nn.forward(nets[target], x[idx]) - y[idx]
+    found = []
+    for rows, nets in _training_rounds(split_design, scalers, epochs, seed, shard_rows, rounds, every_epoch=True):
+        found += _epoch_errors(rows, nets)
+    return split_design.sparkSession.createDataFrame(found, EPOCH_ERRORS_SCHEMA)
+
+
+EPOCH_ERRORS_SCHEMA = "target string, epoch int, split string, n long, mse double, mae double"
+
+
+def _epoch_errors(rows: DataFrame, nets: dict[int, dict[str, list[dict]]]) -> list[Row]:
+    """Errors of each epoch's networks on the splits of their targets' ``rows``."""
+    shared = rows.sparkSession.sparkContext.broadcast(nets)
+
+    def errors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            x, y = pdf[INPUTS].to_numpy(dtype=float), pdf["label"].to_numpy(dtype=float)
+            out = []
+            for (target, split), idx in pdf.groupby(["target", "split"]).indices.items():
+                for epoch, trained in shared.value.items():
+                    if target in trained:
+                        err = nn.forward(trained[target], x[idx]) - y[idx]
                         out.append((target, epoch, split, len(idx), err @ err, np.abs(err).sum()))
-                yield pd.DataFrame(out, columns=["target", "epoch", "split", "n", "mse", "mae"])
+            yield pd.DataFrame(out, columns=["target", "epoch", "split", "n", "mse", "mae"])
 
-        return errors
+    sums = rows.mapInPandas(errors, EPOCH_ERRORS_SCHEMA).groupBy("target", "epoch", "split")
+    n = F.sum("n")
+    found = sums.agg(n.alias("n"), (F.sum("mse") / n).alias("mse"), (F.sum("mae") / n).alias("mae")).collect()
+    shared.unpersist()
+    return found
 
-    found = []
-    for rows, nets in _training_rounds(split_design, scalers, epochs, seed, shard_rows, rounds, every_epoch=True):
-        shared = spark.sparkContext.broadcast(nets)
-        sums = rows.mapInPandas(scorer(shared), schema).groupBy("target", "epoch", "split")
-        n = F.sum("n")
-        found += sums.agg(n.alias("n"), (F.sum("mse") / n).alias("mse"), (F.sum("mae") / n).alias("mae")).collect()
-        shared.unpersist()
-    return spark.createDataFrame(found, schema)
+
+def train_until_best(
+    split_design: DataFrame,
+    scalers: DataFrame,
+    patience: int = 10,
+    epochs: int = 100,
+    seed: int = 42,
+    shard_rows: int = 50_000,
+) -> tuple[DataFrame, DataFrame]:
+    """Train each network until its validation error stops falling; keep the best epoch's.
+
+    A target's training ends after ``patience`` epochs in a row without a new lowest mean
+    squared error on its val rows, at the latest after ``epochs``.  Its course is that of
+    :func:`train_regressors` up to there.  Targets without train or val rows are left out.
+
+    Returns the kept networks' weight table, and per target ``stopped_epoch``, ``best_epoch``,
+    ``best_val_mse`` and ``val_mse_by_epoch``.  Rows are trained on in rounds of ``patience``
+    epochs; what a round trains beyond a target's end is thrown away.
+    """
+    history: dict[str, list[float]] = {}
+    best: dict[str, tuple[int, list[dict]]] = {}
+    stopped: set[str] = set()
+    rounds = math.ceil(epochs / patience)
+    for rows, nets in _training_rounds(
+        split_design, scalers, epochs, seed, shard_rows, rounds, every_epoch=True, stopped=stopped
+    ):
+        errors = {(r["epoch"], r["target"]): r["mse"] for r in _epoch_errors(rows.where(F.col("split") == "val"), nets)}
+        for epoch in sorted(nets):
+            for target in nets[epoch].keys() - stopped:
+                if (epoch, target) not in errors:
+                    stopped.add(target)
+                    continue
+                seen = history.setdefault(target, [])
+                if not seen or errors[epoch, target] < min(seen):
+                    best[target] = epoch, nets[epoch][target]
+                seen.append(errors[epoch, target])
+                if epoch - best[target][0] >= patience:
+                    stopped.add(target)
+    spark = split_design.sparkSession
+    report = [(t, len(seen), best[t][0], min(seen), seen) for t, seen in history.items()]
+    schema = "target string, stopped_epoch int, best_epoch int, best_val_mse double, val_mse_by_epoch array<double>"
+    return weights_frame(spark, {t: net for t, (_, net) in best.items()}), spark.createDataFrame(report, schema)
 
 
 def _gaps() -> F.Column:

@@ -20,6 +20,7 @@ from ecopanel.operators.catalog import country_catalog, validate_countries
 from ecopanel.operators import features as fx
 from ecopanel.operators import forecast as fc
 from ecopanel.operators import regressor as rg
+from ecopanel.operators import run_models as rm
 from ecopanel.operators.panel import PanelBuild, write_panel
 from ecopanel.session import fresh_dir
 from ecopanel.sources.tables import Sources
@@ -202,6 +203,21 @@ def training_history(spark: SparkSession, folder: str) -> DataFrame:
     return rg.training_history(chain.split_design, chain.scalers, chain.epochs, chain.seed)
 
 
+def regressor_early_stopping(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
+    """Where each network's validation error was lowest, and how its network of then does.
+
+    The kept networks are written to the run folder as ``best_weights``.
+    """
+    chain = ModelChain(spark, folder, run_dir=run_dir)
+    weights, report = rg.train_until_best(chain.split_design, chain.scalers, epochs=chain.epochs, seed=chain.seed)
+    weights = chain._write(weights, "best_weights")
+    test = chain.split_design.where(F.col("split") == "test")
+    metrics = rg.regression_metrics(rg.score(test, chain.scalers, weights, ["split", "label"]))
+    return report.join(metrics.select("target", F.col("mse").alias("test_mse")), "target", "left").select(
+        "target", "stopped_epoch", "best_epoch", "best_val_mse", "test_mse", "val_mse_by_epoch"
+    )
+
+
 def panel_gap_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """What the networks predict where a panel row lacks exactly one measure.
 
@@ -260,6 +276,28 @@ def forecast_compare_report(spark: SparkSession, folder: str) -> DataFrame:
     return comparison
 
 
+def requested_run_comparison(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
+    """Networks trained on each analysis run's own countries, compared with their forecasts.
+
+    The run folder receives, beside the tables of the forecasts: run_setups (which setup each
+    run has), and per setup run_scalers, run_networks and run_pairs.
+    """
+    src = Sources(spark, folder)
+    chain = ModelChain(spark, folder, run_dir=run_dir)
+    valid = validate_countries(src.requests, country_catalog(src.gdp))
+    runs = chain._write(rm.analysis_runs(valid, src.settings, chain.panel), "run_setups")
+    chain.periods = runs.agg(F.coalesce(F.max("periods"), F.lit(0))).first()[0]
+    setups = rm.run_setups(runs)
+    design = chain._write(rm.run_design(setups, chain.panel), "run_design")
+    scalers = chain._write(fx.scaler_fit(design, rm.MODEL), "run_scalers")
+    networks = chain._write(rm.train_run_regressors(design, scalers, chain.epochs), "run_networks")
+    scored = rm.score_run_forecasts(setups, chain.forecast_wide, scalers, networks)
+    pairs = chain._write(rm.pair_run_predictions(scored, chain.forecast), "run_pairs")
+    return rm.compare_runs(runs, pairs).select(
+        "run_id", "country", "band", "metric", "n", "x_mean", "y_mean", "r", "slope", "intercept"
+    )
+
+
 def forecast_band_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """How often the last three panel years of each series fall inside the 80% band."""
     return fc.band_coverage(fc.panel_to_series(stored_panel(spark, folder)), holdout=3)

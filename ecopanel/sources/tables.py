@@ -74,6 +74,14 @@ REQUESTS_SCHEMA = T.StructType(
     ]
 )
 
+SETTINGS_SCHEMA = T.StructType(
+    [
+        T.StructField("run_id", T.LongType(), True),
+        T.StructField("periods", T.IntegerType(), True),
+        T.StructField("seed", T.LongType(), True),
+    ]
+)
+
 
 def table_path(folder: str, table: str) -> str:
     return f"{folder.rstrip('/')}/{table}.parquet"
@@ -116,6 +124,10 @@ def read_requests(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(REQUESTS_SCHEMA).parquet(table_path(folder, "country_requests"))
 
 
+def read_settings(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(SETTINGS_SCHEMA).parquet(table_path(folder, "run_settings"))
+
+
 def read_feed(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(FEED_SCHEMA).parquet(table_path(folder, "trade_feed"))
 
@@ -147,6 +159,10 @@ class Sources:
     def requests(self) -> DataFrame:
         return read_requests(self.spark, self.folder)
 
+    @property
+    def settings(self) -> DataFrame:
+        return read_settings(self.spark, self.folder)
+
     @property
     def feed(self) -> DataFrame:
         return read_feed(self.spark, self.folder)
