@@ -7,13 +7,14 @@ a written table rather than a recomputed plan.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ecopanel.functions.names import BANDS, MEASURES
+from ecopanel.functions.names import BANDS, MEASURES, PANEL_COLUMNS
 from ecopanel.operators import backtest as bt
 from ecopanel.operators import compare as cmp
 from ecopanel.operators.catalog import country_catalog, validate_countries
@@ -21,16 +22,18 @@ from ecopanel.operators import features as fx
 from ecopanel.operators import forecast as fc
 from ecopanel.operators import regressor as rg
 from ecopanel.operators import run_models as rm
+from ecopanel.operators import simulation as sim
 from ecopanel.operators.panel import PanelBuild, write_panel
 from ecopanel.session import fresh_dir
-from ecopanel.sources.tables import Sources
+from ecopanel.sources.tables import Sources, file_states, path_exists, table_path
 
 
 class ModelChain:
     """The stages of one run over one folder of source tables.
 
     ``countries`` limits the run to these countries; ``panel`` replaces the panel built from
-    the folder.
+    the folder.  Stages that an earlier run finished in ``run_dir`` are read instead of made
+    again, so give the folder of a run only with that run's tables and settings.
     """
 
     def __init__(
@@ -58,24 +61,43 @@ class ModelChain:
         self.band_inputs = band_inputs
         self.yearly_order = yearly_order
         self.run_dir = run_dir or fresh_dir(spark, "model_run")
+        self.resumed = run_dir is not None
         self.countries = countries
         self.given_panel = panel
 
-    def _write(self, df: DataFrame, name: str) -> DataFrame:
+    def _finished(self, name: str) -> DataFrame | None:
+        """A stage that an earlier run finished in this run's folder."""
         path = f"{self.run_dir}/{name}"
+        if self.resumed and path_exists(self.spark, f"{path}/_SUCCESS"):
+            return self.spark.read.parquet(path)
+        return None
+
+    def _write(self, df: DataFrame, name: str) -> DataFrame:
+        finished = self._finished(name)
+        if finished is not None:
+            return finished
+        path = self._free_path(name)
         df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def _free_path(self, name: str) -> str:
+        """Where to write a stage: its own folder, or one beside what a failed attempt left."""
+        path = f"{self.run_dir}/{name}"
+        return f"{path}-{uuid.uuid4().hex[:12]}" if path_exists(self.spark, path) else path
+
     @cached_property
     def build(self) -> PanelBuild:
         return PanelBuild.from_folder(self.spark, self.folder)
 
     @cached_property
     def panel(self) -> DataFrame:
+        finished = self._finished("panel")
+        if finished is not None:
+            return finished.select(*PANEL_COLUMNS)
         panel = self.build.panel if self.given_panel is None else self.given_panel
         if self.countries is not None:
             panel = panel.where(F.col("country").isin(list(self.countries)))
-        return write_panel(panel, f"{self.run_dir}/panel")
+        return write_panel(panel, self._free_path("panel"))
 
     # Design and regressors.
     @cached_property
@@ -92,6 +114,9 @@ class ModelChain:
 
     @cached_property
     def weights(self) -> DataFrame:
+        finished = self._finished("weights")
+        if finished is not None:
+            return finished
         weights = rg.train_regressors(
             self.split_design,
             self.scalers,
@@ -149,6 +174,24 @@ class ModelChain:
         return self._write(cmp.compare_models(self.pairs), "comparison")
 
 
+_CHAINS: dict[tuple, ModelChain] = {}
+
+
+def shared_chain(spark: SparkSession, folder: str) -> ModelChain:
+    """The run with default settings over a folder's tables.
+
+    Jobs of one application share it, so the regressors are trained once for all of them.  It
+    starts anew when a source table's files have changed or the run's own are gone.
+    """
+    tables = ("gdp_data", "global_emissions", "global_trade", "country_aliases")
+    files = tuple(file_states(spark, table_path(folder, table)) for table in tables)
+    key = (spark.sparkContext.applicationId, folder, files)
+    chain = _CHAINS.get(key)
+    if chain is None or not path_exists(spark, chain.run_dir):
+        chain = _CHAINS[key] = ModelChain(spark, folder)
+    return chain
+
+
 def score_wide(wide: DataFrame, scalers: DataFrame, weights: DataFrame, band_inputs: str = "bands") -> DataFrame:
     """Network prediction of every measure from the other seven, per country, band and date.
 
@@ -179,27 +222,46 @@ def score_wide(wide: DataFrame, scalers: DataFrame, weights: DataFrame, band_inp
 
 
 def forecast_trend_parameters(spark: SparkSession, folder: str) -> DataFrame:
-    return ModelChain(spark, folder).trend_params
+    return shared_chain(spark, folder).trend_params
+
+
+def forecast_simulated_bands(spark: SparkSession, folder: str) -> DataFrame:
+    """Every series' forecast of the next five years with the band of its simulated futures."""
+    chain = shared_chain(spark, folder)
+    futures = sim.future_trends(chain.trend_params, fc.future_calendar(chain.series, 5))
+    return sim.simulated_bands(futures, chain.seed)
+
+
+def world_emissions_outlook(spark: SparkSession, folder: str) -> DataFrame:
+    """The world's emissions in the five years after the panel's last, with an 80% band."""
+    chain = shared_chain(spark, folder)
+    emissions = chain.series.where(F.col("metric") == "annual_co2_emissions_tonnes_log")
+    # The latest year is that of any country, with or without emissions.
+    lasts = chain.panel.groupBy("country").agg(F.max("year").alias("last"))
+    last, first = lasts.agg(F.max("last"), F.min("last")).first()
+    periods = last - first + 5 if last is not None else 0
+    calendar = fc.future_calendar(emissions, periods).where(F.col("year") <= F.lit(last) + 5)
+    return sim.world_totals(sim.future_trends(chain.trend_params, calendar), 5, chain.seed)
 
 
 def forecast_series(spark: SparkSession, folder: str) -> DataFrame:
-    return ModelChain(spark, folder).forecast
+    return shared_chain(spark, folder).forecast
 
 
 def train_regressors(spark: SparkSession, folder: str) -> DataFrame:
     """Train the eight networks; return split sizes and hold-out errors per target."""
-    chain = ModelChain(spark, folder)
+    chain = shared_chain(spark, folder)
     return rg.training_report(chain.design_scored)
 
 
 def regression_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    chain = ModelChain(spark, folder)
+    chain = shared_chain(spark, folder)
     return rg.regression_metrics(chain.design_scored.where(F.col("split").isin("train", "test")))
 
 
 def training_history(spark: SparkSession, folder: str) -> DataFrame:
     """Error of every network on each split after every training epoch."""
-    chain = ModelChain(spark, folder)
+    chain = shared_chain(spark, folder)
     return rg.training_history(chain.split_design, chain.scalers, chain.epochs, chain.seed)
 
 
@@ -223,7 +285,7 @@ def panel_gap_predictions(spark: SparkSession, folder: str) -> DataFrame:
 
     The panel with these gaps filled is written to the run folder as ``completed_panel``.
     """
-    chain = ModelChain(spark, folder)
+    chain = shared_chain(spark, folder)
     gaps = chain._write(rg.gap_predictions(chain.panel, chain.scalers, chain.weights), "gaps")
     chain._write(rg.completed_panel(chain.panel, gaps), "completed_panel")
     return gaps.select("country", "year", F.col("target").alias("metric"), "prediction")
@@ -231,29 +293,29 @@ def panel_gap_predictions(spark: SparkSession, folder: str) -> DataFrame:
 
 def regressor_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     """Rise in each trained network's test error when one of its features is shuffled."""
-    chain = ModelChain(spark, folder)
+    chain = shared_chain(spark, folder)
     return rg.permutation_importance(chain.split_design, chain.scalers, chain.weights)
 
 
 def score_forecasts(spark: SparkSession, folder: str) -> DataFrame:
-    return ModelChain(spark, folder).scored
+    return shared_chain(spark, folder).scored
 
 
 def pair_predictions(spark: SparkSession, folder: str) -> DataFrame:
-    return ModelChain(spark, folder).pairs
+    return shared_chain(spark, folder).pairs
 
 
 def compare_models(spark: SparkSession, folder: str) -> DataFrame:
-    return ModelChain(spark, folder).comparison
+    return shared_chain(spark, folder).comparison
 
 
 def comparison_fitted_points(spark: SparkSession, folder: str) -> DataFrame:
     """Every pair of network prediction and trend forecast with its fitted line value."""
-    return cmp.comparison_fitted_points(ModelChain(spark, folder).pairs)
+    return cmp.comparison_fitted_points(shared_chain(spark, folder).pairs)
 
 
 def forecast_horizon_agreement(spark: SparkSession, folder: str) -> DataFrame:
-    return cmp.forecast_horizon_agreement(ModelChain(spark, folder).pairs)
+    return cmp.forecast_horizon_agreement(shared_chain(spark, folder).pairs)
 
 
 def forecast_compare_report(spark: SparkSession, folder: str) -> DataFrame:
