@@ -17,6 +17,16 @@ def _name_normal_form(names: pd.Series) -> pd.Series:
     )
 
 
+@F.pandas_udf(T.StringType())
+def _plain_name(names: pd.Series) -> pd.Series:
+    return names.map(lambda s: None if s is None else unicodedata.normalize("NFC", s).strip())
+
+
+def plain_name(c: Column | str) -> Column:
+    """NFC Unicode form without surrounding white space; for distinct names, not every row."""
+    return _plain_name(F.col(c) if isinstance(c, str) else c)
+
+
 def name_normal_form(c: Column | str) -> Column:
     """NFC Unicode form, surrounding white space removed, lower case.
 

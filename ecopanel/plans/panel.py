@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ecopanel.operators import catalog as cat
+from ecopanel.operators import freshness
 from ecopanel.operators.ingest import ingest_trade as _ingest_trade
 from ecopanel.operators.ingest import load_emissions as _load_emissions
 from ecopanel.operators.ingest import load_gdp as _load_gdp
@@ -99,3 +100,9 @@ def requested_country_panel(spark: SparkSession, folder: str) -> DataFrame:
 
 def history_count(spark: SparkSession, folder: str) -> DataFrame:
     return cat.history_count(PanelBuild.from_folder(spark, folder).panel)
+
+
+def request_data_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """For every country that a user typed: the newest feed row that had arrived by then."""
+    src = Sources(spark, folder)
+    return freshness.request_data_freshness(src.requests, cat.country_catalog(src.gdp), src.feed, src.aliases)

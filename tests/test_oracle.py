@@ -5,10 +5,10 @@ import os
 import pytest
 
 from ecopanel.operators import catalog, compare, emissions, features, forecast, ingest, panel, panel_stats
-from ecopanel.operators import quality, regressor, revisions, trade
+from ecopanel.operators import freshness, quality, regressor, revisions, trade
 from ecopanel.plans import models, quality as quality_jobs, reports, streams
 from ecopanel.plans import panel as panel_jobs
-from ecopanel.streaming import feed
+from ecopanel.streaming import arrivals, feed, reexports
 from oracle import assert_same_rows
 
 CASES = [
@@ -72,6 +72,10 @@ CASES = [
     (streams.stream_reporter_last_seen, feed.STREAM_REPORTER_LAST_SEEN_SQL),
     (streams.panel_refresh_from_feed, feed.PANEL_REFRESH_FROM_FEED_SQL),
     (streams.panel_revisions, revisions.PANEL_REVISIONS_SQL),
+    (panel_jobs.request_data_freshness, freshness.REQUEST_DATA_FRESHNESS_SQL),
+    (streams.stream_reporter_deliveries, arrivals.STREAM_REPORTER_DELIVERIES_SQL),
+    (streams.stream_silent_reporters, arrivals.STREAM_SILENT_REPORTERS_SQL),
+    (streams.stream_reexport_imports, reexports.STREAM_REEXPORT_IMPORTS_SQL),
 ]
 
 # The panel family also runs on the small tables with planted NULLs, repeats and repeated keys.
@@ -83,6 +87,10 @@ ODD_CASES = {
     quality_jobs.duplicate_trade_rows,
     reports.trade_unit_values,
     models.score_fixed_network,
+    panel_jobs.request_data_freshness,
+    streams.stream_reporter_deliveries,
+    streams.stream_silent_reporters,
+    streams.stream_reexport_imports,
 }
 
 
