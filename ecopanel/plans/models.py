@@ -8,7 +8,7 @@ a written table rather than a recomputed plan.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +28,19 @@ from ecopanel.session import fresh_dir
 from ecopanel.sources.tables import Sources, file_states, path_exists, table_path
 
 
+def stored(name: str) -> Callable:
+    """Make a stage of ``ModelChain`` a table of its run's folder, made once."""
+
+    def as_table(make: Callable[[ModelChain], DataFrame]) -> cached_property:
+        def stage(chain: ModelChain) -> DataFrame:
+            finished = chain._finished(name)
+            return chain._write(make(chain), name) if finished is None else finished
+
+        return cached_property(stage)
+
+    return as_table
+
+
 class ModelChain:
     """The stages of one run over one folder of source tables.
 
@@ -73,9 +86,6 @@ class ModelChain:
         return None
 
     def _write(self, df: DataFrame, name: str) -> DataFrame:
-        finished = self._finished(name)
-        if finished is not None:
-            return finished
         path = self._free_path(name)
         df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
@@ -104,20 +114,17 @@ class ModelChain:
     def design(self) -> DataFrame:
         return fx.leave_one_out_design(self.panel)
 
-    @cached_property
+    @stored("design")
     def split_design(self) -> DataFrame:
-        return self._write(fx.with_split(self.design, self.seed), "design")
+        return fx.with_split(self.design, self.seed)
 
-    @cached_property
+    @stored("scalers")
     def scalers(self) -> DataFrame:
-        return self._write(fx.scaler_fit(self.split_design), "scalers")
+        return fx.scaler_fit(self.split_design)
 
-    @cached_property
+    @stored("weights")
     def weights(self) -> DataFrame:
-        finished = self._finished("weights")
-        if finished is not None:
-            return finished
-        weights = rg.train_regressors(
+        return rg.train_regressors(
             self.split_design,
             self.scalers,
             epochs=self.epochs,
@@ -125,7 +132,6 @@ class ModelChain:
             shard_rows=self.shard_rows,
             rounds=self.rounds,
         )
-        return self._write(weights, "weights")
 
     @cached_property
     def design_scored(self) -> DataFrame:
@@ -133,45 +139,43 @@ class ModelChain:
         return rg.score(self.split_design, self.scalers, self.weights, keys)
 
     # Forecasts.
-    @cached_property
+    @stored("series")
     def series(self) -> DataFrame:
-        return self._write(fc.panel_to_series(self.panel), "series")
+        return fc.panel_to_series(self.panel)
 
-    @cached_property
+    @stored("calendar")
     def calendar(self) -> DataFrame:
-        return self._write(fc.future_calendar(self.series, self.periods), "calendar")
+        return fc.future_calendar(self.series, self.periods)
 
-    @cached_property
+    @stored("trend_params")
     def trend_params(self) -> DataFrame:
-        return self._write(fc.fit_trend_params(self.series, self.yearly_order), "trend_params")
+        return fc.fit_trend_params(self.series, self.yearly_order)
 
-    @cached_property
+    @stored("band_scales")
     def band_scales(self) -> DataFrame:
-        return self._write(fc.band_scales(self.series), "band_scales")
+        return fc.band_scales(self.series)
 
-    @cached_property
+    @stored("forecast")
     def forecast(self) -> DataFrame:
         forecast = fc.evaluate_trend(self.trend_params, self.calendar)
-        return self._write(fc.scale_bands(forecast, self.band_scales), "forecast")
+        return fc.scale_bands(forecast, self.band_scales)
 
-    @cached_property
+    @stored("forecast_wide")
     def forecast_wide(self) -> DataFrame:
-        return self._write(fc.forecast_wide(self.forecast, self.calendar), "forecast_wide")
+        return fc.forecast_wide(self.forecast, self.calendar)
 
     # Scoring and comparison.
-    @cached_property
+    @stored("scored")
     def scored(self) -> DataFrame:
-        return self._write(
-            score_wide(self.forecast_wide, self.scalers, self.weights, self.band_inputs), "scored"
-        )
+        return score_wide(self.forecast_wide, self.scalers, self.weights, self.band_inputs)
 
-    @cached_property
+    @stored("pairs")
     def pairs(self) -> DataFrame:
-        return self._write(cmp.pair_predictions(self.scored, self.forecast), "pairs")
+        return cmp.pair_predictions(self.scored, self.forecast)
 
-    @cached_property
+    @stored("comparison")
     def comparison(self) -> DataFrame:
-        return self._write(cmp.compare_models(self.pairs), "comparison")
+        return cmp.compare_models(self.pairs)
 
 
 _CHAINS: dict[tuple, ModelChain] = {}
@@ -365,16 +369,26 @@ def forecast_band_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return fc.band_coverage(fc.panel_to_series(stored_panel(spark, folder)), holdout=3)
 
 
-def model_backtest(spark: SparkSession, folder: str) -> DataFrame:
-    """Errors of trends and networks on each country's last three panel years, which neither
-    saw, beside those of repeating the last known value."""
+def _backtest_points(spark: SparkSession, folder: str) -> DataFrame:
+    """What trends and networks say about each country's last three panel years unseen."""
     earlier, held = bt.hold_out_last_years(stored_panel(spark, folder))
     chain = ModelChain(spark, folder, panel=earlier)
     calendar = bt.held_out_calendar(held)
     forecast = chain._write(fc.evaluate_trend(chain.trend_params, calendar), "held_out_forecast")
     wide = fc.forecast_wide(forecast, calendar).where(F.col("band") == "yhat")
     scored = score_wide(wide, chain.scalers, chain.weights)
-    return bt.backtest_errors(held, forecast, scored, bt.last_values(chain.series))
+    return bt.backtest_points(held, forecast, scored, bt.last_values(chain.series))
+
+
+def model_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Errors of trends and networks on each country's last three panel years, which neither
+    saw, beside those of repeating the last known value."""
+    return bt.backtest_errors(_backtest_points(spark, folder))
+
+
+def forecast_direction_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How well trends and networks foresee whether a measure rises or falls in these years."""
+    return bt.direction_quality(_backtest_points(spark, folder))
 
 
 # Stand-in stages: deterministic forecasts and a fixed network, checkable by SQL.

@@ -4,10 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ecopanel.operators import commodities as cm
 from ecopanel.operators import emissions as em
 from ecopanel.operators import panel_stats as ps
 from ecopanel.operators import trade as tr
+from ecopanel.operators.catalog import country_catalog, validate_countries
+from ecopanel.operators.episodes import growth_episodes as _growth_episodes
+from ecopanel.operators.ingest import ingest_trade
 from ecopanel.operators.panel import PanelBuild
+from ecopanel.session import fresh_dir
 from ecopanel.sources.tables import Sources
 
 
@@ -97,3 +102,26 @@ def panel_decade_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 def country_clustering(spark: SparkSession, folder: str) -> DataFrame:
     return ps.country_clustering(PanelBuild.from_folder(spark, folder).panel)
+
+
+def growth_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    return _growth_episodes(PanelBuild.from_folder(spark, folder).panel)
+
+
+def trade_total_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    src = Sources(spark, folder)
+    return cm.trade_total_overlap(ingest_trade(src.trade, src.aliases))
+
+
+def run_export_similarity(spark: SparkSession, folder: str) -> DataFrame:
+    src = Sources(spark, folder)
+    valid = validate_countries(src.requests, country_catalog(src.gdp))
+    return cm.run_export_similarity(valid, cm.export_mix(ingest_trade(src.trade, src.aliases)))
+
+
+def commodity_span_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated commodities per country and span of years, from summaries stored per year."""
+    src = Sources(spark, folder)
+    path = fresh_dir(spark, "commodity_summaries")
+    cm.commodity_summaries(ingest_trade(src.trade, src.aliases)).write.parquet(path)
+    return cm.commodity_span_counts(spark.read.parquet(path))

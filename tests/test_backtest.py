@@ -52,7 +52,7 @@ def test_errors_are_averaged_over_points_with_a_value(spark):
     forecast = spark.createDataFrame([("A", "gdp", 1, 11.5)], "country string, metric string, step int, yhat double")
     scored = spark.createDataFrame([("A", "gdp", 1, 8.0)], "country string, target string, step int, prediction double")
     last = spark.createDataFrame([("A", "gdp", 10.0)], "country string, metric string, last_value double")
-    (row,) = bt.backtest_errors(held, forecast, scored, last).collect()
+    (row,) = bt.backtest_errors(bt.backtest_points(held, forecast, scored, last)).collect()
     assert (row.metric, row.horizon, row.n) == ("gdp", 1, 2)
     assert (row.trend_mae, row.network_mae, row.last_value_mae) == pytest.approx((1.0, 3.0, 1.0))
 
@@ -82,3 +82,19 @@ def test_stacked_panels_in_order(spark):
     first, second = panel_of(spark, ("B", 2002, 1.0), ("A", 2003, 1.0)), panel_of(spark, ("B", 2001, 2.0), ("A", 2003, 0.5))
     rows = order_by_year(union_panels(first, second.select(*reversed(PANEL_COLUMNS)))).collect()
     assert [(r.country, r.year, r.gdp) for r in rows] == [("A", 2003, 0.5), ("A", 2003, 1.0), ("B", 2001, 2.0), ("B", 2002, 1.0)]
+
+
+def test_direction_quality_counts_every_pair(spark):
+    # Last value 10; changes predicted by the trend for rises: 2, 0, -1; for falls: 0, -3.
+    rows = [(12.0, 12.0, None), (11.0, 10.0, None), (10.5, 9.0, None), (10.0, 10.0, None), (4.0, 7.0, None)]
+    points = spark.createDataFrame(
+        [("gdp", 10.0, *r) for r in rows] + [("co2", 1.0, 2.0, 2.0, 0.5)],
+        "metric string, last_value double, y double, yhat double, prediction double",
+    )
+    got = {(r.metric, r.model): tuple(r)[2:] for r in bt.direction_quality(points).collect()}
+    # Of 6 pairs the rise has the larger change in 4 and the same in 1.
+    assert got == {
+        ("gdp", "trend"): (3, 2, 1, 2, 4.5 / 6),
+        ("co2", "trend"): (1, 0, 1, 0, None),
+        ("co2", "network"): (1, 0, 0, 0, None),
+    }

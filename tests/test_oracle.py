@@ -4,12 +4,12 @@ import os
 
 import pytest
 
-from ecopanel.operators import catalog, compare, emissions, features, forecast, ingest, panel, panel_stats
+from ecopanel.operators import catalog, commodities, compare, emissions, episodes, features, forecast, ingest, panel, panel_stats
 from ecopanel.operators import freshness, quality, regressor, revisions, trade
 from ecopanel.plans import models, quality as quality_jobs, reports, streams
 from ecopanel.plans import panel as panel_jobs
 from ecopanel.streaming import arrivals, feed, reexports
-from oracle import assert_same_rows
+from oracle import assert_same_rows, duckdb_rows
 
 CASES = [
     (panel_jobs.country_panel, panel.COUNTRY_PANEL_SQL),
@@ -72,6 +72,9 @@ CASES = [
     (streams.stream_reporter_last_seen, feed.STREAM_REPORTER_LAST_SEEN_SQL),
     (streams.panel_refresh_from_feed, feed.PANEL_REFRESH_FROM_FEED_SQL),
     (streams.panel_revisions, revisions.PANEL_REVISIONS_SQL),
+    (reports.growth_episodes, episodes.GROWTH_EPISODES_SQL),
+    (reports.trade_total_overlap, commodities.TRADE_TOTAL_OVERLAP_SQL),
+    (reports.run_export_similarity, commodities.RUN_EXPORT_SIMILARITY_SQL),
     (panel_jobs.request_data_freshness, freshness.REQUEST_DATA_FRESHNESS_SQL),
     (streams.stream_reporter_deliveries, arrivals.STREAM_REPORTER_DELIVERIES_SQL),
     (streams.stream_silent_reporters, arrivals.STREAM_SILENT_REPORTERS_SQL),
@@ -87,6 +90,9 @@ ODD_CASES = {
     quality_jobs.duplicate_trade_rows,
     reports.trade_unit_values,
     models.score_fixed_network,
+    reports.growth_episodes,
+    reports.trade_total_overlap,
+    reports.run_export_similarity,
     panel_jobs.request_data_freshness,
     streams.stream_reporter_deliveries,
     streams.stream_silent_reporters,
@@ -106,3 +112,12 @@ def test_matches_reference_sql_on_odd_rows(spark, data_dir, job, sql):
     if not os.path.isdir(folder):
         pytest.skip("no odd tables beside the scale folders")
     assert_same_rows(job(spark, folder), folder, sql)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_estimated_span_counts_are_close(spark, data_dir, scale):
+    folder = f"{data_dir}/{scale}"
+    _, exact = duckdb_rows(folder, commodities.COMMODITY_SPAN_COUNTS_SQL)
+    found = {tuple(r[:3]): r[3] for r in reports.commodity_span_counts(spark, folder).collect()}
+    assert found.keys() == {r[:3] for r in exact} and exact
+    assert all(abs(found[r[:3]] - r[3]) <= 0.05 * r[3] for r in exact)
