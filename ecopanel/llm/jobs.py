@@ -4,6 +4,8 @@ vectors, each in a Parquet dataset ``<table>.parquet`` of the folder."""
 from __future__ import annotations
 
 import os
+import secrets
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +32,6 @@ URL_RULES = (
     ("net", "/es/", "block"),
     ("net", "/fr/", "block"),
 )
-PII_KEY = b"corpus-pseudonyms-1"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -42,6 +43,15 @@ def ranks_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 
 
+@cache
+def pseudonym_key() -> bytes:
+    """The secret in PSEUDONYM_KEY, by which pseudonyms of several runs can be linked.
+
+    Without it a key is drawn that lasts as long as this process and is kept nowhere.
+    """
+    return os.environ.get("PSEUDONYM_KEY", "").encode() or secrets.token_bytes(32)
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Word, symbol and repetition counts of every document and whether it is kept."""
     return quality.quality_rules(table(spark, folder, "documents")).drop("clean_text")
@@ -77,7 +87,7 @@ def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def documents_without_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """All documents with personal data replaced by pseudonyms."""
-    return pii.replace_personal_data(table(spark, folder, "documents"), PII_KEY)
+    return pii.replace_personal_data(table(spark, folder, "documents"), pseudonym_key())
 
 
 def documents_without_repeated_words(spark: SparkSession, folder: str) -> DataFrame:

@@ -93,8 +93,9 @@ def mix_sources(
 
     ``docs`` needs doc_id, text and source.  Returns one row per input row: doc_id, source,
     size (words), source_size, target (both of its source) and taken (words that the mix
-    takes of it, repeats counted), and the input's columns named in ``carry``.  A null text has size 0 and is never taken; a null
-    source is a source of its own.  Equal rows are separate documents.  The number of
+    takes of it, repeats counted), and the input's columns named in ``carry``.  A null text has
+    size 0 and is never taken; a null source is a source of its own.  Documents without an id
+    are shuffled by their text.  Equal rows are separate documents.  The number of
     sources must be small enough to list on the driver; documents are never collected.
     """
     sized = written(
@@ -104,6 +105,7 @@ def mix_sources(
             word_count(F.col("text")).alias("size"),
             F.struct(F.lit(0), *carry).alias("carried"),
             F.monotonically_increasing_id().alias("copy"),
+            F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("label"),
         ),
         "mix-sizes",
     )
@@ -129,7 +131,7 @@ def mix_sources(
     offers = (
         base.filter("size > 0 and target > 0")
         .withColumn("pass", F.explode(F.sequence(F.lit(0), F.lit(max_repeats - 1))))
-        .withColumn("shuffle", F.xxhash64("doc_id", "pass", F.lit(seed)))
+        .withColumn("shuffle", F.xxhash64("label", "pass", F.lit(seed)))
         .withColumn("place", (F.col("pass") * per_pass + F.pmod("shuffle", F.lit(per_pass))).cast("int"))
         .select("key", "copy", "doc_id", "size", "target", "shuffle", "place")
     )

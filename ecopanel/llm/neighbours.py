@@ -185,7 +185,8 @@ def nearest_neighbours(
     components, take no part, nor do rows without a vec_id or with another number of
     components than most of the sample.  Equal vectors are held once, with the ids that can
     appear in an answer.  Other columns are ignored; with fewer than two usable rows the
-    result is empty.
+    result is empty.  A query row that is repeated is answered once; rows that share a vec_id
+    but not the vector are answered each, and are not in each other's answers.
     """
     spark = vectors.sparkSession
     ship_package(spark)
@@ -261,21 +262,23 @@ def nearest_neighbours(
     asked = usable.filter(queries & (F.size("embedding") == shape["n"])).select(
         F.col("vec_id").alias("query_id"), F.col("embedding").alias("query")
     )
+    asked = asked.distinct().withColumn("query_hash", F.xxhash64("query"))
     walked = asked.mapInArrow(
-        walk, "query_id long, query array<double>, branch int, visited binary"
+        walk, "query_id long, query array<double>, query_hash long, branch int, visited binary"
     )
     questions, members = dealt(walked, placed, asked.count())
 
     def compare(questions: pa.Table, rows: pa.Table) -> pa.Table:
-        names = ["query_id", "vec_id", "score"]
-        out: list[tuple[int, int, float]] = []
+        names = ["query_id", "query_hash", "vec_id", "score"]
+        out: list[tuple[int, int, int, float]] = []
         if len(questions) and len(rows):
             q, v = _matrix(questions["query"]), _matrix(rows["embedding"])
             ids = rows["ids"].to_pylist()
             norm = np.sqrt((v * v).sum(axis=1))
             unit = _unit(v)
             leaf, visited = within[rows["leaf"].to_numpy()], questions["visited"].to_pylist()
-            for one, query_id, bits in zip(q, questions["query_id"].to_pylist(), visited):
+            asked_by = zip(questions["query_id"].to_pylist(), questions["query_hash"].to_pylist())
+            for one, (query_id, query_hash), bits in zip(q, asked_by, visited):
                 inside = np.flatnonzero(np.unpackbits(np.frombuffer(bits, np.uint8))[leaf])
                 if not len(inside):
                     continue
@@ -290,16 +293,16 @@ def nearest_neighbours(
                     for vec_id in ids[at]
                     if vec_id != query_id
                 ]
-                out += [(query_id, i, -s) for s, i in heapq.nsmallest(k, found)]
-        kinds = [pa.int64(), pa.int64(), pa.float64()]
-        columns = zip(*out) if out else [[]] * 3
+                out += [(query_id, query_hash, i, -s) for s, i in heapq.nsmallest(k, found)]
+        kinds = [pa.int64(), pa.int64(), pa.int64(), pa.float64()]
+        columns = zip(*out) if out else [[]] * 4
         return pa.table([pa.array(c, t) for c, t in zip(columns, kinds)], names)
 
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    best = Window.partitionBy("query_id", "query_hash").orderBy(F.desc("score"), "vec_id")
     return (
         questions.groupBy("branch", "part", "block")
         .cogroup(members.groupBy("branch", "part", "block"))
-        .applyInArrow(compare, "query_id long, vec_id long, score double")
+        .applyInArrow(compare, "query_id long, query_hash long, vec_id long, score double")
         .withColumn("rank", F.row_number().over(best))
         .filter(F.col("rank") <= k)
         .select("query_id", "rank", "vec_id", "score")

@@ -31,7 +31,7 @@ CHUNK = 1_000_000
 # How many pieces of contexts under one key are compared in memory.
 KEY_PIECES = 20_000
 LAST_ID = (1 << 63) - 1
-KEYS_SQL = "anchor long, context long, id long, loc long"
+KEYS_SQL = "anchor long, context long, id long, tag long, place long"
 
 # Texts to (one 64-bit value per symbol, symbols per text).
 Symbols = Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
@@ -112,25 +112,25 @@ def _keys(symbols: Symbols, trigger: int, length: int):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch["id"].to_numpy(zero_copy_only=False)
-            tags = batch["tag"].to_numpy(zero_copy_only=False).astype(np.int64)
+            tags = batch["tag"].to_numpy(zero_copy_only=False)
             texts = batch["text"].to_pylist()
             chunk = np.cumsum([len(t) for t in texts]) // CHUNK
             cuts = [0, *(np.flatnonzero(np.diff(chunk)) + 1).tolist(), len(texts)]
             parts = []
             for a, b in zip(cuts, cuts[1:]):
                 text, place, hashes, context = find_triggers(*symbols(texts[a:b]), trigger, length)
-                parts.append((hashes, context, ids[a + text], tags[a + text] << 32 | place))
-            hashes, context, doc, loc = map(np.concatenate, zip(*parts))
+                parts.append((hashes, context, ids[a + text], tags[a + text], place))
+            hashes, context, doc, tag, place = map(np.concatenate, zip(*parts))
             order = np.lexsort((doc, context))
             starts = run_starts(context[order])
             first = np.repeat(doc[order][starts], np.diff(np.append(starts, len(order))))
             known = np.empty(len(order), bool)
             known[order] = first < doc[order]
-            hashes = np.where(known, mix(context + loc.astype(np.uint64) + doc.astype(np.uint64)), hashes)
+            hashes = np.where(known, mix(context + (tag + place + doc).view(np.uint64)), hashes)
             context = np.where(known, np.uint64(0), context)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c.view(np.int64)) for c in (hashes, context, doc, loc)],
-                names=["anchor", "context", "id", "loc"],
+                [pa.array(c.view(np.int64)) for c in (hashes, context, doc, tag, place)],
+                names=["anchor", "context", "id", "tag", "place"],
             )
 
     return find
@@ -168,7 +168,7 @@ def repeated_spans(
     together they cover exactly the runs of ``length`` symbols that also start in a document
     with a smaller doc_id.  Spans may overlap and may reach past the text's ends.
 
-    ``deal(text, triggers)`` gets a text's triggers (anchor, place, loc) whose contexts must be
+    ``deal(text, triggers)`` gets a text's triggers (anchor, place, loc: the text's tag) whose contexts must be
     compared and yields (key, loc, start, data): pieces of the contexts, as bytes, each with
     a key under which all pieces that hold an equal run meet.  ``unit`` is the NumPy type of
     one symbol in them.
@@ -178,7 +178,8 @@ def repeated_spans(
     there: the smallest id of each of their runs is found by a shuffle.
 
     A null text is empty.  A null doc_id counts as larger than all others.  Rows that share
-    an id are told apart by their texts and never count as earlier than each other.
+    an id are told apart by a 64-bit hash of their texts and never count as earlier than each
+    other; equal rows share one list of spans.
     """
     ship_package(docs.sparkSession)
     most = KEY_PIECES
@@ -187,7 +188,7 @@ def repeated_spans(
         F.col("doc_id").cast("long"),
         text.alias("text"),
         F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("id"),
-        F.pmod(F.xxhash64(text), F.lit(1 << 15)).cast("int").alias("tag"),
+        F.xxhash64(text).alias("tag"),
     )
     triggers = keyed.select("id", "tag", "text").mapInArrow(
         _keys(symbols, trigger, length), KEYS_SQL
@@ -201,19 +202,17 @@ def repeated_spans(
         .withColumn("several", F.min("context").over(alike) != F.max("context").over(alike))
         .withColumn("settled", (F.col("context") == 0) | (F.col("first") < F.col("id")))
         .filter("settled or (several and low < high)")
-        .select("id", "loc", "settled", F.when(~F.col("settled"), F.col("anchor")).alias("anchor")),
+        .select("id", "tag", "place", "settled", F.when(~F.col("settled"), F.col("anchor")).alias("anchor")),
         "passage-triggers",
     )
     reach = length - trigger
-    place = F.col("loc").bitwiseAND(F.lit((1 << 32) - 1))
-    tag = F.shiftright("loc", 32).cast("int").alias("tag")
     settled = found.filter("settled").select(
-        "id", tag, (place - reach).alias("start"), (place + length).alias("end")
+        "id", "tag", (F.col("place") - reach).alias("start"), (F.col("place") + length).alias("end")
     )
 
     def with_lists(rows: DataFrame, *fields: str) -> DataFrame:
-        # A document's own triggers only: the list is bounded by the length of its text.
-        lists = rows.groupBy("id", "tag").agg(F.collect_list(F.struct(*fields)).alias("spans"))
+        # A text's own triggers only, once for all its copies: its length bounds the list.
+        lists = rows.groupBy("id", "tag").agg(F.collect_set(F.struct(*fields)).alias("spans"))
         return keyed.join(lists, ["id", "tag"], "left")
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -241,14 +240,14 @@ def repeated_spans(
                 found = _runs(table, unit, length)
             yield from found.to_batches()
 
-    edges = found.filter("not settled").select("id", tag, place.alias("place"), "loc", "anchor")
+    edges = found.filter("not settled").select("id", "tag", "place", F.col("tag").alias("loc"), "anchor")
     compared = written(
         with_lists(edges, "place", "loc", "anchor")
         .mapInArrow(contexts, "anchor long, id long, loc long, start long, data binary")
         .repartition("anchor")
         .sortWithinPartitions("anchor", "id")
         .mapInArrow(compare, "id long, loc long, start long, end long, run long")
-        .select("id", tag, "start", "end", "run"),
+        .select("id", F.col("loc").alias("tag"), "start", "end", "run"),
         "passage-runs",
     )
     undecided = compared.filter("run is not null")

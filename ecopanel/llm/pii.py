@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import hmac
 import re
+import unicodedata
 from collections.abc import Iterator
 from datetime import date
 from functools import lru_cache
@@ -49,6 +50,8 @@ PATTERNS = {
 }
 ANY = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
 TELLING = re.compile(r"[0-9@]")
+OTHER_DIGIT = re.compile(r"[^\D0-9]")
+HEXADECIMAL = re.compile(r"[0-9a-f]{32,}|[0-9A-F]{32,}")
 
 
 def permute(value: int, size: int, key: bytes, tweak: str) -> int:
@@ -67,15 +70,10 @@ def permute(value: int, size: int, key: bytes, tweak: str) -> int:
             return value
 
 
-def permute_text(text: str, key: bytes, tweak: str) -> str:
-    """Permute the letters and digits of ``text`` as one number, each within its class."""
-    hexadecimal = re.fullmatch(r"[0-9a-f]+|[0-9A-F]+", text) and not text.isdigit()
-    sets = []
-    for c in text:
-        if hexadecimal:
-            sets.append("0123456789ABCDEF" if text.isupper() else "0123456789abcdef")
-        else:
-            sets.append(next((s for s in (DIGITS, LOWER, UPPER) if c in s), c))
+def permute_text(text: str, key: bytes, tweak: str, alphabet: str = "") -> str:
+    """Permute the letters and digits of ``text`` as one number, each within its class or all
+    within one ``alphabet``."""
+    sets = [alphabet or next((s for s in (DIGITS, LOWER, UPPER) if c in s), c) for c in text]
     value = 0
     size = 1
     for c, s in zip(text, sets):
@@ -143,10 +141,17 @@ def pseudonym(kind: str, value: str, key: bytes) -> str | None:
         moved = permute(int.from_bytes(bytes(octets), "big"), 2**32, key, kind)
         return ".".join(map(str, moved.to_bytes(4, "big")))
     if kind == "card":
-        if luhn_digit(solid[:-1]) == solid[-1]:
-            payload = permute_text(solid[:-1], key, "card")
-            return _fill(value, payload + luhn_digit(payload))
-        return _fill(value, permute_text(solid, key, "account"))
+        if luhn_digit(solid[:-1]) != solid[-1]:
+            return None
+        payload = permute_text(solid[:-1], key, kind)
+        return _fill(value, payload + luhn_digit(payload))
+    if kind == "secret" and HEXADECIMAL.fullmatch(value) and not value.isdigit():
+        # Values with a letter stay such values, so capitals and small letters can't meet.
+        alphabet = DIGITS + (UPPER if value.isupper() else LOWER)[:6]
+        new = permute_text(value, key, kind, alphabet)
+        while new.isdigit():
+            new = permute_text(new, key, kind, alphabet)
+        return new
     if kind == "iban":
         if _iban_check(solid[:2], solid[4:]) != solid[2:4]:
             return None
@@ -163,12 +168,22 @@ def pseudonym(kind: str, value: str, key: bytes) -> str | None:
     return _fill(value, permute_text(solid, key, kind))
 
 
+def _in_script(new: str, old: str) -> str:
+    """``new`` with its digits in the script of the first other digit of ``old``, if any."""
+    other = OTHER_DIGIT.search(old)
+    if not other:
+        return new
+    zero = ord(other[0]) - unicodedata.decimal(other[0])
+    return re.sub("[0-9]", lambda c: chr(zero + int(c[0])), new)
+
+
 def pseudonymise(text: str, key: bytes) -> tuple[str, list[tuple[str, int, int]]]:
     """The text with pseudonyms, and (kind, start, end) of each in the new text.
 
     Every kind holds a digit or an at sign, so patterns are only tried from the start of
-    the blank-separated word around one.
+    the blank-separated word around one.  Digits of all scripts count, and stay in theirs.
     """
+    written, text = text, OTHER_DIGIT.sub(lambda c: str(unicodedata.decimal(c[0])), text)
     out, spans, done, size, tried = [], [], 0, 0, 0
     while spot := TELLING.search(text, tried):
         start = spot.start()
@@ -182,22 +197,25 @@ def pseudonymise(text: str, key: bytes) -> tuple[str, list[tuple[str, int, int]]
         else:
             tried = spot.start() + 1
             continue
-        out += [text[done:at], new]
+        if text is not written:
+            new = _in_script(new, written[at : found.end()])
+        out += [written[done:at], new]
         size += at - done
         spans.append((found.lastgroup, size, size + len(new)))
         size += len(new)
         done = tried = found.end()
-    return "".join([*out, text[done:]]), spans
+    return "".join([*out, written[done:]]), spans
 
 
-def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
-    """``docs`` with the text column pseudonymised, and a column ``pii`` listing the kind,
-    start and end (in characters of the new text) of every pseudonym.
+def replace_personal_data(docs: DataFrame, key: bytes, found_column: str = "pii") -> DataFrame:
+    """``docs`` with the text column pseudonymised, and a column (``found_column``) listing the
+    kind, start and end (in characters of the new text) of every pseudonym.
 
-    Kinds are e-mail and IP addresses, phone, card, account and national id numbers, IBANs,
-    dates and access keys.  Numbers with a check rule stay valid, dates stay dates.  Texts
+    Kinds are e-mail and IP addresses, phone, card and national id numbers, IBANs, dates and
+    access keys.  Numbers with a check rule stay valid, and those that break it are left
+    alone; dates stay dates.  Texts
     without personal data are unchanged, null stays null with an empty list, and all other
-    columns are passed through; an input column called ``pii`` is replaced.
+    columns are passed through; an input column with the name of the list is replaced.
     """
     ship_package(docs.sparkSession)
     spans = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
@@ -213,11 +231,11 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
             columns = batch.columns
             columns[at] = pa.array(texts, pa.string())
             yield pa.RecordBatch.from_arrays(
-                [*columns, pa.array(found, spans)], names=[*batch.schema.names, "pii"]
+                [*columns, pa.array(found, spans)], names=[*batch.schema.names, found_column]
             )
 
-    docs = docs.drop("pii")
+    docs = docs.drop(found_column)
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
     return docs.mapInArrow(
-        replace, f"{fields}, pii array<struct<kind: string, start: int, end: int>>"
+        replace, f"{fields}, `{found_column}` array<struct<kind: string, start: int, end: int>>"
     )

@@ -20,6 +20,14 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, with as many underscores as keep it apart from the columns of ``docs``."""
+    taken = {column.lower() for column in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def numbered(docs: DataFrame, name: str = "row_number") -> DataFrame:
     """``docs``, stored, with a number that is unique per row, whatever its ids are worth."""
     return written(docs.withColumn(name, F.monotonically_increasing_id()), "numbered")

@@ -176,19 +176,23 @@ class Tagger:
 
 
 def fit(texts: list[str], toxic: list[int], steps: int = 80, penalty: float = 0.05) -> ToxicityModel:
-    """Learn a model from whole texts with document labels."""
+    """Learn a model from whole texts with document labels.
+
+    Without texts of both classes, or without a word that tells them apart, every text's score
+    is the share of toxic ones.
+    """
     n = Counter(toxic)
-    if not n[0] or not n[1]:  # one class only: its share, smoothed, is every text's score
-        odds = math.log((n[1] + 0.5) / (n[0] + 0.5))
-        return ToxicityModel({}, -20.0, -20.0, (odds, 0.0, 0.0, 0.0, 0.0))
     words = [[sys.intern(w.lower()) for w in WORD.findall(t)] for t in texts]
     counts = (Counter(), Counter())
     for text, label in zip(words, toxic):
         counts[label].update({f for w in set(text) for f in features(w)})
     telling = sorted(
         f for f, c in counts[1].items()
-        if c >= 4 and _evidence(c, counts[0][f], n[1], n[0]) >= LEAST_EVIDENCE
+        if n[0] and c >= 4 and _evidence(c, counts[0][f], n[1], n[0]) >= LEAST_EVIDENCE
     )
+    if not telling:  # as with one class only: the toxic share, smoothed, is every text's score
+        odds = math.log((n[1] + 0.5) / (n[0] + 0.5))
+        return ToxicityModel({}, -20.0, -20.0, (odds, 0.0, 0.0, 0.0, 0.0))
     number = {f: i for i, f in enumerate(telling)}
     runs = []
     for text, label in zip(words, toxic):

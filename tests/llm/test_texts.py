@@ -105,7 +105,7 @@ KEY = b"key made up for the test"
         ("email", "some.one@mail7.example.com"),
         ("ip", "227.5.221.1"),
         ("card", "4111 1111 1111 1111"),
-        ("card", "9807915762804491"),
+        ("card", "9807915762804495"),
         ("iban", "DE89 3704 0044 0532 0130 00"),
         ("card", "3782 822463 10005"),
         ("date", "1987-02-03"),
