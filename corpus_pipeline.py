@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ecopanel.llm import bpe, jobs, mixing, pii, quality, simhash
-from ecopanel.llm.storage import numbered, written
+from ecopanel.llm.storage import free_name, numbered, written
 
 
 def _sized(docs: DataFrame) -> DataFrame:
@@ -27,25 +27,26 @@ def clean(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
-    rows = numbered(docs)
-    groups = simhash.near_duplicates(rows.select(F.col("row_number").alias("doc_id"), "text"))
-    kept = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("row_number"))
-    return rows.join(kept, "row_number", "left_semi").drop("row_number")
+    number = free_name(docs, "row_number")
+    rows = numbered(docs, number)
+    groups = simhash.near_duplicates(rows.select(F.col(number).alias("doc_id"), "text"))
+    kept = groups.filter("doc_id = component_id").select(F.col("doc_id").alias(number))
+    return rows.join(kept, number, "left_semi").select(*docs.columns)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace personal data by pseudonyms."""
-    return _sized(pii.replace_personal_data(docs, jobs.PII_KEY).drop("pii"))
+    found = free_name(docs, "pii")
+    return _sized(pii.replace_personal_data(docs, jobs.pseudonym_key(), found).drop(found))
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that sources meet their target weights."""
-    rows = numbered(docs)
-    taken = mixing.mix_sources(rows, carry=["row_number"]).filter("taken > 0")
-    copies = taken.select("row_number", F.expr("sequence(1, cast(taken / size as int))").alias("copies"))
-    return rows.join(copies, "row_number").withColumn("copies", F.explode("copies")).drop(
-        "row_number", "copies"
-    )
+    number, copies = free_name(docs, "row_number"), free_name(docs, "copies")
+    rows = numbered(docs, number)
+    taken = mixing.mix_sources(rows, carry=[number]).filter("taken > 0")
+    repeats = taken.select(number, F.expr("sequence(1, cast(taken / size as int))").alias(copies))
+    return rows.join(repeats, number).withColumn(copies, F.explode(copies)).select(*docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
