@@ -68,8 +68,16 @@ def _match_earlier(length: int):
         ids = table["id"].to_numpy()[text]
         first = np.minimum.reduceat(ids, runs)
         later = ids > np.repeat(first, np.diff(np.append(runs, len(ids))))
-        text, start = text[later], table["start"].to_numpy()[text[later]] + place[later]
-        return pa.table([ids[later], table["loc"].to_numpy()[text], start, start + length], names)
+        text, place = text[later], place[later]
+        # Strings that overlap or touch in one piece are one span.
+        order = np.lexsort((place, text))
+        text, place = text[order], place[order]
+        apart = (np.diff(text, prepend=-1) != 0) | (np.diff(place, prepend=0) > length)
+        heads = np.flatnonzero(apart)
+        tails = np.append(heads[1:], len(text))[: len(heads)] - 1
+        text, begin = text[heads], table["start"].to_numpy()[text[heads]]
+        columns = [table[name].to_numpy()[text] for name in ("id", "loc")]
+        return pa.table([*columns, begin + place[heads], begin + place[tails] + length], names)
 
     return resolve
 
