@@ -140,10 +140,10 @@ def mix_sources(
         .withColumn("finish", F.col("words") / F.col("target"))
         .select("copy", "doc_id", "size", "key", "finish")
     )
-    # Finish times run from 0 to max_repeats at most wherever a target is at least a source's
-    # size; a smaller target only adds times beyond the cut, which share the last place.
+    # The smaller a source's target, the later its last finish times.  Places that widen with
+    # time hold about the same small share of any source's rows, however late it ends.
     timed = finished.withColumn(
-        "place", F.least(F.lit(BUCKETS), F.floor(F.col("finish") * (BUCKETS // 2))).cast("int")
+        "place", F.least(F.lit(BUCKETS), F.floor(F.log1p("finish") * (BUCKETS // 16))).cast("int")
     )
     total = sized.agg(F.sum("size")).first()[0] or 0
     budget = share * total
