@@ -93,6 +93,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
 
 
+def last_finished(spark: SparkSession, prefix: str, before: int | None = None) -> int | None:
+    """The largest number n, under ``before`` if given, for which Spark finished writing the
+    folder named ``prefix`` and n."""
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{prefix}*/_SUCCESS")
+    found = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done)
+    start = prefix.rsplit("/", 1)[-1]
+    numbers = [int(f.getPath().getParent().getName().removeprefix(start)) for f in found or []]
+    return max((n for n in numbers if before is None or n < before), default=None)
+
+
 def file_states(spark: SparkSession, path: str) -> tuple[tuple[str, int, int], ...]:
     """Name, size and time of change of the files in a folder, or of a single file."""
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
