@@ -4,6 +4,8 @@ import os
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -95,6 +97,26 @@ def test_bpe_keeps_one_word_texts_of_one_id_apart(spark):
     assert sorted(bytes(r.decoded) for r in got) == [b"bank", b"river"]
 
 
+def test_decoding_keeps_other_columns_and_null_ids(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    rows = [("a", [5, 5, 300], 1), ("b", None, 2), (None, [], 3), ("a", [5, 5, 300], 1)]
+    ids = spark.createDataFrame(rows, "value string, ids array<int>, block int")
+    token = {at: word for word, at in bpe.read_ranks(path).items()}
+    want = [(v, i, b, None if i is None else b"".join(token[t] for t in i)) for v, i, b in rows]
+    got = bpe.decode(ids, path)
+    assert got.columns == ["value", "ids", "block", "decoded"]
+    found = [(r.value, r.ids, r.block, None if r.decoded is None else bytes(r.decoded)) for r in got.collect()]
+    assert sorted(found, key=repr) == sorted(want, key=repr)
+    with pytest.raises(Exception, match="not in the vocabulary"):
+        bpe.decode(spark.createDataFrame([([10**9],)], "ids array<int>"), path).collect()
+
+
+@pytest.mark.parametrize("codes", [[], [0], [1, 0, 1], [0] * 300 + [1] + [0] * 20_000 + [1, 2]])
+def test_packed_positions_come_back(codes):
+    packed = bpe.pack_positions(np.array(codes, np.int64), len(set(codes)))
+    assert bpe.unpack_positions(pa.chunked_array([packed])).tolist() == codes
+
+
 KEY = b"key made up for the test"
 
 
