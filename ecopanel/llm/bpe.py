@@ -1,15 +1,18 @@
 """Byte-level BPE encoding through a global shuffle of distinct pieces, and decoding.
 
-Texts are cut into pieces (the matches of the tokenizer's split pattern).  Every piece becomes
-a row with its positions in a block of documents; each different piece is encoded once, its ids
-are joined back, and every block is put together by position.  Decoding does the same with ids,
-joined with the table of token bytes.
+Texts are cut into pieces (the matches of the tokenizer's split pattern).  A block of
+documents names its distinct pieces once; those of all blocks meet by hash, where each
+different piece is encoded once; the ids return to the blocks and are put together by
+position.  What is shuffled is therefore a vocabulary and packed piece numbers, not texts.
+Decoding joins every id with the table of token bytes.
 """
 
 from __future__ import annotations
 
 import base64
-from collections.abc import Callable, Iterator
+import hashlib
+import zlib
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -17,12 +20,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 import tiktoken
-from pyspark import SparkFiles, TaskContext
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ecopanel.llm.arrays import run_starts
-from ecopanel.llm.storage import written
 from ecopanel.session import ship_package
 
 # The split pattern of the rank files.
@@ -31,7 +33,9 @@ PATTERN = (
 )
 OTHER, LETTER, NUMBER, SPACE = range(4)
 CHUNK_CHARS = 1_000_000
-BLOCK_BYTES, BLOCK_TOKENS = 6_000_000, 2_000_000
+BLOCK_BYTES, BLOCK_TOKENS = 12_000_000, 2_000_000
+# Encoded pieces that a task remembers; beyond them it starts afresh.
+MOST_KNOWN = 1_000_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -108,132 +112,107 @@ def cut_pieces(texts: list[str]) -> tuple[pa.Array, np.ndarray]:
     return pieces, np.searchsorted(starts, ends) - np.searchsorted(starts, begins)
 
 
-def pack_positions(codes: np.ndarray, n: int) -> pa.Array:
-    """The positions of each code from 0 to ``n`` - 1 in ``codes``, as one byte string per code.
+def _pack(values: np.ndarray | pa.Array) -> bytes:
+    """Numbers or byte strings in a compact form for the shuffle."""
+    if isinstance(values, pa.Array):
+        lengths = np.array([len(v) for v in values.to_pylist()], np.uint32)
+        head = _pack(lengths)
+        return len(head).to_bytes(4, "little") + head + _squeeze(b"".join(values.to_pylist()))
+    return _squeeze(np.ascontiguousarray(values, np.uint32).view(np.uint8).reshape(-1, 4).T.tobytes())
 
-    Stored are the gaps between positions, seven bits a byte, the lowest first; the eighth bit
-    says that more follow.  Every code must occur.
-    """
-    order = np.argsort(codes, kind="stable")
-    ends = np.cumsum(np.bincount(codes, minlength=n))
-    gaps = np.diff(order, prepend=0)
-    first = np.concatenate([[0], ends[:-1]]) if n else ends
-    gaps[first] = order[first]
-    width = sum((gaps >> 7 * k > 0 for k in range(1, 5)), np.ones(len(gaps), np.int64))
-    behind = np.cumsum(width)
-    data = np.empty(width.sum(), np.uint8)
-    for k in range(5):
-        here = width > k
-        data[(behind - width)[here] + k] = gaps[here] >> 7 * k & 127 | (width[here] > k + 1) << 7
-    offsets = np.concatenate([[0], behind[ends - 1]]).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
 
+def _squeeze(data: bytes) -> bytes:
+    return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
 
-def unpack_positions(packed: pa.ChunkedArray) -> np.ndarray:
-    """The array whose value at each packed position is the number of its row in ``packed``."""
-    data = np.frombuffer(b"".join(packed.to_pylist()), np.uint8)
-    ends = np.flatnonzero(data < 128)
-    if not len(ends):
-        return np.empty(0, np.int64)
-    starts = np.concatenate([[0], ends[:-1] + 1])
-    shift = 7 * (np.arange(len(data)) - np.repeat(starts, ends - starts + 1))
-    gaps = np.add.reduceat((data & 127).astype(np.int64) << shift, starts)
-    row = np.searchsorted(np.cumsum(pc.binary_length(packed).to_numpy()), ends, side="right")
-    first = run_starts(row)
-    total = np.cumsum(gaps)
-    before = np.repeat((total - gaps)[first], np.diff(np.append(first, len(row))))
-    out = np.empty(len(row), np.int64)
-    out[total - before] = row
-    return out
 
+def _expand(data: bytes) -> bytes:
+    size = int.from_bytes(data[:8], "little")
+    return pa.decompress(data[8:], size, codec="zstd", asbytes=True) if size else b""
 
-def _blocks(values: Callable, value_type: pa.DataType):
-    """Batches to blocks: a row per different value of a block with its positions, and a row
-    with everything else that the block's documents need.
 
-    ``values`` cuts a batch into (other columns, values per row or -1 for null, different
-    values, their order).
-    """
-    fields = [("block", pa.int64()), ("value", value_type), ("positions", pa.binary())]
-    schema = pa.schema([*fields, ("others", pa.binary()), ("counts", pa.list_(pa.int32()))])
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = TaskContext.get().partitionId() << 32
-        for batch in batches:
-            for others, counts, distinct, codes in values(batch):
-                n = len(distinct)
-                sink = pa.BufferOutputStream()
-                with pa.ipc.new_stream(sink, others.schema) as out:
-                    out.write_batch(others)
-                for size, columns in (
-                    (n, [distinct, pack_positions(codes, n), pa.nulls(n), pa.nulls(n)]),
-                    (1, [pa.nulls(1), pa.nulls(1), [sink.getvalue().to_pybytes()], [counts.tolist()]]),
-                ):
-                    columns = [np.full(size, block), *columns]
-                    arrays = [
-                        c.cast(f.type) if isinstance(c, pa.Array) else pa.array(c, f.type)
-                        for c, f in zip(columns, schema)
-                    ]
-                    yield pa.RecordBatch.from_arrays(arrays, schema=schema)
-                block += 1
-
-    return cut
-
-
-def _blocks_sql(value_type: str) -> str:
-    return f"block long, value {value_type}, positions binary, others binary, counts array<int>"
+def _numbers(data: bytes) -> np.ndarray:
+    return np.frombuffer(_expand(data), np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel()
 
 
-def _with_meanings(blocks: DataFrame, meanings: DataFrame) -> DataFrame:
-    """``blocks`` with the column ``meaning`` of each value."""
-    values = blocks.where("positions is not null").join(meanings, "value", "left")
-    return values.unionByName(blocks.where("positions is null"), allowMissingColumns=True)
+def _strings(data: bytes) -> list[bytes]:
+    cut = 4 + int.from_bytes(data[:4], "little")
+    ends = np.cumsum(_numbers(data[4:cut]).astype(np.int64)).tolist()
+    joined = _expand(data[cut:])
+    return [joined[a:b] for a, b in zip([0, *ends], ends)]
 
 
-def _in_order(table: pa.Table) -> tuple[pa.Table, np.ndarray, pa.Table, np.ndarray]:
-    """A block's other columns, its values per row, its different values, and their order."""
-    is_value = pc.is_valid(table["positions"])
-    rest = table.filter(pc.invert(is_value))
-    entries = table.filter(is_value)
-    if entries["meaning"].null_count:
-        raise ValueError("ids that are not in the vocabulary")
-    others = pa.ipc.open_stream(rest["others"][0].as_py()).read_all()
-    counts = np.array(rest["counts"][0].as_py(), np.int64)
-    return others, counts, entries, unpack_positions(entries["positions"])
+PIECES = pa.schema([("block", pa.int64()), ("bucket", pa.int32()), ("data", pa.binary())])
+TEXTS = pa.schema(
+    [
+        ("block", pa.int64()),
+        ("data", pa.binary()),
+        ("doc_ids", pa.list_(pa.int64())),
+        ("n_pieces", pa.list_(pa.int32())),
+    ]
+)
+TOKENS = pa.schema([("id", pa.int32()), ("positions", pa.binary()), ("others", pa.binary())])
+PIECES_SQL = "block long, bucket int, data binary"
+TEXTS_SQL = "block long, data binary, doc_ids array<long>, n_pieces array<int>"
+IDS_SQL = "doc_id long, ids array<int>"
+TOKENS_SQL = "id int, positions binary, others binary"
 
 
-def _slices(batch: pa.RecordBatch, sizes: np.ndarray, most: int) -> Iterator[pa.RecordBatch]:
-    """Parts of ``batch`` of about ``most`` by the sizes of its rows."""
-    starts = [*run_starts(np.cumsum(sizes) // most).tolist(), batch.num_rows]
-    for a, b in zip(starts, starts[1:]):
-        yield batch.slice(a, b - a)
+def _blocks(buckets: int, vocabulary: bool):
+    """Documents to blocks: either a row per block and hash bucket with the block's distinct
+    pieces, or a row per block with the piece numbers of all its texts in order.
 
+    A block is named by a digest of its content, so both sides agree on it.
+    """
 
-def _pieces(batch: pa.RecordBatch) -> Iterator[tuple]:
-    sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy().astype(np.int64)
-    for part in _slices(batch, sizes, BLOCK_BYTES):
-        texts = ["" if t is None else t for t in part["text"].to_pylist()]
-        cuts = [*run_starts(np.cumsum([len(t) for t in texts]) // CHUNK_CHARS).tolist(), len(texts)]
-        codes, counts, words = [], [], pa.array([], pa.large_binary())
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch["text"].cast(pa.large_string())
+            groups = pc.cumulative_sum(pc.fill_null(pc.binary_length(texts), 0)).to_numpy()
+            starts = [*run_starts(groups // BLOCK_BYTES).tolist(), batch.num_rows]
+            for a, b in zip(starts, starts[1:]):
+                yield one(batch.slice(a, b - a))
+
+    def one(batch: pa.RecordBatch) -> pa.RecordBatch:
+        texts = ["" if t is None else t for t in batch["text"].to_pylist()]
+        chunk = np.cumsum([len(t) for t in texts]) // CHUNK_CHARS
+        cuts = [*run_starts(chunk).tolist(), len(texts)]
+        numbers, counts, words = [], [], pa.array([], pa.large_binary())
         for a, b in zip(cuts, cuts[1:]):
             pieces, n = cut_pieces(texts[a:b])
             coded = pieces.dictionary_encode()
-            codes.append(coded.indices.to_numpy() + np.int32(len(words)))
+            numbers.append(coded.indices.to_numpy() + np.int32(len(words)))
             words = pa.concat_arrays([words, coded.dictionary])
             counts.append(n)
-        # The chunks' own lists of different pieces become one.
+        # The chunks' own lists of distinct pieces become one, dealt out by hash.
         merged = words.dictionary_encode()
-        order = merged.indices.to_numpy()[np.concatenate(codes)]
-        yield part.select(["doc_id"]), np.concatenate(counts), merged.dictionary, order
+        distinct = merged.dictionary
+        bucket = np.array([zlib.crc32(w) % buckets for w in distinct.to_pylist()], np.int64)
+        order = np.argsort(bucket, kind="stable")
+        rank = np.empty(len(order), np.int32)
+        rank[order] = np.arange(len(order), dtype=np.int32)
+        sequence = _pack(rank[merged.indices.to_numpy()][np.concatenate(numbers)])
+        doc_ids = batch["doc_id"].to_pylist()
+        content = sequence + repr((doc_ids, distinct.to_pylist())).encode()
+        digest = hashlib.blake2b(content, digest_size=8).digest()
+        block = int.from_bytes(digest, "little", signed=True)
+        if not vocabulary:
+            row = [[block], [sequence], [doc_ids], [np.concatenate(counts).tolist()]]
+            return pa.RecordBatch.from_arrays(
+                [pa.array(c, f.type) for c, f in zip(row, TEXTS)], schema=TEXTS
+            )
+        edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
+        used = np.flatnonzero(np.diff(edges))
+        data = [_pack(distinct.take(pa.array(order[edges[k] : edges[k + 1]]))) for k in used]
+        return pa.RecordBatch.from_arrays(
+            [pa.array([block] * len(used), pa.int64()), pa.array(used, pa.int32()), pa.array(data, pa.binary())],
+            schema=PIECES,
+        )
+
+    return cut
 
 
-def _tokens(batch: pa.RecordBatch) -> Iterator[tuple]:
-    sizes = pc.fill_null(pc.list_value_length(batch["ids"]), 0).to_numpy().astype(np.int64)
-    for part in _slices(batch, sizes, BLOCK_TOKENS):
-        counts = pc.fill_null(pc.list_value_length(part["ids"]), -1).to_numpy()
-        coded = pc.fill_null(part["ids"].flatten(), -1).dictionary_encode()
-        others = part.select([c for c in part.schema.names if c != "ids"])
-        yield others, counts, coded.dictionary, coded.indices.to_numpy()
+def _encoder(ranks: dict[bytes, int]) -> tiktoken.Encoding:
+    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
@@ -242,68 +221,188 @@ def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
     ``ranks_path`` is a local file of the driver; Spark copies it to the executors.  Returns
     doc_id and ids, one row per input row, equal to what encoding the whole text at once
     gives.  A null or empty text has no ids; repeated rows and ids stay apart, and other
-    columns of ``docs`` are ignored.
+    columns of ``docs`` are ignored.  ``docs`` is read twice and must give its rows in the
+    same order both times, as stored tables do; otherwise the job fails.
     """
     spark = docs.sparkSession
     ship_package(spark)
     spark.sparkContext.addFile(ranks_path)
     name = ranks_path.rstrip("/").rsplit("/", 1)[-1]
+    buckets = max(8, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    rows = docs.select(F.col("doc_id").cast("long"), "text")
 
     def encode_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = tiktoken.Encoding(
-            "ranks", pat_str=PATTERN, mergeable_ranks=read_ranks(SparkFiles.get(name)), special_tokens={}
-        )
+        encoder = _encoder(read_ranks(SparkFiles.get(name)))
+        known: dict[bytes, list[int]] = {}
         for batch in batches:
-            ids = [encoder.encode_ordinary(piece.decode()) for piece in batch["value"].to_pylist()]
-            meanings = pa.array(ids, pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays([batch["value"], meanings], names=["value", "meaning"])
+            for row in range(batch.num_rows):
+                ids = []
+                for piece in _strings(batch["data"][row].as_py()):
+                    if piece not in known:
+                        known[piece] = encoder.encode_ordinary(piece.decode())
+                    ids.append(known[piece])
+                if len(known) > MOST_KNOWN:
+                    known.clear()
+                lengths = _pack(np.array([len(i) for i in ids], np.uint32))
+                data = len(lengths).to_bytes(4, "little") + lengths
+                data += _pack(np.array([i for one in ids for i in one], np.uint32))
+                here = batch.slice(row, 1)
+                yield pa.RecordBatch.from_arrays(
+                    [here["block"], here["bucket"], pa.array([data], pa.binary())], schema=PIECES
+                )
+
+    def assemble(texts: pa.Table, pieces: pa.Table) -> pa.Table:
+        # Blocks of equal content share a name; one set of their equal pieces is enough.
+        lengths, flat = {}, {}
+        for bucket, data in zip(pieces["bucket"].to_pylist(), pieces["data"].to_pylist()):
+            cut = 4 + int.from_bytes(data[:4], "little")
+            lengths[bucket], flat[bucket] = _numbers(data[4:cut]), _numbers(data[cut:])
+        none = [np.empty(0, np.uint32)]
+        length = np.concatenate(none + [lengths[k] for k in sorted(lengths)]).astype(np.int32)
+        ids = np.concatenate(none + [flat[k] for k in sorted(flat)]).view(np.int32)
+        begin = np.cumsum(length, dtype=np.int32) - length
+        out = []
+        for row in range(len(texts)):
+            sequence = _numbers(texts["data"][row].as_py())
+            if len(sequence) and sequence.max() >= len(length):
+                raise ValueError("the documents came in another order when read again")
+            n = length[sequence]
+            ends = np.cumsum(n, dtype=np.int32)
+            at = np.repeat(begin[sequence] - (ends - n), n)
+            at += np.arange(len(at), dtype=np.int32)
+            pieces_before = np.cumsum([0, *texts["n_pieces"][row].as_py()])
+            edges = np.concatenate([np.zeros(1, np.int32), ends])[pieces_before]
+            lists = pa.ListArray.from_arrays(pa.array(edges), pa.array(ids[at]))
+            doc_ids = pa.array(texts["doc_ids"][row].as_py(), pa.int64())
+            out.append(pa.table([doc_ids, lists], ["doc_id", "ids"]))
+        if not out:
+            raise ValueError("the documents came in another order when read again")
+        return pa.concat_tables(out)
+
+    coded = (
+        rows.mapInArrow(_blocks(buckets, vocabulary=True), PIECES_SQL)
+        .repartition("bucket")
+        .mapInArrow(encode_pieces, PIECES_SQL)
+    )
+    texts = rows.mapInArrow(_blocks(buckets, vocabulary=False), TEXTS_SQL)
+    return texts.groupBy("block").cogroup(coded.groupBy("block")).applyInArrow(assemble, IDS_SQL)
+
 
-    def assemble(table: pa.Table) -> pa.Table:
-        others, counts, entries, order = _in_order(table)
-        ids = entries["meaning"].combine_chunks().take(pa.array(order))
-        behind = np.concatenate([[0], np.cumsum(pc.list_value_length(ids).to_numpy())])
-        edges = behind[np.concatenate([[0], np.cumsum(counts)])]
-        lists = pa.ListArray.from_arrays(pa.array(edges, pa.int32()), ids.flatten())
-        return pa.table([others["doc_id"], lists], ["doc_id", "ids"])
+def pack_positions(codes: np.ndarray, n: int) -> pa.Array:
+    """The positions of each code from 0 to ``n`` - 1 in ``codes``, as one byte string per code.
 
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    blocks = written(texts.mapInArrow(_blocks(_pieces, pa.binary()), _blocks_sql("binary")), "pieces")
-    different = blocks.where("positions is not null").select("value").distinct()
-    coded = different.mapInArrow(encode_pieces, "value binary, meaning array<int>")
-    return _with_meanings(blocks, coded).groupBy("block").applyInArrow(assemble, "doc_id long, ids array<int>")
+    Stored are the gaps between positions, seven bits a byte, the lowest first; the eighth bit
+    says that more follow.  Every code must occur.
+    """
+    order = np.argsort(codes, kind="stable")
+    ends = np.cumsum(np.bincount(codes, minlength=n))
+    gaps = np.diff(order, prepend=0)
+    first = np.concatenate([[0], ends[:-1]]) if n else ends
+    gaps[first] = order[first]
+    width = sum((gaps >> 7 * k > 0 for k in range(1, 5)), np.ones(len(gaps), np.int64))
+    behind = np.cumsum(width)
+    data = np.empty(width.sum(), np.uint8)
+    for k in range(5):
+        here = width > k
+        data[(behind - width)[here] + k] = gaps[here] >> 7 * k & 127 | (width[here] > k + 1) << 7
+    offsets = np.concatenate([[0], behind[ends - 1]]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
+def unpack_positions(packed: pa.ChunkedArray) -> np.ndarray:
+    """The array whose value at each packed position is the number of its row in ``packed``."""
+    data = np.frombuffer(b"".join(packed.to_pylist()), np.uint8)
+    ends = np.flatnonzero(data < 128)
+    if not len(ends):
+        return np.empty(0, np.int64)
+    starts = np.concatenate([[0], ends[:-1] + 1])
+    shift = 7 * (np.arange(len(data)) - np.repeat(starts, ends - starts + 1))
+    gaps = np.add.reduceat((data & 127).astype(np.int64) << shift, starts)
+    row = np.searchsorted(np.cumsum(pc.binary_length(packed).to_numpy()), ends, side="right")
+    first = run_starts(row)
+    total = np.cumsum(gaps)
+    before = np.repeat((total - gaps)[first], np.diff(np.append(first, len(row))))
+    out = np.empty(len(row), np.int64)
+    out[total - before] = row
+    return out
+
+
+def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of ids to blocks: a row per different id of a block with its positions, then one
+    that closes the block, with its other columns and how many ids each row has (null: -1)."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.list_value_length(batch["ids"]), 0).to_numpy().astype(np.int64)
+        starts = [*run_starts(np.cumsum(sizes) // BLOCK_TOKENS).tolist(), batch.num_rows]
+        for a, b in zip(starts, starts[1:]):
+            part = batch.slice(a, b - a)
+            coded = pc.fill_null(part["ids"].flatten(), -1).dictionary_encode()
+            n = len(coded.dictionary)
+            positions = pack_positions(coded.indices.to_numpy(), n)
+            yield pa.RecordBatch.from_arrays(
+                [coded.dictionary, positions, pa.nulls(n, pa.binary())], schema=TOKENS
+            )
+            counts = pc.fill_null(pc.list_value_length(part["ids"]), -1)
+            names = [c for c in part.schema.names if c != "ids"]
+            rest = pa.RecordBatch.from_arrays([*(part[c] for c in names), counts], [*names, "ids"])
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, rest.schema) as out:
+                out.write_batch(rest)
+            row = [pa.nulls(1, pa.int32()), pa.nulls(1, pa.binary()), pa.array([sink.getvalue().to_pybytes()])]
+            yield pa.RecordBatch.from_arrays(row, schema=TOKENS)
+
+
+def _decoded(tokens: pa.Table, others: bytes) -> pa.RecordBatch:
+    """The rows of a block from its joined ids and its other columns."""
+    rest = pa.ipc.open_stream(others).read_next_batch()
+    counts = rest["ids"].to_numpy()
+    order = pa.array(unpack_positions(tokens["positions"]))
+    edges = np.concatenate([[0], np.cumsum(np.maximum(counts, 0), dtype=np.int64)])
+    if tokens["token"].null_count or len(order) != edges[-1]:
+        raise ValueError("ids that are not in the vocabulary, or out of order")
+    null = pa.array(counts < 0)
+    ids = tokens["id"].combine_chunks().take(order)
+    texts = tokens["token"].combine_chunks().cast(pa.large_binary()).take(order)
+    behind = np.concatenate([[0], np.cumsum(pc.binary_length(texts).to_numpy())]).astype(np.int64)
+    buffers = [None, pa.py_buffer(behind[edges]), texts.buffers()[2] or pa.py_buffer(b"")]
+    joined = pa.Array.from_buffers(pa.large_binary(), len(counts), buffers)
+    columns = dict(zip(rest.schema.names, rest.columns))
+    columns["ids"] = pa.ListArray.from_arrays(pa.array(edges, pa.int32()), ids, mask=null)
+    columns["decoded"] = pc.if_else(null, None, joined).cast(pa.binary())
+    return pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
+
+
+def _put_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        begin = 0
+        for end in np.flatnonzero(pc.is_valid(batch["others"]).to_numpy(zero_copy_only=False)).tolist():
+            held.append(batch.slice(begin, end - begin))
+            yield _decoded(pa.Table.from_batches(held), batch["others"][end].as_py())
+            held, begin = [], end + 1
+        held.append(batch.slice(begin))
 
 
 def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
     """``encoded`` (with a column ids) plus ``decoded``: the bytes that the ids stand for.
 
-    Ids are joined with the table of token bytes, which has one row per vocabulary entry; an
-    id that is not in it fails the job.  Null ids decode to null, and a column ``decoded`` of
-    the input is replaced.
+    Ids are joined with the table of token bytes, which has one row per vocabulary entry and is
+    therefore broadcast: the rows of a block stay together and in order, so nothing is shuffled.
+    An id that is not in the table fails the job.  Null ids decode to null, and a column
+    ``decoded`` of the input is replaced.
     """
     spark = encoded.sparkSession
     ship_package(spark)
     ranks = read_ranks(ranks_path)
-    token_bytes = spark.createDataFrame(
-        pa.table([pa.array(ranks.values(), pa.int32()), pa.array(ranks.keys(), pa.binary())], ["value", "meaning"])
-    )
+    table = pa.table({"id": pa.array(ranks.values(), pa.int32()), "token": pa.array(ranks.keys(), pa.binary())})
     encoded = encoded.drop("decoded").withColumn("ids", F.col("ids").cast("array<int>"))
-    names = encoded.columns
-
-    def assemble(table: pa.Table) -> pa.Table:
-        others, counts, entries, order = _in_order(table)
-        null = pa.array(counts < 0)
-        edges = np.concatenate([[0], np.cumsum(np.maximum(counts, 0))])
-        ids = entries["value"].combine_chunks().take(pa.array(order))
-        tokens = entries["meaning"].combine_chunks().cast(pa.large_binary()).take(pa.array(order))
-        behind = np.concatenate([[0], np.cumsum(pc.binary_length(tokens).to_numpy())]).astype(np.int64)
-        buffers = [None, pa.py_buffer(behind[edges]), tokens.buffers()[2] or pa.py_buffer(b"")]
-        texts = pa.Array.from_buffers(pa.large_binary(), len(counts), buffers)
-        columns = dict(zip(others.column_names, others.columns))
-        columns["ids"] = pa.ListArray.from_arrays(pa.array(edges, pa.int32()), ids, mask=null)
-        columns["decoded"] = pc.if_else(null, None, texts).cast(pa.binary())
-        return pa.table([columns[c] for c in [*names, "decoded"]], [*names, "decoded"])
-
-    blocks = written(encoded.mapInArrow(_blocks(_tokens, pa.int32()), _blocks_sql("int")), "tokens")
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
-    joined = _with_meanings(blocks, F.broadcast(token_bytes))
-    return joined.groupBy("block").applyInArrow(assemble, f"{fields}, decoded binary")
+    names = [*encoded.columns, "decoded"]
+
+    def put_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (block.select(names) for block in _put_together(batches))
+
+    return (
+        encoded.mapInArrow(_tokens, TOKENS_SQL)
+        .join(F.broadcast(spark.createDataFrame(table)), "id", "left")
+        .mapInArrow(put_together, f"{fields}, decoded binary")
+    )
