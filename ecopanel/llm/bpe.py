@@ -4,7 +4,7 @@ Texts are cut into pieces (the matches of the tokenizer's split pattern).  A blo
 documents names its distinct pieces once; those of all blocks meet by hash, where each
 different piece is encoded once; the ids return to the blocks and are put together by
 position.  What is shuffled is therefore a vocabulary and packed piece numbers, not texts.
-Decoding joins every id with the table of token bytes.
+Decoding looks every id up in the table of token bytes.
 """
 
 from __future__ import annotations
@@ -33,9 +33,9 @@ PATTERN = (
 )
 OTHER, LETTER, NUMBER, SPACE = range(4)
 CHUNK_CHARS = 1_000_000
-BLOCK_BYTES, BLOCK_TOKENS = 12_000_000, 2_000_000
+BLOCK_BYTES = 8_000_000
 # Encoded pieces that a task remembers; beyond them it starts afresh.
-MOST_KNOWN = 1_000_000
+MOST_KNOWN = 200_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -150,11 +150,9 @@ TEXTS = pa.schema(
         ("n_pieces", pa.list_(pa.int32())),
     ]
 )
-TOKENS = pa.schema([("id", pa.int32()), ("positions", pa.binary()), ("others", pa.binary())])
 PIECES_SQL = "block long, bucket int, data binary"
 TEXTS_SQL = "block long, data binary, doc_ids array<long>, n_pieces array<int>"
 IDS_SQL = "doc_id long, ids array<int>"
-TOKENS_SQL = "id int, positions binary, others binary"
 
 
 def _blocks(buckets: int, vocabulary: bool):
@@ -288,121 +286,32 @@ def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
     return texts.groupBy("block").cogroup(coded.groupBy("block")).applyInArrow(assemble, IDS_SQL)
 
 
-def pack_positions(codes: np.ndarray, n: int) -> pa.Array:
-    """The positions of each code from 0 to ``n`` - 1 in ``codes``, as one byte string per code.
-
-    Stored are the gaps between positions, seven bits a byte, the lowest first; the eighth bit
-    says that more follow.  Every code must occur.
-    """
-    order = np.argsort(codes, kind="stable")
-    ends = np.cumsum(np.bincount(codes, minlength=n))
-    gaps = np.diff(order, prepend=0)
-    first = np.concatenate([[0], ends[:-1]]) if n else ends
-    gaps[first] = order[first]
-    width = sum((gaps >> 7 * k > 0 for k in range(1, 5)), np.ones(len(gaps), np.int64))
-    behind = np.cumsum(width)
-    data = np.empty(width.sum(), np.uint8)
-    for k in range(5):
-        here = width > k
-        data[(behind - width)[here] + k] = gaps[here] >> 7 * k & 127 | (width[here] > k + 1) << 7
-    offsets = np.concatenate([[0], behind[ends - 1]]).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
-
-
-def unpack_positions(packed: pa.ChunkedArray) -> np.ndarray:
-    """The array whose value at each packed position is the number of its row in ``packed``."""
-    data = np.frombuffer(b"".join(packed.to_pylist()), np.uint8)
-    ends = np.flatnonzero(data < 128)
-    if not len(ends):
-        return np.empty(0, np.int64)
-    starts = np.concatenate([[0], ends[:-1] + 1])
-    shift = 7 * (np.arange(len(data)) - np.repeat(starts, ends - starts + 1))
-    gaps = np.add.reduceat((data & 127).astype(np.int64) << shift, starts)
-    row = np.searchsorted(np.cumsum(pc.binary_length(packed).to_numpy()), ends, side="right")
-    first = run_starts(row)
-    total = np.cumsum(gaps)
-    before = np.repeat((total - gaps)[first], np.diff(np.append(first, len(row))))
-    out = np.empty(len(row), np.int64)
-    out[total - before] = row
-    return out
-
-
-def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows of ids to blocks: a row per different id of a block with its positions, then one
-    that closes the block, with its other columns and how many ids each row has (null: -1)."""
-    for batch in batches:
-        sizes = pc.fill_null(pc.list_value_length(batch["ids"]), 0).to_numpy().astype(np.int64)
-        starts = [*run_starts(np.cumsum(sizes) // BLOCK_TOKENS).tolist(), batch.num_rows]
-        for a, b in zip(starts, starts[1:]):
-            part = batch.slice(a, b - a)
-            coded = pc.fill_null(part["ids"].flatten(), -1).dictionary_encode()
-            n = len(coded.dictionary)
-            positions = pack_positions(coded.indices.to_numpy(), n)
-            yield pa.RecordBatch.from_arrays(
-                [coded.dictionary, positions, pa.nulls(n, pa.binary())], schema=TOKENS
-            )
-            counts = pc.fill_null(pc.list_value_length(part["ids"]), -1)
-            names = [c for c in part.schema.names if c != "ids"]
-            rest = pa.RecordBatch.from_arrays([*(part[c] for c in names), counts], [*names, "ids"])
-            sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, rest.schema) as out:
-                out.write_batch(rest)
-            row = [pa.nulls(1, pa.int32()), pa.nulls(1, pa.binary()), pa.array([sink.getvalue().to_pybytes()])]
-            yield pa.RecordBatch.from_arrays(row, schema=TOKENS)
-
-
-def _decoded(tokens: pa.Table, others: bytes) -> pa.RecordBatch:
-    """The rows of a block from its joined ids and its other columns."""
-    rest = pa.ipc.open_stream(others).read_next_batch()
-    counts = rest["ids"].to_numpy()
-    order = pa.array(unpack_positions(tokens["positions"]))
-    edges = np.concatenate([[0], np.cumsum(np.maximum(counts, 0), dtype=np.int64)])
-    if tokens["token"].null_count or len(order) != edges[-1]:
-        raise ValueError("ids that are not in the vocabulary, or out of order")
-    null = pa.array(counts < 0)
-    ids = tokens["id"].combine_chunks().take(order)
-    texts = tokens["token"].combine_chunks().cast(pa.large_binary()).take(order)
-    behind = np.concatenate([[0], np.cumsum(pc.binary_length(texts).to_numpy())]).astype(np.int64)
-    buffers = [None, pa.py_buffer(behind[edges]), texts.buffers()[2] or pa.py_buffer(b"")]
-    joined = pa.Array.from_buffers(pa.large_binary(), len(counts), buffers)
-    columns = dict(zip(rest.schema.names, rest.columns))
-    columns["ids"] = pa.ListArray.from_arrays(pa.array(edges, pa.int32()), ids, mask=null)
-    columns["decoded"] = pc.if_else(null, None, joined).cast(pa.binary())
-    return pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
-
-
-def _put_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        begin = 0
-        for end in np.flatnonzero(pc.is_valid(batch["others"]).to_numpy(zero_copy_only=False)).tolist():
-            held.append(batch.slice(begin, end - begin))
-            yield _decoded(pa.Table.from_batches(held), batch["others"][end].as_py())
-            held, begin = [], end + 1
-        held.append(batch.slice(begin))
-
-
 def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
     """``encoded`` (with a column ids) plus ``decoded``: the bytes that the ids stand for.
 
-    Ids are joined with the table of token bytes, which has one row per vocabulary entry and is
-    therefore broadcast: the rows of a block stay together and in order, so nothing is shuffled.
-    An id that is not in the table fails the job.  Null ids decode to null, and a column
-    ``decoded`` of the input is replaced.
+    Ids are looked up in the table of token bytes, which has one row per vocabulary entry;
+    an id that is not in it fails the job.  Null ids decode to null.
     """
     spark = encoded.sparkSession
     ship_package(spark)
-    ranks = read_ranks(ranks_path)
-    table = pa.table({"id": pa.array(ranks.values(), pa.int32()), "token": pa.array(ranks.keys(), pa.binary())})
-    encoded = encoded.drop("decoded").withColumn("ids", F.col("ids").cast("array<int>"))
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
-    names = [*encoded.columns, "decoded"]
+    spark.sparkContext.addFile(ranks_path)
+    name = ranks_path.rstrip("/").rsplit("/", 1)[-1]
 
-    def put_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (block.select(names) for block in _put_together(batches))
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ranks = read_ranks(SparkFiles.get(name))
+        table = [b""] * (max(ranks.values()) + 1)
+        for token, at in ranks.items():
+            table[at] = token
+        tokens = pa.array(table, pa.large_binary())
+        for batch in batches:
+            out = [
+                None if ids.values is None else b"".join(tokens.take(ids.values).to_pylist())
+                for ids in batch["ids"]
+            ]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array(out, pa.binary())], names=[*batch.schema.names, "decoded"]
+            )
 
-    return (
-        encoded.mapInArrow(_tokens, TOKENS_SQL)
-        .join(F.broadcast(spark.createDataFrame(table)), "id", "left")
-        .mapInArrow(put_together, f"{fields}, decoded binary")
-    )
+    encoded = encoded.drop("decoded")
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
+    return encoded.mapInArrow(look_up, f"{fields}, decoded binary")

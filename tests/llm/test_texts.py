@@ -4,8 +4,6 @@ import os
 import re
 from collections import Counter
 
-import numpy as np
-import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -107,16 +105,10 @@ def test_decoding_keeps_other_columns_and_null_ids(spark):
     assert got.columns == ["value", "ids", "block", "decoded"]
     found = [(r.value, r.ids, r.block, None if r.decoded is None else bytes(r.decoded)) for r in got.collect()]
     assert sorted(found, key=repr) == sorted(want, key=repr)
-    with pytest.raises(Exception, match="not in the vocabulary"):
+    with pytest.raises(Exception, match="out of bounds"):
         bpe.decode(spark.createDataFrame([([10**9],)], "ids array<int>"), path).collect()
 
 
-@pytest.mark.parametrize("codes", [[], [0], [1, 0, 1], [0] * 300 + [1] + [0] * 20_000 + [1, 2]])
-def test_packed_positions_come_back(codes):
-    packed = bpe.pack_positions(np.array(codes, np.int64), len(set(codes)))
-    assert bpe.unpack_positions(pa.chunked_array([packed])).tolist() == codes
-
-
 KEY = b"key made up for the test"
 
 
