@@ -109,3 +109,12 @@ def test_gap_rows_are_filled_and_others_kept(spark):
     assert (gap.year, gap.target) == (2001, MEASURES[7]) and gap.prediction is not None
     done = {r.year: r for r in completed_panel(panel, gaps).collect()}
     assert done[2001][MEASURES[7]] == gap.prediction and done[2002][MEASURES[7]] is None and len(done) == 3
+
+
+def test_gradients_are_written_into_given_arrays():
+    rng = np.random.default_rng(4)
+    layers = nn.regressor_layers(7, seed=2)
+    x, y = rng.normal(size=(5, 7)), rng.normal(size=5)
+    flat = np.zeros(len(nn.flatten(layers)))
+    nn._gradients(layers, x, y, nn._views(flat, layers))
+    assert np.array_equal(flat, nn.flatten(nn._gradients(layers, x, y)))
