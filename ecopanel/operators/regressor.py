@@ -198,8 +198,8 @@ def _training_rounds(
         return
     mean = {t: float(stats[t]["mu"]) for t in targets}
     scale = {t: float(stats[t]["sd"]) or 1.0 for t in targets}
-    # Each (target, shard) group gets its own dense number and, through range partitioning on
-    # it, its own task: training is CPU-heavy per byte, so groups must not share tasks.
+    # Each (target, shard) group gets its own dense number and, as the number of its partition,
+    # its own task: training is CPU-heavy per byte, so groups must not share tasks.
     shards = {t: math.ceil(stats[t]["n"] / shard_rows) for t in targets}
     first = {t: sum(shards[o] for o in targets[:i]) for i, t in enumerate(targets)}
     total = sum(shards.values())
@@ -213,8 +213,8 @@ def _training_rounds(
             ["target", "country", "year", "split", "label"],
         )
         .withColumn("shard", F.pmod(F.xxhash64("country", "year"), lookup(shards)))
-        .withColumn("group", lookup(first) + F.col("shard"))
-        .repartitionByRange(total, "group")
+        .withColumn("group", (lookup(first) + F.col("shard")).cast("int"))
+        .repartitionById(total, "group")
         .persist()
     )
     layers = {t: first_layers(t, seed) for t in targets}
@@ -236,7 +236,13 @@ def _training_rounds(
                         out.append((target, epoch, at, len(y), values[at : at + PIECE]))
             return pd.DataFrame(out, columns=["target", "epoch", "at", "n", "piece"])
 
-        return fit_shard
+        def fit_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            found = [pdf for pdf in batches if len(pdf)]
+            if found:
+                for _, pdf in pd.concat(found).groupby("group"):
+                    yield fit_shard(pdf)
+
+        return fit_partition
 
     def average(pdf: pd.DataFrame) -> pd.DataFrame:
         mixed = np.average(np.stack(pdf["piece"].to_list()), axis=0, weights=pdf["n"])
@@ -253,8 +259,7 @@ def _training_rounds(
             shared = spark.sparkContext.broadcast(states)
             pieces = (
                 rows.where((F.col("split") == "train") & F.col("target").isin(targets))
-                .groupBy("group")
-                .applyInPandas(trainer(shared, span), schema)
+                .mapInPandas(trainer(shared, span), schema)
                 .groupBy("target", "epoch", "at")
                 .applyInPandas(average, schema)
                 .collect()

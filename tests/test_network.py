@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 from ecopanel.functions import network as nn
 from ecopanel.functions.names import MEASURES
-from ecopanel.operators.features import leave_one_out_design, scaler_fit
+from ecopanel.operators.features import leave_one_out_design, scaler_fit, with_split
 from ecopanel.operators.regressor import (
+    _training_rounds,
     completed_panel,
     fixed_network_weights,
     gap_predictions,
@@ -118,3 +119,15 @@ def test_gradients_are_written_into_given_arrays():
     flat = np.zeros(len(nn.flatten(layers)))
     nn._gradients(layers, x, y, nn._views(flat, layers))
     assert np.array_equal(flat, nn.flatten(nn._gradients(layers, x, y)))
+
+
+def test_every_training_group_has_a_task_of_its_own(spark):
+    # Made-up panel rows.
+    rng = np.random.default_rng(6)
+    panel = spark.createDataFrame(
+        [(f"c{i % 40}", 1980 + i // 40, *rng.normal(size=8).tolist()) for i in range(800)], ["country", "year", *MEASURES]
+    )
+    design = with_split(leave_one_out_design(panel))
+    rows, _ = next(_training_rounds(design, scaler_fit(design), epochs=1, seed=42, shard_rows=400, rounds=1))
+    groups = rows.groupBy(F.spark_partition_id()).agg(F.countDistinct("group").alias("n")).collect()
+    assert len(groups) == 16 and all(r.n == 1 for r in groups)
