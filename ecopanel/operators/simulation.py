@@ -23,6 +23,9 @@ FUTURES = 1000
 # Tonnes of one country that count in a total; only runaway futures are beyond.
 MOST_TONNES = 1e30
 
+# Series whose futures are in a task's memory at a time.
+SERIES_AT_ONCE = 16
+
 
 def future_trends(params: DataFrame, calendar: DataFrame) -> DataFrame:
     """Per series: its forecasts by step, and the scatter of its futures in the measure's units.
@@ -96,6 +99,21 @@ def simulated_bands(trends: DataFrame, seed: int = 42) -> DataFrame:
     return trends.mapInPandas(run, schema)
 
 
+def tonnes_of_futures(batches: Iterator[pd.DataFrame], years: int, seed: int) -> Iterator[pd.DataFrame]:
+    """Per series and year, for its last ``years`` steps: the tonnes of each of its futures.
+
+    Few series share a frame, because their futures are thousands of times as large as their trends.
+    """
+    for pdf in batches:
+        for at in range(0, len(pdf), SERIES_AT_ONCE):
+            out = []
+            for row in pdf.iloc[at : at + SERIES_AT_ONCE].itertuples():
+                steps, futures = _futures(row, seed)
+                tonnes = np.minimum(10.0 ** np.minimum(futures[:, -years:], 300), MOST_TONNES)
+                out += [(s["year"], column) for s, column in zip(steps[-years:], tonnes.T)]
+            yield pd.DataFrame(out, columns=["year", "tonnes"])
+
+
 def world_totals(trends: DataFrame, years: int = 5, seed: int = 42) -> DataFrame:
     """Median and 80% band of the sum of all countries' tonnes, for the last ``years`` steps.
 
@@ -103,19 +121,9 @@ def world_totals(trends: DataFrame, years: int = 5, seed: int = 42) -> DataFrame
     every country makes up the n-th world.  Tonnes are summed as whole numbers, so the order of
     rows doesn't matter.
     """
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out = []
-            for row in pdf.itertuples():
-                steps, futures = _futures(row, seed)
-                tonnes = np.minimum(10.0 ** np.minimum(futures, 300), MOST_TONNES)
-                out += [(s["year"], list(tonnes[:, i])) for i, s in enumerate(steps)][-years:]
-            yield pd.DataFrame(out, columns=["year", "tonnes"])
-
     worlds = (
         trends.where(F.col("noise_sd").isNotNull())
-        .mapInPandas(run, "year int, tonnes array<double>")
+        .mapInPandas(lambda batches: tonnes_of_futures(batches, years, seed), "year int, tonnes array<double>")
         .select("year", F.posexplode("tonnes").alias("world", "tonnes"))
         .groupBy("year", "world")
         .agg(F.count("*").alias("n_countries"), F.sum(F.col("tonnes").cast("decimal(31,0)")).cast("double").alias("total"))
