@@ -2,12 +2,13 @@
 
 Series are keyed by (country, metric, ds).  The least-squares stand-in and the evaluation of
 the trend model are column expressions over grouped aggregates; only fitting the trend model
-runs Python, one short annual series per task group.
+runs Python, on batches of short annual series.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ecopanel.functions.names import BANDS, MEASURES
-from ecopanel.functions.trend import YEAR_DAYS, fit_trend
+from ecopanel.functions.trend import YEAR_DAYS, fit_trends
 from ecopanel.operators.panel import PANEL_CTES_SQL
 from ecopanel.session import ship_package
 
@@ -147,53 +148,53 @@ TREND_PARAMS_SCHEMA = (
 )
 
 
+# Series that one call of the trend kernel fits side by side.
+FITTED_TOGETHER = 256
+
+
 def fit_trend_params(series: DataFrame, yearly_order: int = 0) -> DataFrame:
     """Per country and measure: the fitted trend model's parameters.
 
-    Each group is one annual series, so a task holds at most a few dozen points however
-    large the panel grows; the number of series sets the parallelism.  Series with fewer
+    Each row that reaches Python is one annual series of a few dozen points, and a task fits
+    them batch by batch; the number of series sets the parallelism.  Series with fewer
     than two points, or all on one date, get NULL parameters and hence NULL forecasts.
     ``yearly_order`` > 0 adds a yearly Fourier series (off by default: one point per year
     carries no within-year cycle).
     """
-    def fit_one(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["ds", "y"], kind="mergesort")
-        country, metric = pdf["country"].iloc[0], pdf["metric"].iloc[0]
-        ds = pd.to_datetime(pdf["ds"])
-        start, end = ds.min(), ds.max()
-        out = {
-            "country": country,
-            "metric": metric,
-            "n_points": len(pdf),
-            "ds_start": start.date(),
-            "ds_end": end.date(),
-            "y_scale": None,
-            "k": None,
-            "m": None,
-            "sigma": None,
-            "changepoints": None,
-            "deltas": None,
-            "fourier": None,
-            "converged": None,
-        }
-        span = (end - start).days
-        if len(pdf) >= 2 and span > 0:
-            y = pdf["y"].to_numpy(dtype=float)
-            scale = float(np.max(np.abs(y))) or 1.0
-            t = ((ds - start).dt.days / span).to_numpy(dtype=float)
-            days = ((ds - pd.Timestamp("1970-01-01")).dt.days).to_numpy(dtype=float)
-            fit = fit_trend(t, y / scale, days=days, yearly_order=yearly_order)
-            out.update(y_scale=scale, **fit)
-        return pd.DataFrame([out])
-
-    # Python work per group is heavy relative to its bytes, so the series are spread over an
+    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(0, len(batch), FITTED_TOGETHER):
+                pdf = batch.iloc[at : at + FITTED_TOGETHER].reset_index(drop=True)
+                scales, fitted, points = {}, [], []
+                for i, (days, values) in enumerate(zip(pdf.pop("days"), pdf.pop("values"))):
+                    days, y = np.asarray(days, dtype=float), np.asarray(values, dtype=float)
+                    if days[-1] > days[0]:
+                        scales[i] = float(np.max(np.abs(y))) or 1.0
+                        points.append(((days - days[0]) / (days[-1] - days[0]), y / scales[i], days))
+                if points:
+                    fitted = fit_trends(points, yearly_order=yearly_order)
+                fits = dict(zip(scales, fitted))
+                pdf["y_scale"] = pd.Series([scales.get(i) for i in range(len(pdf))], dtype=float)
+                for name in ("k", "m", "sigma", "changepoints", "deltas", "fourier", "converged"):
+                    pdf[name] = pd.Series([fits[i][name] if i in fits else None for i in range(len(pdf))], dtype=object)
+                yield pdf
+
+    # Python work per series is heavy relative to its bytes, so the series are spread over an
     # explicit number of partitions (which adaptive execution keeps) instead of letting
     # small shuffle partitions be coalesced into a few tasks.
     spark = series.sparkSession
     ship_package(spark)
     n_parts = 2 * max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     points = series.where(F.col("y").isNotNull()).repartition(n_parts, "country", "metric")
-    return points.groupBy("country", "metric").applyInPandas(fit_one, TREND_PARAMS_SCHEMA)
+    whole = points.groupBy("country", "metric").agg(
+        F.count("*").cast("int").alias("n_points"),
+        F.min("ds").alias("ds_start"),
+        F.max("ds").alias("ds_end"),
+        F.array_sort(F.collect_list(F.struct(F.unix_date("ds").alias("day"), "y"))).alias("points"),
+    )
+    return whole.select(
+        "country", "metric", "n_points", "ds_start", "ds_end", F.col("points.day").alias("days"), F.col("points.y").alias("values")
+    ).mapInPandas(fit, TREND_PARAMS_SCHEMA)
 
 
 def evaluate_trend(params: DataFrame, calendar: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import datetime as dt
 import numpy as np
 import pytest
 
-from ecopanel.functions.trend import fit_trend
+from ecopanel.functions.trend import fit_trend, fit_trends
 from ecopanel.operators.forecast import evaluate_trend, fit_trend_params, future_calendar
 
 
@@ -109,3 +109,16 @@ def test_yearly_order_in_the_job(spark):
     assert fit_trend_params(rows).collect()[0].fourier == []
     out = evaluate_trend(fit_trend_params(rows, yearly_order=3), future_calendar(rows, 2)).collect()
     assert all(r.yhat is not None and np.isfinite(r.yhat) for r in out)
+
+
+def test_series_fitted_together_keep_their_own_fits():
+    rng = np.random.default_rng(3)
+    series = []
+    for n in (2, 5, 12, 30, 45):
+        y = np.cumsum(rng.normal(size=n)) + 5
+        series.append((np.linspace(0, 1, n), y / np.abs(y).max(), None))
+    for (t, y, _), fit in zip(series, fit_trends(series)):
+        alone = fit_trend(t, y)
+        assert fit["changepoints"] == alone["changepoints"] and fit["converged"] == alone["converged"]
+        for name in ("k", "m", "sigma", "deltas"):
+            assert fit[name] == pytest.approx(alone[name], abs=1e-8)
