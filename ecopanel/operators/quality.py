@@ -104,12 +104,14 @@ def conflicting_emissions(emissions_raw: DataFrame) -> DataFrame:
 def duplicate_trade_rows(trade: DataFrame) -> DataFrame:
     """Per reporter with repeated rows: its rows, distinct repeated rows, extra copies.
 
-    Grouping by all columns treats NULL as equal to NULL.  The long descriptions enter the
-    key by their SHA-256 digest, so the shuffle carries 32 bytes instead of their text, and
-    even the busiest reporter spreads over many shuffle partitions.
+    Rows are told apart by the SHA-256 digest of their columns, NULL equal to NULL, so that
+    memory and shuffle hold 32 bytes for each different row instead of its ten values, and even
+    the busiest reporter spreads over many shuffle partitions.
     """
-    digest = F.unhex(F.sha2("commodity", 256)).alias("commodity")
-    copies = trade.groupBy(*[digest if c == "commodity" else F.col(c) for c in trade.columns]).agg(F.count("*").alias("c"))
+    # Adding zero makes -0.0 and 0.0 the same text.
+    plain = [F.col(c) + F.lit(0.0) if kind == "double" else F.col(c) for c, kind in trade.dtypes]
+    values = F.to_json(F.struct(*[value.alias(f"c{i}") for i, value in enumerate(plain)]))
+    copies = trade.groupBy("country_or_area", F.unhex(F.sha2(values, 256)).alias("row")).agg(F.count("*").alias("c"))
     return (
         copies.groupBy("country_or_area")
         .agg(

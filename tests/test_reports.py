@@ -4,8 +4,10 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from ecopanel.operators.quality import duplicate_trade_rows
 from ecopanel.plans import quality, reports
 from ecopanel.plans.models import ModelChain
+from ecopanel.sources.tables import TRADE_SCHEMA
 
 
 def test_source_null_profile_matches_arrow(spark, data_dir):
@@ -106,3 +108,15 @@ def test_permutation_importance_shape(chain):
         assert r.n == n_test[r.target]
         assert r.feature != r.target
         assert abs(r.mse_increase - (r.permuted_mse - r.base_mse)) < 1e-9
+
+
+def test_repeated_trade_rows_are_counted_by_a_short_key(spark):
+    # Made-up trade rows: two equal but for the sign of zero, and two that differ by a NULL alone.
+    row = ("A", "2001", "010101", "Wool", "Export", 0.0, None, "kg", 1.0, "01_wool")
+    rows = [row, (*row[:5], -0.0, *row[6:]), ("B", *row[1:]), ("B", None, *row[2:])]
+    counts = duplicate_trade_rows(spark.createDataFrame(rows, TRADE_SCHEMA))
+    assert [tuple(r) for r in counts.collect()] == [("A", 2, 1, 1)]
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(country_or_area" in plan
+    assert not any("Exchange" in line and "category" in line for line in plan.splitlines())
+    assert all(line.count("#") <= 3 for line in plan.splitlines() if "hashpartitioning(" in line)
