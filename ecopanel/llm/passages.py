@@ -15,7 +15,7 @@ Where too many of them meet for one task's memory, their runs are compared by ha
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -105,9 +105,11 @@ def find_triggers(
     return text, chosen - begin, hashes[chosen], context | np.uint64(1)
 
 
-def _keys(symbols: Symbols, trigger: int, length: int):
-    """Documents to their triggers.  A context that a smaller id of the same batch has too is
-    settled here: it gets context 0 and a trigger of its own, so copies don't pile up."""
+def _keys(symbols: Symbols, trigger: int, length: int, part: int = 0, parts: int = 1):
+    """Documents to their triggers, those of one of ``parts`` equal shares of all trigger hashes.
+
+    A context that a smaller id of the same batch has too is settled here: it gets context 0
+    and a trigger of its own, so copies don't pile up."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -116,11 +118,14 @@ def _keys(symbols: Symbols, trigger: int, length: int):
             texts = batch["text"].to_pylist()
             chunk = np.cumsum([len(t) for t in texts]) // CHUNK
             cuts = [0, *(np.flatnonzero(np.diff(chunk)) + 1).tolist(), len(texts)]
-            parts = []
+            chunks = []
             for a, b in zip(cuts, cuts[1:]):
                 text, place, hashes, context = find_triggers(*symbols(texts[a:b]), trigger, length)
-                parts.append((hashes, context, ids[a + text], tags[a + text], place))
-            hashes, context, doc, tag, place = map(np.concatenate, zip(*parts))
+                # Triggers have small hashes whose last bit is set; the bits above it are evenly spread.
+                own = (hashes >> np.uint64(1)) % np.uint64(parts) == part
+                text = a + text[own]
+                chunks.append((hashes[own], context[own], ids[text], tags[text], place[own]))
+            hashes, context, doc, tag, place = map(np.concatenate, zip(*chunks))
             order = np.lexsort((doc, context))
             starts = run_starts(context[order])
             first = np.repeat(doc[order][starts], np.diff(np.append(starts, len(order))))
@@ -162,7 +167,7 @@ def _runs(table: pa.Table, unit: type, length: int) -> pa.Table:
 
 
 def repeated_spans(
-    docs: DataFrame, symbols: Symbols, trigger: int, length: int, resolve, deal, unit: type
+    docs: DataFrame, symbols: Symbols, trigger: int, length: int, resolve, deal, unit: type, parts: int = 1
 ) -> DataFrame:
     """``docs`` (columns doc_id and text) with ``spans``, an array of (start, end) in symbols:
     together they cover exactly the runs of ``length`` symbols that also start in a document
@@ -176,6 +181,8 @@ def repeated_spans(
     key) and id, whole keys at a time, and returns a table of (id, loc, start, end) of runs
     that a piece of a smaller id has too.  Keys with more than KEY_PIECES pieces don't get
     there: the smallest id of each of their runs is found by a shuffle.
+    ``parts``: triggers are shuffled in so many steps, each of which reads the texts and needs
+    its share of the disk.
 
     A null text is empty.  A null doc_id counts as larger than all others.  Rows that share
     an id are told apart by a 64-bit hash of their texts and never count as earlier than each
@@ -190,21 +197,25 @@ def repeated_spans(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("id"),
         F.xxhash64(text).alias("tag"),
     )
-    triggers = keyed.select("id", "tag", "text").mapInArrow(
-        _keys(symbols, trigger, length), KEYS_SQL
-    )
     alike, same = Window.partitionBy("anchor"), Window.partitionBy("anchor", "context")
-    found = written(
-        triggers.repartition("anchor")
-        .withColumn("first", F.min("id").over(same))
-        .withColumn("low", F.min("id").over(alike))
-        .withColumn("high", F.max("id").over(alike))
-        .withColumn("several", F.min("context").over(alike) != F.max("context").over(alike))
-        .withColumn("settled", (F.col("context") == 0) | (F.col("first") < F.col("id")))
-        .filter("settled or (several and low < high)")
-        .select("id", "tag", "place", "settled", F.when(~F.col("settled"), F.col("anchor")).alias("anchor")),
-        "passage-triggers",
-    )
+
+    def shared_triggers(part: int) -> DataFrame:
+        triggers = keyed.select("id", "tag", "text").mapInArrow(
+            _keys(symbols, trigger, length, part, parts), KEYS_SQL
+        )
+        return written(
+            triggers.repartition("anchor")
+            .withColumn("first", F.min("id").over(same))
+            .withColumn("low", F.min("id").over(alike))
+            .withColumn("high", F.max("id").over(alike))
+            .withColumn("several", F.min("context").over(alike) != F.max("context").over(alike))
+            .withColumn("settled", (F.col("context") == 0) | (F.col("first") < F.col("id")))
+            .filter("settled or (several and low < high)")
+            .select("id", "tag", "place", "settled", F.when(~F.col("settled"), F.col("anchor")).alias("anchor")),
+            "passage-triggers",
+        )
+
+    found = reduce(DataFrame.unionByName, map(shared_triggers, range(parts)))
     reach = length - trigger
     settled = found.filter("settled").select(
         "id", "tag", (F.col("place") - reach).alias("start"), (F.col("place") + length).alias("end")

@@ -20,6 +20,8 @@ from ecopanel.llm.arrays import run_starts
 from ecopanel.llm.passages import covered, repeated_spans
 
 TRIGGER_BYTES = 16
+# A text has a trigger every 18 bytes or so, each of which takes more than that in a shuffle.
+TRIGGER_PARTS = 2
 
 
 def byte_values(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -94,7 +96,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50) -> DataFrame:
     """
     trigger = min(TRIGGER_BYTES, length)
     match, deal = _match_earlier(length), _whole_contexts(trigger, length)
-    spans = repeated_spans(docs, byte_values, trigger, length, match, deal, np.uint8)
+    spans = repeated_spans(docs, byte_values, trigger, length, match, deal, np.uint8, TRIGGER_PARTS)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -96,6 +96,34 @@ def test_passage_shared_by_more_documents_than_fit_one_task(spark, monkeypatch):
     assert got == remains(rows, list, 50)
 
 
+def test_stored_step_leaves_no_shuffle_files(spark):
+    env = spark._jvm.org.apache.spark.SparkEnv.get()
+
+    def shuffle_files():
+        files = env.blockManager().diskBlockManager().getAllFiles().mkString("\n").split("\n")
+        return {f for f in files if f.endswith(".data") and "shuffle_" in f}
+
+    before = shuffle_files()
+    stored = written(spark.range(10_000).repartition(4, "id"), "shuffled")
+    assert not shuffle_files() - before
+    assert stored.count() == 10_000
+
+
+def test_parts_share_out_all_triggers():
+    rng = np.random.default_rng(1)
+    texts = ["".join(map(chr, rng.integers(97, 123, 20_000))) for _ in range(3)]
+    batch = pa.RecordBatch.from_pydict({"id": [1, 2, 3], "tag": [4, 5, 6], "text": texts})
+
+    def found(*part):
+        (keys,) = passages._keys(suffix_dedup.byte_values, 16, 50, *part)(iter([batch]))
+        return {tuple(row.values()) for row in keys.to_pylist()}
+
+    whole, parts = found(), [found(part, 2) for part in range(2)]
+    assert parts[0] | parts[1] == whole
+    assert not parts[0] & parts[1]
+    assert max(map(len, parts)) < 0.6 * len(whole)
+
+
 def test_large_groups_come_in_bounded_tables():
     keys = np.sort(np.random.default_rng(1).choice([1, 2, 3, 4, 5, 6], 2000, p=[0.01, 0.6, 0.01, 0.01, 0.36, 0.01]))
     table = pa.table({"key": keys, "at": np.arange(2000)})
