@@ -11,6 +11,7 @@ activations).
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,6 +32,14 @@ EPSILON = 1e-7
 # networks of hardly predictable measures follow noise.
 WEIGHT_DECAY = 10.0
 
+# Weight decay shrinks the parameters of idle units until they, their gradients or moments are
+# subnormal numbers, with which processors calculate many times more slowly.  So training
+# magnifies gradients by a power of two, which cancels out in the steps, and every so many
+# steps sets to zero what is too small to change a prediction.
+MAGNIFIED = 2.0**30
+TRACE = 1e-15
+STEPS_BETWEEN_CLEANING = 100
+
 
 def _sigmoid(z: np.ndarray) -> np.ndarray:
     return 0.5 * (1.0 + np.tanh(0.5 * z))
@@ -48,12 +57,20 @@ def activate(act: str, z: np.ndarray, alpha: np.ndarray) -> np.ndarray:
     raise ValueError(f"unknown activation {act!r}")
 
 
-def forward(layers: list[dict], x: np.ndarray) -> np.ndarray:
-    """Network output for the rows of ``x`` (n x n_in), as a vector of length n."""
-    a = x
-    for layer in layers:
-        a = activate(layer["act"], a @ layer["w"].T + layer["b"], layer["alpha"])
-    return a[:, 0]
+def forward(layers: list[dict], x: np.ndarray, block_rows: int = 500) -> np.ndarray:
+    """Network output for the rows of ``x`` (n x n_in), as a vector of length n.
+
+    Rows pass through in blocks whose values stay in the processor's cache.
+    """
+    found = []
+    for start in range(0, max(len(x), 1), block_rows):
+        a = x[start : start + block_rows]
+        for layer in layers:
+            z = a @ layer["w"].T
+            z += layer["b"]
+            a = activate(layer["act"], z, layer["alpha"])
+        found.append(a[:, 0])
+    return np.concatenate(found)
 
 
 def glorot_layers(sizes: list[int], acts: list[str], seed: int) -> list[dict]:
@@ -78,8 +95,10 @@ def regressor_layers(n_features: int, seed: int) -> list[dict]:
     return glorot_layers(sizes, HIDDEN_ACTIVATIONS + [OUTPUT_ACTIVATION], seed)
 
 
-def _gradients(layers: list[dict], x: np.ndarray, y: np.ndarray, grads: list[dict] | None = None) -> list[dict]:
-    """Gradients of the mean squared error with respect to every parameter.
+def _gradients(
+    layers: list[dict], x: np.ndarray, y: np.ndarray, grads: list[dict] | None = None, factor: float = 1.0
+) -> list[dict]:
+    """Gradients of the mean squared error, times ``factor``, with respect to every parameter.
 
     They are written into ``grads`` if given, whose ``alpha`` must be zero where the layer has
     no slopes to learn.
@@ -95,7 +114,8 @@ def _gradients(layers: list[dict], x: np.ndarray, y: np.ndarray, grads: list[dic
         z += layer["b"]
         act, dip = layer["act"], None
         if act == "relu":
-            a, rate = np.maximum(z, 0.0), z > 0
+            a = np.maximum(z, 0.0, out=z)
+            rate = a > 0
         elif act == "prelu":
             rate, dip = np.where(z > 0, 1.0, layer["alpha"]), np.minimum(z, 0.0)
             a = z * rate
@@ -107,7 +127,7 @@ def _gradients(layers: list[dict], x: np.ndarray, y: np.ndarray, grads: list[dic
             a, rate = z, None
         rates.append(rate)
         dips.append(dip)
-    grad = 2.0 * (a - y[:, None]) / x.shape[0]
+    grad = (a - y[:, None]) * (2.0 * factor / x.shape[0])
     for i in range(len(layers) - 1, -1, -1):
         out = grads[i]
         if dips[i] is not None:
@@ -117,7 +137,8 @@ def _gradients(layers: list[dict], x: np.ndarray, y: np.ndarray, grads: list[dic
         np.matmul(grad.T, inputs[i], out=out["w"])
         grad.sum(axis=0, out=out["b"])
         if i:
-            grad = grad @ layers[i]["w"]
+            w = layers[i]["w"]
+            grad = grad * w if len(w) == 1 else grad @ w
     return grads
 
 
@@ -180,27 +201,33 @@ def adam_epochs(
 
     The order of an epoch's rows depends on ``seed`` and the epoch's number only, so
     training may stop after any epoch and go on from the state it left.  All parameters
-    live in one flat vector, and steps write into arrays that are made once.
+    live in one flat vector, and steps write into arrays that are made once.  Steps
+    calculate in single precision; states are doubles, so they can be averaged exactly.
     """
-    state = state.copy()
-    size = (len(state) - 1) // 3
-    params, m, v = state[:size], state[size : 2 * size], state[2 * size : 3 * size]
+    steps = float(state[-1])
+    magnified = np.repeat([1.0, MAGNIFIED, MAGNIFIED**2], len(state) // 3)
+    values = (state[:-1] * magnified).astype(np.float32)
+    params, m, v = np.split(values, 3)
     net = _views(params, template)
-    grad, spare = np.zeros(size), np.empty(size)
+    grad, spare = np.zeros_like(params), np.empty_like(params)
     grads = _views(grad, template)
+    x, y = x.astype(np.float32), y.astype(np.float32)
     # The moments are kept as plain sums; their factors 1 - beta enter through these numbers.
-    epsilon = EPSILON / np.sqrt(1.0 - BETA2)
+    epsilon = MAGNIFIED * EPSILON / math.sqrt(1.0 - BETA2)
     keep = 1.0 - learning_rate * weight_decay
     for epoch in epochs:
         order = np.random.default_rng([seed, epoch]).permutation(len(y))
+        rows, labels = x[order], y[order]
         for start in range(0, len(y), batch_size):
-            idx = order[start : start + batch_size]
-            _gradients(net, x[idx], y[idx], grads)
-            state[-1] += 1
-            unbias = np.sqrt(1.0 - BETA2 ** state[-1]) / (1.0 - BETA1 ** state[-1])
-            rate = learning_rate * unbias * (1.0 - BETA1) / np.sqrt(1.0 - BETA2)
+            if start % (STEPS_BETWEEN_CLEANING * batch_size) == 0:
+                values[np.abs(values) < TRACE] = 0.0
+            batch = slice(start, start + batch_size)
+            _gradients(net, rows[batch], labels[batch], grads, MAGNIFIED)
+            steps += 1
+            unbias = math.sqrt(1.0 - BETA2**steps) / (1.0 - BETA1**steps)
+            rate = learning_rate * unbias * (1.0 - BETA1) / math.sqrt(1.0 - BETA2)
             _adam_step(params, m, v, grad, spare, rate, epsilon, keep)
-        yield state.copy()
+        yield np.append(values / magnified, steps)
 
 
 def flatten(layers: list[dict]) -> np.ndarray:

@@ -131,3 +131,22 @@ def test_every_training_group_has_a_task_of_its_own(spark):
     rows, _ = next(_training_rounds(design, scaler_fit(design), epochs=1, seed=42, shard_rows=400, rounds=1))
     groups = rows.groupBy(F.spark_partition_id()).agg(F.countDistinct("group").alias("n")).collect()
     assert len(groups) == 16 and all(r.n == 1 for r in groups)
+
+
+def test_long_training_leaves_no_subnormal_numbers():
+    # Inputs that are always zero leave the first weights idle while their moments fade.
+    layers = nn.glorot_layers([2, 3, 1], ["relu", "linear"], seed=1)
+    state = nn.fresh_state(layers)
+    size = len(state) // 3
+    state[size : 2 * size] = 1e-3
+    n = 7000
+    (state,) = nn.adam_epochs(state, layers, np.zeros((n, 2)), np.ones(n), range(1, 2), seed=3, batch_size=1)
+    left = np.abs(state[state != 0])
+    assert state[-1] == n and left.min() > np.finfo(np.float32).tiny
+
+
+def test_blocks_of_rows_give_the_same_output():
+    layers = nn.regressor_layers(7, seed=2)
+    x = np.random.default_rng(5).normal(size=(23, 7))
+    assert np.allclose(nn.forward(layers, x, block_rows=5), nn.forward(layers, x), atol=1e-12)
+    assert len(nn.forward(layers, x[:0])) == 0
