@@ -201,16 +201,13 @@ def adam_epochs(
 
     The order of an epoch's rows depends on ``seed`` and the epoch's number only, so
     training may stop after any epoch and go on from the state it left.  All parameters
-    live in one flat vector, and steps write into arrays that are made once.  Steps
+    live in one flat vector, and steps write into arrays that are made once per epoch.  Steps
     calculate in single precision; states are doubles, so they can be averaged exactly.
+    Units that have become idle are left out of an epoch's steps.
     """
     steps = float(state[-1])
     magnified = np.repeat([1.0, MAGNIFIED, MAGNIFIED**2], len(state) // 3)
-    values = (state[:-1] * magnified).astype(np.float32)
-    params, m, v = np.split(values, 3)
-    net = _views(params, template)
-    grad, spare = np.zeros_like(params), np.empty_like(params)
-    grads = _views(grad, template)
+    values = (state[:-1] * magnified).astype(np.float32).reshape(3, -1)
     x, y = x.astype(np.float32), y.astype(np.float32)
     # The moments are kept as plain sums; their factors 1 - beta enter through these numbers.
     epsilon = MAGNIFIED * EPSILON / math.sqrt(1.0 - BETA2)
@@ -218,16 +215,45 @@ def adam_epochs(
     for epoch in epochs:
         order = np.random.default_rng([seed, epoch]).permutation(len(y))
         rows, labels = x[order], y[order]
+        values[np.abs(values) < TRACE] = 0.0
+        used, smaller = _used_part(values, template)
+        part = np.compress(used, values, axis=1)
+        params, m, v = part
+        net = _views(params, smaller)
+        grad, spare = np.zeros_like(params), np.empty_like(params)
+        grads = _views(grad, smaller)
+        before = steps
         for start in range(0, len(y), batch_size):
-            if start % (STEPS_BETWEEN_CLEANING * batch_size) == 0:
-                values[np.abs(values) < TRACE] = 0.0
+            if start and start % (STEPS_BETWEEN_CLEANING * batch_size) == 0:
+                part[np.abs(part) < TRACE] = 0.0
             batch = slice(start, start + batch_size)
             _gradients(net, rows[batch], labels[batch], grads, MAGNIFIED)
             steps += 1
             unbias = math.sqrt(1.0 - BETA2**steps) / (1.0 - BETA1**steps)
             rate = learning_rate * unbias * (1.0 - BETA1) / math.sqrt(1.0 - BETA2)
             _adam_step(params, m, v, grad, spare, rate, epsilon, keep)
-        yield np.append(values / magnified, steps)
+        values[2] *= BETA2 ** (steps - before)
+        values[:, used] = part
+        yield np.append(values.ravel() / magnified, steps)
+
+
+def _used_part(values: np.ndarray, template: list[dict]) -> tuple[np.ndarray, list[dict]]:
+    """Which parameters belong to units in use, and layers of these units' sizes.
+
+    A hidden unit is idle once its parameters, the weights of its output and their first
+    moments are all zero.  Its output and all its gradients are then zero for good, whatever
+    the rows, so steps give the same results without it.
+    """
+    busy = _views((values[:2] != 0).any(axis=0), template)
+    kept, smaller = [], []
+    before = np.ones(template[0]["w"].shape[1], dtype=bool)
+    for i, layer in enumerate(busy):
+        units = layer["w"].any(axis=1) | layer["b"] | layer["alpha"]
+        units |= busy[i + 1]["w"].any(axis=0) if i + 1 < len(busy) else True
+        kept += [np.outer(units, before).ravel(), units, units]
+        smaller.append({"act": layer["act"], "w": np.empty((units.sum(), before.sum()))})
+        before = units
+    return np.concatenate(kept), smaller
 
 
 def flatten(layers: list[dict]) -> np.ndarray:

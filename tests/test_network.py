@@ -150,3 +150,23 @@ def test_blocks_of_rows_give_the_same_output():
     x = np.random.default_rng(5).normal(size=(23, 7))
     assert np.allclose(nn.forward(layers, x, block_rows=5), nn.forward(layers, x), atol=1e-12)
     assert len(nn.forward(layers, x[:0])) == 0
+
+
+def test_idle_units_are_left_out_of_training_steps(monkeypatch):
+    sizes = []
+    plain = nn._gradients
+    monkeypatch.setattr(nn, "_gradients", lambda net, *rest: sizes.append(net[0]["w"].shape) or plain(net, *rest))
+    rng = np.random.default_rng(7)
+    x, y = rng.normal(size=(40, 2)), rng.normal(size=40)
+    small = nn.glorot_layers([2, 3, 1], ["swish", "linear"], seed=1)
+    wide = nn.glorot_layers([2, 5, 1], ["swish", "linear"], seed=2)
+    for layer, few in zip(wide, small):
+        layer["w"][:] = 0.0
+        layer["w"][: few["w"].shape[0], : few["w"].shape[1]] = few["w"]
+    trained = []
+    for layers in (small, wide):
+        *_, state = nn.adam_epochs(nn.fresh_state(layers), layers, x, y, range(1, 4), seed=3)
+        trained.append(nn.state_layers(state, layers))
+    assert set(sizes) == {(3, 2)}
+    assert np.array_equal(trained[0][0]["w"], trained[1][0]["w"][:3]) and not trained[1][0]["w"][3:].any()
+    assert np.allclose(nn.forward(trained[0], x), nn.forward(trained[1], x), atol=1e-12)
